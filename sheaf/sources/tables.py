@@ -59,3 +59,19 @@ def semi_join_on_lookup(df: DataFrame, column: str, lookup: DataFrame, lookup_co
         return df.where(F.col(column).isin(values))
     keys = lookup.select(F.col(lookup_column).alias("__lookup_key")).distinct()
     return df.join(keys, F.col(column) == F.col("__lookup_key"), "left_semi")
+
+
+def spread(df: DataFrame, parallelism: int | None = None) -> DataFrame:
+    """Spread a batch input over the cluster's cores before CPU-heavy row work.
+
+    A small file arrives as one split; when a batch frame has fewer
+    partitions than the default parallelism it is redistributed round-robin
+    (deterministically, so retried tasks see the same rows).  Larger inputs
+    and streams are returned unchanged, so no shuffle is added at scale.
+    """
+    if df.isStreaming:
+        return df
+    target = parallelism or df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
