@@ -15,7 +15,6 @@ US_DATE_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{2}|\d{4})$"
 # Two-digit years at or above the pivot are 19yy, below it 20yy.
 DEFAULT_CENTURY_PIVOT = 69
 
-ISO_INSTANT_FORMAT = "yyyy-MM-dd'T'HH:mm:ss'Z'"
 
 
 def parse_us_date(text: Column, pivot: int = DEFAULT_CENTURY_PIVOT) -> Column:
@@ -60,9 +59,18 @@ def week_start_sunday(d: Column) -> Column:
     return F.date_sub(d, F.dayofweek(d) - 1)
 
 
+# The only accepted instant form: date, 'T', time to the second, then 'Z' for UTC.
+ISO_INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
+
+
 def parse_iso_instant(text: Column) -> Column:
-    """``yyyy-MM-ddTHH:mm:ssZ`` text in UTC to a timestamp; null on any other form."""
-    return F.try_to_timestamp(text, F.lit(ISO_INSTANT_FORMAT))
+    """``yyyy-MM-ddTHH:mm:ssZ`` text, a UTC instant, to a timestamp.
+
+    Null for any other form and for impossible dates or times.  The 'Z' is
+    read as the UTC offset, so the result does not depend on the session zone.
+    """
+    return F.when(text.rlike(ISO_INSTANT_PATTERN),
+                  F.try_to_timestamp(text, F.lit("yyyy-MM-dd'T'HH:mm:ssXXX")))
 
 
 def utc_date(ts: Column) -> Column:

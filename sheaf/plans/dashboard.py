@@ -398,6 +398,50 @@ def others_drilldown(spark: SparkSession, tables_dir: str, n: int = 10) -> DataF
     return ranking.others(rows, top, "company").select(*ROW_COLUMNS)
 
 
+def state_region_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complaints for every map area; areas without complaints get 0.
+
+    Complaints are counted per state first (map-side combined), so the join
+    meets one row per state value.
+    """
+    counts = (complaint_rows(spark, tables_dir).groupBy("state")
+              .agg(F.count(F.lit(1)).alias("complaints")))
+    regions = read_table(spark, tables_dir, "map_regions")
+    return (regions.join(counts, "state", "left")
+            .select("state", "state_name", "region",
+                    F.coalesce("complaints", F.lit(0)).cast("long").alias("complaints")))
+
+
+def hierarchy_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Totals at the root, per region and per (region, state), with depth.
+
+    States without a map area are left out; inner nodes total their leaves.
+    """
+    counts = (complaint_rows(spark, tables_dir).groupBy("state")
+              .agg(F.count(F.lit(1)).alias("complaints")))
+    regions = read_table(spark, tables_dir, "map_regions").select("state", "region")
+    joined = counts.join(regions, "state", "inner")
+    rolled = joined.rollup("region", "state").agg(
+        F.sum("complaints").alias("complaints"), F.grouping_id().alias("gid"))
+    depth = F.when(F.col("gid") == 0, 2).when(F.col("gid") == 1, 1).otherwise(0)
+    return rolled.select(depth.cast("int").alias("depth"), "region", "state",
+                         F.col("complaints").cast("long").alias("complaints"))
+
+
+def crosstab(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts for every observed (product, submission channel) pair of raw complaints."""
+    from sheaf.sources.tables import read_raw_complaints
+    return (read_raw_complaints(spark, tables_dir).groupBy("product", "submitted_via")
+            .agg(F.count(F.lit(1)).alias("complaints")))
+
+
+def distinct_values(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct issue values of raw complaints with their row counts."""
+    from sheaf.sources.tables import read_raw_complaints
+    return (read_raw_complaints(spark, tables_dir).groupBy("issue")
+            .agg(F.count(F.lit(1)).alias("n")))
+
+
 def nest_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Counts at the (product, issue) leaves only; no subtotals."""
     return (complaint_rows(spark, tables_dir).groupBy("product", "issue")
@@ -632,3 +676,22 @@ WHERE NOT EXISTS (SELECT 1 FROM top WHERE top.company IS NOT DISTINCT FROM month
 NEST_ROLLUP_SQL = f"""
 WITH {ALL_ROWS_CTE}
 SELECT product, issue, count(*) AS complaints FROM monthly GROUP BY product, issue"""
+
+STATE_REGION_COUNTS_SQL = f"""
+WITH {ALL_ROWS_CTE},
+c AS (SELECT state, count(*) AS complaints FROM monthly GROUP BY state)
+SELECT r.state, r.state_name, r.region, coalesce(c.complaints, 0) AS complaints
+FROM map_regions r LEFT JOIN c ON r.state = c.state"""
+
+HIERARCHY_TOTALS_SQL = f"""
+WITH {ALL_ROWS_CTE},
+j AS (SELECT r.region, m.state FROM monthly m JOIN map_regions r ON m.state = r.state)
+SELECT 0 AS depth, NULL AS region, NULL AS state, count(*) AS complaints FROM j
+UNION ALL SELECT 1, region, NULL, count(*) FROM j GROUP BY region
+UNION ALL SELECT 2, region, state, count(*) FROM j GROUP BY region, state"""
+
+CROSSTAB_SQL = """
+SELECT product, submitted_via, count(*) AS complaints FROM complaints_raw GROUP BY product, submitted_via"""
+
+DISTINCT_VALUES_SQL = """
+SELECT issue, count(*) AS n FROM complaints_raw GROUP BY issue"""

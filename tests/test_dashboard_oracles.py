@@ -55,6 +55,10 @@ CASES = [
     ("top_n_others", D.top_n_others, D.TOP_N_OTHERS_SQL),
     ("others_drilldown", D.others_drilldown, D.OTHERS_DRILLDOWN_SQL),
     ("nest_rollup", D.nest_rollup, D.NEST_ROLLUP_SQL),
+    ("state_region_counts", D.state_region_counts, D.STATE_REGION_COUNTS_SQL),
+    ("hierarchy_totals", D.hierarchy_totals, D.HIERARCHY_TOTALS_SQL),
+    ("crosstab", D.crosstab, D.CROSSTAB_SQL),
+    ("distinct_values", D.distinct_values, D.DISTINCT_VALUES_SQL),
 ]
 
 
