@@ -72,6 +72,32 @@ def delimited_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     return files.read_delimited_by_name(spark, f"{base}/csv", schemas.MONTHLY_COMPLAINT, sep=",")
 
 
+def monthly_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The monthly-complaint reshape of every raw complaint, without storing it."""
+    return complaint_rows(spark, tables_dir)
+
+
+def dated_complaints_sql(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The dated-complaint projection written in Spark SQL over a named view.
+
+    The parsed rows are registered under a view name unique to this call and
+    the projection to (complaint_id, received_date, issue, product, state,
+    company, year, month, day) is a SQL statement; Catalyst plans it exactly
+    like the DataFrame form.
+    """
+    import uuid
+    view = f"monthly_complaints_{uuid.uuid4().hex}"
+    complaint_rows(spark, tables_dir).createOrReplaceTempView(view)
+    return spark.sql(
+        "SELECT complaint_id, received_date, issue, product, state, company, year, month, day "
+        f"FROM {view}")
+
+
+def count_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of raw complaint rows, repeats included."""
+    return read_raw_complaints(spark, tables_dir).agg(F.count(F.lit(1)).alias("rows"))
+
+
 def raw_sample(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
     """The first ``n`` raw complaints by complaint id (as text), five fields."""
     raw = read_raw_complaints(spark, tables_dir)
@@ -150,3 +176,40 @@ WITH {MONTHLY_ROWS_CTE}
 SELECT complaint_id,
        {{'day': day, 'product': product, 'issue': issue, 'company': company, 'state': state}} AS detail
 FROM monthly"""
+
+
+# -- ingest and append jobs ---------------------------------------------------------------
+
+def load_complaints_csv(spark: SparkSession, path: str, sep: str = ",") -> DataFrame:
+    """Raw complaints from delimited text with a header, bound by header name.
+
+    Declared fields missing from the header are null; every present field is
+    kept exactly (leading zeros, padding, embedded line breaks).
+    """
+    return files.read_delimited_by_name(spark, path, schemas.RAW_COMPLAINT, sep=sep)
+
+
+def append_batch(batch: DataFrame, stored: str) -> None:
+    """Append a batch of monthly rows to the stored rows, keeping duplicates."""
+    files.append(batch.select(*schemas.MONTHLY_COMPLAINT_FIELDS), stored)
+
+
+def count_per_month(rows: DataFrame) -> DataFrame:
+    """Rows per month (first day of the received date's month); null is its own group."""
+    from sheaf.functions.dates import utc_date
+    month = F.trunc(utc_date(F.col("received_date")), "month")
+    return rows.groupBy(month.alias("month")).agg(F.count(F.lit(1)).alias("complaints"))
+
+
+def append_and_regroup(spark: SparkSession, batch: DataFrame, stored: str) -> DataFrame:
+    """Append the batch to the stored rows, then count the stored rows per month."""
+    append_batch(batch, stored)
+    return count_per_month(read_monthly(spark, stored))
+
+MONTHLY_ROWS_SQL = COMPLAINT_ETL_SQL
+
+DATED_COMPLAINTS_SQL = f"""
+WITH {MONTHLY_ROWS_CTE}
+SELECT complaint_id, received_date, issue, product, state, company, year, month, day FROM monthly"""
+
+COUNT_ROWS_SQL = "SELECT count(*) AS rows FROM complaints_raw"

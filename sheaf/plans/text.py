@@ -200,3 +200,28 @@ def time_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
     lines = text_lines(spark, tables_dir)
     week = week_start_sunday(utc_date(F.col("sent_at")))
     return lines.groupBy(week.alias("week")).agg(F.count(F.lit(1)).alias("lines"))
+
+
+# -- a caller-configured model -----------------------------------------------------------
+
+def custom_annotator(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Annotate every text line with a model object built once per task.
+
+    The model here is the rule model configured from the lexicon table (a
+    bounded lookup, collected once and shipped with the task closure); a
+    trained model plugs in through the same factory.
+    """
+    from sheaf.operators.annotate import lexicon_entries
+    from sheaf.operators.models import RuleModel, custom_annotator as run_model
+    from sheaf.sources.tables import has_at_most
+    entries = lexicon_entries(read_table(spark, tables_dir, "lexicon"))
+    if not has_at_most(entries, 50_000):
+        raise ValueError("lexicon too large to configure the per-task rule model")
+    table = {r["word"]: {"pos": list(r["pos"]), "lemmas": list(r["lemmas"]),
+                         "entity": r["entity"], "polarity": r["polarity"]}
+             for r in entries.collect()}
+
+    def factory():
+        return RuleModel(table)
+
+    return run_model(text_lines_spread(spark, tables_dir), factory)

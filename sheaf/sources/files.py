@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 # ISO-8601 instant with milliseconds, as the dashboard reads it.
 ISO_MILLIS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 DELIMITED_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
+EMPTY_SENTINEL = "\ue002"
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -112,7 +113,9 @@ def read_delimited_by_name(spark: SparkSession, path: str, schema, sep: str = ",
     ``multiline`` allows quoted line breaks but makes each file one split.
     """
     opts = delimited_options(sep)
-    opts.pop("emptyValue")
+    # A quoted empty field reads as a sentinel, so that it stays distinct from
+    # an unquoted empty field (null); the sentinel is turned back into "".
+    opts["emptyValue"] = EMPTY_SENTINEL
     raw = (spark.read.options(**opts)
            .option("multiLine", "true" if multiline else "false")
            .option("inferSchema", "false")
@@ -123,6 +126,7 @@ def read_delimited_by_name(spark: SparkSession, path: str, schema, sep: str = ",
     for field in schema.fields:
         if field.name in present:
             c = F.col(f"`{field.name}`")
+            c = F.when(c == F.lit(EMPTY_SENTINEL), F.lit("")).otherwise(c)
             if field.dataType.typeName() == "timestamp":
                 c = F.try_to_timestamp(c, F.lit(DELIMITED_TIMESTAMP_FORMAT))
             elif field.dataType.typeName() != "string":

@@ -125,3 +125,10 @@ def test_annotation_json_round_trips(spark):
     assert back.exceptAll(recs).count() == 0 and recs.exceptAll(back).count() == 0
     keys = json.loads(js.first()["json"]).keys()
     assert list(keys) == ["sentence", "words", "POS", "NER", "LEMMA", "sentiment"]
+
+
+def test_custom_annotator_with_rule_model_equals_expressions(spark):
+    path = tables_dir("odd")
+    got = {norm(r) for r in TX.custom_annotator(spark, path).collect()}
+    want = {norm(r) for r in TX.annotate_sentences(spark, path).collect()}
+    assert got == want
