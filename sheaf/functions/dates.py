@@ -25,9 +25,10 @@ def parse_us_date(text: Column, pivot: int = DEFAULT_CENTURY_PIVOT) -> Column:
     is kept.  A two-digit year uses a fixed pivot instead of the current date.
     """
     matched = text.rlike(US_DATE_PATTERN)
-    month = F.regexp_extract(text, US_DATE_PATTERN, 1).try_cast("int")
-    day = F.regexp_extract(text, US_DATE_PATTERN, 2).try_cast("int")
-    year_text = F.regexp_extract(text, US_DATE_PATTERN, 3)
+    parts = F.split(text, "/")
+    month = F.get(parts, 0).try_cast("int")
+    day = F.get(parts, 1).try_cast("int")
+    year_text = F.get(parts, 2)
     year_num = year_text.try_cast("int")
     year = (F.when(F.length(year_text) == 2,
                    F.when(year_num >= pivot, year_num + 1900).otherwise(year_num + 2000))

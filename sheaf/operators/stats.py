@@ -19,6 +19,9 @@ from pyspark.sql import types as T
 
 DEFAULT_PROBS = (0.25, 0.5, 0.75)
 
+# Groups up to this many values use the in-memory exact percentile aggregate.
+IN_MEMORY_QUANTILE_LIMIT = 1_000_000
+
 
 def finite(value: Column) -> Column:
     """The value with NaN and infinities turned into null."""
@@ -76,13 +79,29 @@ def rank_within_groups(df: DataFrame, group: list[str], value: str,
 
 
 def exact_quantiles(df: DataFrame, group: list[str], value: str,
-                    probs=DEFAULT_PROBS, names=("q1", "median", "q3")) -> DataFrame:
+                    probs=DEFAULT_PROBS, names=("q1", "median", "q3"),
+                    in_memory_limit: int = IN_MEMORY_QUANTILE_LIMIT) -> DataFrame:
     """Exact quantiles per group, interpolated at position (n-1)p of the sorted values.
 
-    Groups without values get no row.  Only the (at most two per
-    probability) rows at the needed ranks survive the rank step.
+    Groups without values get no row.  The largest group's size is checked
+    first: up to ``in_memory_limit`` values per group, Spark's exact
+    ``percentile`` aggregate (a mergeable value-count map per group) is used;
+    above it, values are ranked over range partitions so that no group has
+    to fit in one task's memory.
     """
     values = df.select(*group, finite(F.col(value)).alias(value)).where(F.col(value).isNotNull())
+    largest = values.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
+    if largest <= in_memory_limit:
+        grouped = values.groupBy(*group).agg(
+            F.count(F.lit(1)).alias("n"), F.percentile(F.col(value), list(probs)).alias("__q"))
+        return grouped.select(*group, "n", *[F.col("__q")[i].alias(nm) for i, nm in enumerate(names)])
+    return ranked_quantiles(values, group, value, probs, names)
+
+
+def ranked_quantiles(values: DataFrame, group: list[str], value: str,
+                     probs=DEFAULT_PROBS, names=("q1", "median", "q3")) -> DataFrame:
+    """Exact quantiles from ranks over range partitions; only the (at most two per
+    probability) rows at the needed ranks survive the rank step."""
     ranked = rank_within_groups(values, group, value)
     pos = [(F.col("__n") - 1) * F.lit(p) for p in probs]
     lo_rank = [F.floor(h) + 1 for h in pos]
@@ -119,14 +138,15 @@ def approx_quantiles(df: DataFrame, group: list[str], value: str, probs=DEFAULT_
     return grouped.select(*group, "n", *[F.col("__q")[i].alias(nm) for i, nm in enumerate(names)])
 
 
-def box_summary(df: DataFrame, group: list[str], value: str) -> DataFrame:
+def box_summary(df: DataFrame, group: list[str], value: str,
+                in_memory_limit: int = IN_MEMORY_QUANTILE_LIMIT) -> DataFrame:
     """Quartiles, whiskers (outermost observed values within 1.5 IQR) and outlier count.
 
     The per-group quartiles (one row per group) are joined back to the values;
     the join strategy is left to adaptive execution, which broadcasts the
     quartile table only when its measured size is small.
     """
-    quart = exact_quantiles(df, group, value).select(
+    quart = exact_quantiles(df, group, value, in_memory_limit=in_memory_limit).select(
         *[F.col(g).alias(f"__q_{g}") for g in group], "q1", "median", "q3")
     values = df.select(*group, finite(F.col(value)).alias("__v")).where(F.col("__v").isNotNull())
     cond = [F.col(g).eqNullSafe(F.col(f"__q_{g}")) for g in group]

@@ -1,7 +1,7 @@
 """Complaint status messages from the broker: documents, current status, transitions.
 
-Messages are deduplicated by (topic, partition, offset) in one shuffle keyed
-by message id (never skewed); per-complaint results then aggregate with
+Redelivered copies are dropped in one hash aggregate keyed by message
+(never skewed); per-complaint results then aggregate with
 map-side combining, so a complaint with very many messages does not gather
 in one task.  Transitions need each complaint's messages in order and use a
 window partitioned by complaint.
@@ -12,8 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from sheaf.sources.messages import (decode_utf8, json_object, status_document,
-                                    usable_status_messages)
+from sheaf.sources.messages import (decode_utf8, json_object, usable_status_messages,
+                                    with_documents)
 from sheaf.sources.documents import string_field
 from sheaf.functions.dates import parse_iso_instant
 from sheaf.sources.tables import read_raw_complaints, read_table
@@ -25,17 +25,17 @@ def broker_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def json_to_document(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each message's value as a nested status record (null when not a JSON object)."""
-    return broker_messages(spark, tables_dir).select(
-        "topic", "partition", "offset", status_document(F.col("value")).alias("doc"))
+    return with_documents(broker_messages(spark, tables_dir), ["topic", "partition", "offset"])
 
 
 def parse_iso_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The change time of every message, as text and as a UTC timestamp."""
-    obj = json_object(decode_utf8(F.col("value")))
-    text = string_field(obj, "changed_at")
-    return broker_messages(spark, tables_dir).select(
-        "topic", "partition", "offset", text.alias("changed_at_text"),
-        parse_iso_instant(text).alias("changed_at"))
+    keep = ["topic", "partition", "offset"]
+    parsed = broker_messages(spark, tables_dir).select(
+        *keep, json_object(decode_utf8(F.col("value"))).alias("__obj"))
+    texts = parsed.select(*keep, string_field(F.col("__obj"), "changed_at").alias("changed_at_text"))
+    return texts.select(*keep, "changed_at_text",
+                        parse_iso_instant(F.col("changed_at_text")).alias("changed_at"))
 
 
 def latest_status(spark: SparkSession, tables_dir: str) -> DataFrame:

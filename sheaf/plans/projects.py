@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheaf import schemas
+from sheaf.functions.rows import keep_where
 from sheaf.operators import stats
 from sheaf.operators.facets import CrossFilter
 from sheaf.operators.selection import Selection
@@ -39,8 +40,7 @@ def schemaless_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _values(spark, tables_dir) -> DataFrame:
-    return (schemaless_scan(spark, tables_dir)
-            .where(F.col("total_donations").isNotNull()))
+    return keep_where(schemaless_scan(spark, tables_dir), F.col("total_donations").isNotNull())
 
 
 def project_facet_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

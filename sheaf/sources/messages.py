@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheaf.functions.dates import parse_iso_instant
+from sheaf.functions.rows import keep_where
 from sheaf.sources.documents import string_field
 
 STATUS_FIELDS = ("complaint_id", "status", "changed_at", "note")
@@ -33,25 +34,34 @@ def status_document(value: Column) -> Column:
     """A struct of the string members complaint_id, status, changed_at, note; null when
     the value is not a complete JSON object (members of other types are null)."""
     obj = json_object(decode_utf8(value))
+    return document_fields(obj)
+
+
+def document_fields(obj: Column) -> Column:
+    """The status struct from an already parsed JSON object (null stays null)."""
     return F.when(obj.isNotNull(), F.struct(*[string_field(obj, f).alias(f) for f in STATUS_FIELDS]))
 
 
-def with_documents(messages: DataFrame) -> DataFrame:
-    return messages.withColumn("doc", status_document(F.col("value")))
+def with_documents(messages: DataFrame, keep: list[str]) -> DataFrame:
+    """``keep`` columns plus ``doc``; each value is decoded and parsed once, in its own
+    projection, before the members are taken from it."""
+    parsed = messages.select(*keep, json_object(decode_utf8(F.col("value"))).alias("__obj"))
+    return parsed.select(*keep, document_fields(F.col("__obj")).alias("doc"))
 
 
 def usable_status_messages(messages: DataFrame) -> DataFrame:
     """Status messages counted once each, with a key, a readable document and a parsed time.
 
     Columns: complaint_id, status, changed_at (timestamp), topic, partition, offset.
+    Redelivered copies are whole-row copies, so ``distinct`` over these
+    columns drops them with a hash aggregate keyed by the message.
     """
-    docs = messages.where(F.col("key").isNotNull()).select(
-        *MESSAGE_ID, status_document(F.col("value")).alias("doc"))
+    docs = with_documents(messages.where(F.col("key").isNotNull()), list(MESSAGE_ID))
     parsed = docs.select(
         *MESSAGE_ID,
         F.col("doc.complaint_id").alias("complaint_id"),
         F.col("doc.status").alias("status"),
         parse_iso_instant(F.col("doc.changed_at")).alias("changed_at"))
-    usable = parsed.where(F.col("complaint_id").isNotNull() & F.col("status").isNotNull()
-                          & F.col("changed_at").isNotNull())
-    return usable.dropDuplicates(list(MESSAGE_ID))
+    usable = keep_where(parsed, F.col("complaint_id").isNotNull() & F.col("status").isNotNull()
+                        & F.col("changed_at").isNotNull())
+    return usable.distinct()

@@ -47,3 +47,17 @@ def test_approx_quantiles_within_rank_tolerance(spark, folder):
             ranks = [i + 1 for i, v in enumerate(vs) if v == q]
             assert ranks, f"{name} is not an observed value"
             assert min(abs(r - p * n) for r in ranks) <= 0.01 * n + 1
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_ranked_quantiles_equal_in_memory_quantiles(spark, folder):
+    """The range-partitioned rank method (used above the in-memory bound) agrees exactly."""
+    from conftest import sorted_rows
+    from sheaf.operators import stats
+    values = P._values(spark, tables_dir(folder))
+    small = stats.exact_quantiles(values, ["resource_type"], "total_donations")
+    ranked = stats.exact_quantiles(values, ["resource_type"], "total_donations", in_memory_limit=0)
+    assert sorted_rows(small.collect()) == sorted_rows(ranked.collect())
+    box_a = stats.box_summary(values, ["poverty_level"], "total_donations")
+    box_b = stats.box_summary(values, ["poverty_level"], "total_donations", in_memory_limit=0)
+    assert sorted_rows(box_a.collect()) == sorted_rows(box_b.collect())
