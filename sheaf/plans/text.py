@@ -147,7 +147,7 @@ def narrative_annotation(spark: SparkSession, tables_dir: str) -> DataFrame:
     Repeated (complaint, sentence) pairs are dropped before annotating, in one
     shuffle keyed by both, so a complaint with many rows still spreads.
     """
-    raw = read_raw_complaints(spark, tables_dir).select(
+    raw = spread(read_raw_complaints(spark, tables_dir)).select(
         "complaint_id", F.col("consumer_complaint_narrative").alias("value"))
     pairs = distinct_sentences(raw, "complaint_id").dropDuplicates(["complaint_id", "sentence"])
     return annotate(pairs, ["complaint_id"], "sentence", load_lexicon(spark, tables_dir),
