@@ -83,3 +83,29 @@ def others(rows: DataFrame, top: DataFrame, key: str) -> DataFrame:
     """
     keys = top.select(F.col(key).alias("__top_key"))
     return rows.join(F.broadcast(keys), F.col(key).eqNullSafe(F.col("__top_key")), "left_anti")
+
+
+def running_sum(df: DataFrame, order: list[Column], value: str, name: str,
+                partitions: int | None = None) -> DataFrame:
+    """Add the cumulative sum of ``value`` over a total order.
+
+    A frame of checked small size uses one ordered window; a larger one is
+    range-partitioned by the order, summed within each partition, and shifted
+    by the totals of the earlier partitions (one row per partition).
+    """
+    if has_at_most(df, BROADCAST_ROW_LIMIT):
+        w = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        return df.withColumn(name, F.sum(value).over(w))
+    n = partitions or df.sparkSession.sparkContext.defaultParallelism
+    cols = df.columns
+    ranged = df.repartitionByRange(n, *order).withColumn("__part", F.spark_partition_id())
+    within = (Window.partitionBy("__part").orderBy(*order)
+              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    local = ranged.withColumn("__local", F.sum(value).over(within))
+    sums = ranged.groupBy("__part").agg(F.sum(value).alias("__psum"))
+    offsets = sums.select(
+        "__part",
+        F.coalesce(F.sum("__psum").over(Window.orderBy("__part")) - F.col("__psum"),
+                   F.lit(0)).alias("__offset"))
+    return (local.join(F.broadcast(offsets), "__part")
+            .select(*cols, (F.col("__offset") + F.col("__local")).alias(name)))

@@ -244,18 +244,16 @@ def grouped_table(spark: SparkSession, tables_dir: str, size: int = 10) -> DataF
 def share_of_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share and running share of each company's selected complaints, in company order.
 
-    The groups are one row per watchlist company (a checked, bounded set), so
-    the running sum runs over that small aggregate.
+    The total is one scalar aggregate; the running sum is size-checked
+    (ordered window when the groups are few, range partitions otherwise).
     """
     groups = count_by_company(spark, tables_dir)
-    everything = Window.orderBy("company").rowsBetween(Window.unboundedPreceding,
-                                                       Window.unboundedFollowing)
-    running = Window.orderBy("company").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total = F.sum("complaints").over(everything)
-    return groups.select(
+    total = groups.agg(F.sum("complaints")).first()[0] or 0
+    running = ranking.running_sum(groups, [F.col("company").asc()], "complaints", "__running")
+    return running.select(
         "company", "complaints",
-        F.try_divide(F.col("complaints"), total).alias("share"),
-        F.try_divide(F.sum("complaints").over(running), total).alias("cumulative_share"),
+        F.try_divide(F.col("complaints"), F.lit(total)).alias("share"),
+        F.try_divide(F.col("__running"), F.lit(total)).alias("cumulative_share"),
     )
 
 

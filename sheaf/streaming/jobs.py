@@ -21,10 +21,13 @@ from sheaf.streaming.sinks import BatchFolderSink, print_preview, run_available
 
 TEXT_TRIGGER_SECONDS = 1.0
 BROKER_TRIGGER_SECONDS = 2.0
+# Upper bound on new files per micro-batch, so a backlog is worked off in
+# bounded batches instead of one huge one.
+FILES_PER_TRIGGER = 1000
 
 
 def table_stream(spark: SparkSession, tables_dir: str, table: str, schema,
-                 files_per_trigger: int | None = None) -> DataFrame:
+                 files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
     """A file stream over one table's Parquet files inside a tables folder."""
     reader = (spark.readStream.schema(schema)
               .option("pathGlobFilter", f"{table}.parquet"))

@@ -67,3 +67,22 @@ CASES = [
 def test_matches_reference_sql(spark, folder, name, job, sql):
     path = tables_dir(folder)
     assert_same_rows(job(spark, path), duck(path), sql)
+
+
+def test_running_sum_distributed_path_equals_window(spark):
+    from pyspark.sql import functions as F
+    from conftest import sorted_rows
+    from sheaf.operators import ranking
+    df = spark.range(0, 5000).select((F.col("id") % 997).alias("k"), (F.col("id") % 13).alias("v"))
+    df = df.groupBy("k").agg(F.sum("v").alias("v"))
+    small = ranking.running_sum(df, [F.col("k")], "v", "run")
+    saved = ranking.BROADCAST_ROW_LIMIT
+    try:
+        ranking.BROADCAST_ROW_LIMIT = 10
+        big = ranking.running_sum(df, [F.col("k")], "v", "run", partitions=7)
+    finally:
+        ranking.BROADCAST_ROW_LIMIT = saved
+    assert sorted_rows(small.collect()) == sorted_rows(big.collect())
+    pos_small = ranking.ordered_groups(df, [F.col("v").desc(), F.col("k")], ["k", "v"])
+    pos_big = ranking.global_positions(df, [F.col("v").desc(), F.col("k")], ["k", "v"], partitions=7)
+    assert sorted_rows(pos_small.collect()) == sorted_rows(pos_big.collect())
