@@ -225,3 +225,141 @@ def custom_annotator(spark: SparkSession, tables_dir: str) -> DataFrame:
         return RuleModel(table)
 
     return run_model(text_lines_spread(spark, tables_dir), factory)
+
+
+# -- Reference SQL (DuckDB) ---------------------------------------------------------------
+# Markup removal, sentence splitting and tokens stated with DuckDB's RE2 patterns
+# (no lookaround: neighbouring characters are matched and put back instead).
+# chr(57344) and chr(57345) are private-use markers for kept periods and breaks.
+
+def sentences_cte(source: str) -> str:
+    """CTEs from ``source`` (a SELECT of a unique line_id, the record key doc_key and
+    value) to stripped text, numbered sentences, tokens, per-sentence annotation
+    (``classed``) and one record per key and distinct sentence (``records``)."""
+    return "\nsource AS (" + source + ")," + _SENTENCE_STEPS
+
+
+_SENTENCE_STEPS = r"""
+stripped AS (
+  SELECT line_id,
+         replace(replace(replace(replace(replace(regexp_replace(value, '<[^>]*>', '', 'g'),
+           '&lt;', '<'), '&gt;', '>'), '&quot;', '"'), '&#39;', ''''), '&amp;', '&') AS text
+  FROM source
+),
+marked AS (
+  SELECT line_id,
+         replace(regexp_replace(regexp_replace(regexp_replace(text,
+           '(^|[^\p{L}\p{Nd}])(Mrs|Mr|Ms|Dr)\.', '\1\2' || chr(57344), 'g'),
+           '([.!?]["''”’]*)([ \t\n\x0B\f\r]|$)', '\1' || chr(57345) || '\2', 'g'),
+           '\r\n|\r|\n', chr(57345), 'g'), chr(57344), '.') AS m
+  FROM stripped WHERE text IS NOT NULL
+),
+parts AS (
+  SELECT line_id,
+         list_filter(list_transform(string_split(m, chr(57345)),
+                                    lambda x: trim(x, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))),
+                     lambda x: x <> '') AS s
+  FROM marked
+),
+sentences AS (
+  SELECT line_id, CAST(generate_subscripts(s, 1) AS INTEGER) AS position, unnest(s) AS sentence
+  FROM parts
+),
+tokenized AS (
+  SELECT line_id, position, sentence,
+         regexp_extract_all(sentence,
+           '(?:Mrs|Mr|Ms|Dr)\.|[0-9]+(?:[.,][0-9]+)+|[\p{L}\p{Nd}]+(?:''[\p{L}\p{Nd}]+)*|\S') AS toks
+  FROM sentences
+),
+lex AS (
+  SELECT lower(word) AS w, list_sort(list_distinct(list(pos))) AS lex_pos,
+         list_sort(list_distinct(list(lemma))) AS lex_lemmas,
+         min(CASE WHEN entity <> 'O' THEN entity END) AS lex_entity, max(polarity) AS lex_polarity
+  FROM lexicon GROUP BY 1
+),
+token_rows AS (
+  SELECT line_id, position, sentence, CAST(generate_subscripts(toks, 1) AS INTEGER) AS idx,
+         unnest(toks) AS t
+  FROM tokenized
+),
+tagged AS (
+  SELECT r.*, lag(t) OVER (PARTITION BY line_id, position ORDER BY idx) AS prev,
+         regexp_full_match(t, '[0-9]+(?:[.,][0-9]+)*') AS is_num, lex.*
+  FROM token_rows r LEFT JOIN lex ON lower(r.t) = lex.w
+),
+per_token AS (
+  SELECT line_id, position, sentence, idx, t,
+         CASE WHEN w IS NOT NULL THEN list_transform(lex_pos, lambda p: {'word': t, 'pos': p})
+              ELSE [{'word': t, 'pos': CASE WHEN is_num THEN 'CD'
+                                            WHEN regexp_matches(t, '^\p{Lu}') THEN 'NNP'
+                                            WHEN NOT regexp_matches(t, '[\p{L}\p{Nd}]') THEN 'SYM'
+                                            ELSE 'NN' END}] END AS pos_pairs,
+         CASE WHEN w IS NOT NULL THEN list_transform(lex_lemmas, lambda m: {'word': t, 'lemma': m})
+              ELSE [{'word': t, 'lemma': lower(t)}] END AS lemma_pairs,
+         {'word': t, 'ner': CASE WHEN is_num AND prev = '$' THEN 'MONEY' WHEN is_num THEN 'NUMBER'
+                                 ELSE coalesce(lex_entity, 'O') END} AS ner_pair,
+         coalesce(lex_polarity, 0) * CASE WHEN lower(prev) IN ('not', 'never', 'no') THEN -1 ELSE 1 END AS pol
+  FROM tagged
+),
+annotated AS (
+  SELECT line_id, position, any_value(sentence) AS sentence,
+         list_sort(list_distinct(list(t))) AS words,
+         list_sort(list_distinct(flatten(list(pos_pairs)))) AS "POS",
+         list_sort(list_distinct(list(ner_pair))) AS "NER",
+         list_sort(list_distinct(flatten(list(lemma_pairs)))) AS "LEMMA",
+         CAST(sum(pol) AS INTEGER) AS score
+  FROM per_token GROUP BY line_id, position
+),
+classed AS (
+  SELECT *, CAST(CASE WHEN score <= -2 THEN 0 WHEN score = -1 THEN 1 WHEN score = 0 THEN 2
+                      WHEN score = 1 THEN 3 ELSE 4 END AS INTEGER) AS sentiment
+  FROM annotated
+),
+records AS (
+  SELECT DISTINCT ON (s.doc_key, c.sentence) s.doc_key AS line_id, c.sentence, c.words, c."POS",
+         c."NER", c."LEMMA", c.sentiment
+  FROM classed c JOIN source s ON c.line_id = s.line_id
+)"""
+
+TEXT_SENTENCES_CTE = sentences_cte("SELECT line_id, line_id AS doc_key, value FROM complaint_text")
+NARRATIVE_SENTENCES_CTE = sentences_cte(
+    "SELECT row_number() OVER () AS line_id, complaint_id AS doc_key, value FROM "
+    "(SELECT DISTINCT complaint_id, consumer_complaint_narrative AS value FROM complaints_raw)")
+
+STRIP_MARKUP_SQL = f"WITH {TEXT_SENTENCES_CTE} SELECT line_id, text FROM stripped"
+
+SPLIT_SENTENCES_SQL = f"WITH {TEXT_SENTENCES_CTE} SELECT line_id, position, sentence FROM sentences"
+
+TOKENIZE_SQL = f"""
+WITH {TEXT_SENTENCES_CTE}
+SELECT line_id, position, CAST(generate_subscripts(toks, 1) AS INTEGER) AS index, unnest(toks) AS token
+FROM tokenized"""
+
+SENTENCE_WORD_SETS_SQL = f"""
+WITH {TEXT_SENTENCES_CTE}
+SELECT line_id, position, list_sort(list_distinct(toks)) AS words FROM tokenized"""
+
+TIME_BUCKETS_SQL = """
+WITH d AS (SELECT CAST(timezone('UTC', sent_at) AS DATE) AS day FROM complaint_text)
+SELECT CAST(day - CAST(dayofweek(day) AS INTEGER) AS DATE) AS week, count(*) AS lines
+FROM d GROUP BY 1"""
+
+POS_TAGS_SQL = f'WITH {TEXT_SENTENCES_CTE} SELECT line_id, position, "POS" AS pairs FROM classed'
+LEMMAS_SQL = f'WITH {TEXT_SENTENCES_CTE} SELECT line_id, position, "LEMMA" AS pairs FROM classed'
+ENTITY_TAGS_SQL = f'WITH {TEXT_SENTENCES_CTE} SELECT line_id, position, "NER" AS pairs FROM classed'
+SENTENCE_SENTIMENT_SQL = f"WITH {TEXT_SENTENCES_CTE} SELECT line_id, position, score, sentiment FROM classed"
+ANNOTATE_SENTENCES_SQL = f"WITH {TEXT_SENTENCES_CTE} SELECT * FROM records"
+
+NARRATIVE_ANNOTATION_SQL = f"""
+WITH {NARRATIVE_SENTENCES_CTE}
+SELECT line_id AS complaint_id, sentence, words, "POS", "NER", "LEMMA", sentiment FROM records"""
+
+NARRATIVE_TOP_ENTITIES_SQL = f"""
+WITH {NARRATIVE_SENTENCES_CTE},
+pairs AS (SELECT line_id, unnest("NER") AS p FROM records),
+counted AS (SELECT p.word AS word, p.ner AS ner, count(*) AS sentences,
+                   count(DISTINCT line_id) AS complaints
+            FROM pairs WHERE p.ner <> 'O' GROUP BY 1, 2)
+SELECT CAST(row_number() OVER (ORDER BY sentences DESC, complaints DESC, word, ner) AS INTEGER) AS rank,
+       word, ner, sentences, complaints
+FROM counted ORDER BY sentences DESC, complaints DESC, word, ner LIMIT 20"""
