@@ -33,8 +33,10 @@ def parse_us_date(text: Column, pivot: int = DEFAULT_CENTURY_PIVOT) -> Column:
     year = (F.when(F.length(year_text) == 2,
                    F.when(year_num >= pivot, year_num + 1900).otherwise(year_num + 2000))
             .otherwise(year_num))
-    iso = F.format_string("%04d-%02d-%02d", year, month, day)
-    return F.when(matched, F.try_to_date(iso, "yyyy-MM-dd"))
+    # Built from numbers, not by formatting and re-parsing text; an impossible
+    # date gives null.
+    zero = F.lit(0)
+    return F.when(matched, F.try_make_timestamp_ntz(year, month, day, zero, zero, zero).cast("date"))
 
 
 def midnight_utc(d: Column) -> Column:

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheaf import schemas
-from sheaf.operators.complaints import complaint_detail, monthly_complaints, record_key
+from sheaf.operators.complaints import complaint_detail, conform, monthly_complaints, record_key
 from sheaf.operators.ranking import number_rows
 from sheaf.session import fresh_path, table_path
 from sheaf.sources import files
@@ -45,8 +45,9 @@ def run_complaint_etl(spark: SparkSession, source: str, target: str,
 
 
 def read_monthly(spark: SparkSession, path: str) -> DataFrame:
-    return (spark.read.schema(schemas.MONTHLY_COMPLAINT).parquet(path)
-            .select(*schemas.MONTHLY_COMPLAINT_FIELDS))
+    """Stored monthly rows bound by name to the declared schema."""
+    return conform(spark.read.schema(schemas.MONTHLY_COMPLAINT).parquet(path),
+                   schemas.MONTHLY_COMPLAINT)
 
 
 def complaint_etl(spark: SparkSession, tables_dir: str) -> DataFrame:

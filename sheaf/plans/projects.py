@@ -67,6 +67,28 @@ def donations_by_state(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cf.group_reduce("school_state", DONATION_SELECTION, reducer)
 
 
+def group_sum(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Donations per resource type under the facet selection; every type kept, 0 when none.
+
+    The group ignores a filter on its own dimension (resource type has none
+    here), so this is the per-key sum a linked chart shows.
+    """
+    rows = schemaless_scan(spark, tables_dir)
+    cf = CrossFilter(rows, {d: F.col(d) for d in FACET_DIMENSIONS})
+    return cf.group("resource_type", FACET_SELECTION, value=F.col("total_donations"),
+                    name="donations")
+
+
+def total_selected(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Projects and donations under every filter of the facet selection; one row."""
+    rows = schemaless_scan(spark, tables_dir)
+    cf = CrossFilter(rows, {d: F.col(d) for d in FACET_DIMENSIONS})
+    passes = cf.selected(FACET_SELECTION)
+    return cf.base.agg(F.count_if(passes).alias("projects"),
+                       F.coalesce(F.sum(F.when(passes, F.col("total_donations"))),
+                                  F.lit(0.0)).alias("donations"))
+
+
 def summary_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.summary(schemaless_scan(spark, tables_dir), ["resource_type"], "total_donations")
 
@@ -220,3 +242,17 @@ e AS (SELECT min(total_donations) AS lo, max(total_donations) AS hi FROM vals)
 SELECT project_id, total_donations,
        CASE WHEN hi = lo THEN 0.0 ELSE (total_donations - lo) / (hi - lo) END AS scaled
 FROM vals, e"""
+
+GROUP_SUM_SQL = f"""
+WITH {PROJECT_ROWS_CTE}
+SELECT resource_type,
+       coalesce(sum(total_donations) FILTER (WHERE coalesce(poverty_level IN ('high poverty', 'highest poverty'), false)
+                                             AND coalesce(grade_level = 'Grades 3-5', false)), 0.0) AS donations
+FROM scan GROUP BY resource_type"""
+
+TOTAL_SELECTED_SQL = f"""
+WITH {PROJECT_ROWS_CTE},
+s AS (SELECT *, coalesce(poverty_level IN ('high poverty', 'highest poverty'), false)
+                AND coalesce(grade_level = 'Grades 3-5', false) AS ok FROM scan)
+SELECT count(*) FILTER (WHERE ok) AS projects,
+       coalesce(sum(total_donations) FILTER (WHERE ok), 0.0) AS donations FROM s"""

@@ -19,6 +19,8 @@ CASES = [
     ("quantile_buckets", P.quantile_buckets, P.QUANTILE_BUCKETS_SQL),
     ("value_buckets", P.value_buckets, P.VALUE_BUCKETS_SQL),
     ("rescale_column", P.rescale_column, P.RESCALE_COLUMN_SQL),
+    ("group_sum", P.group_sum, P.GROUP_SUM_SQL),
+    ("total_selected", P.total_selected, P.TOTAL_SELECTED_SQL),
 ]
 
 
