@@ -446,7 +446,7 @@ def nest_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("complaints")))
 
 
-# -- Reference SQL (DuckDB) ---------------------------------------------------
+# -- SQL statements of the results (DuckDB) ---------------------------------------------------
 # What each dashboard query returns, stated independently over the tables
 # registered as views under their own names.  p_ok and y_ok are the two
 # filters of the standing selection; a null never passes.

@@ -119,7 +119,7 @@ def complaint_struct(spark: SparkSession, tables_dir: str) -> DataFrame:
     return complaint_detail(complaint_rows(spark, tables_dir))
 
 
-# -- Reference SQL (DuckDB) ---------------------------------------------------
+# -- SQL statements of the results (DuckDB) ---------------------------------------------------
 # Independent statements of what the ETL queries return, over tables registered
 # as views under their own names.  Tests compare the Spark jobs against them.
 

@@ -127,7 +127,7 @@ def rescale_column(spark: SparkSession, tables_dir: str) -> DataFrame:
                          stats.rescale(values, "total_donations").alias("scaled"))
 
 
-# -- Reference SQL (DuckDB) ---------------------------------------------------
+# -- SQL statements of the results (DuckDB) ---------------------------------------------------
 # Project documents parsed with DuckDB's JSON functions; json_type tells a
 # string from a number, so mistyped fields become null.
 

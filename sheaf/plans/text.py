@@ -227,7 +227,7 @@ def custom_annotator(spark: SparkSession, tables_dir: str) -> DataFrame:
     return run_model(text_lines_spread(spark, tables_dir), factory)
 
 
-# -- Reference SQL (DuckDB) ---------------------------------------------------------------
+# -- SQL statements of the results (DuckDB) ---------------------------------------------------------------
 # Markup removal, sentence splitting and tokens stated with DuckDB's RE2 patterns
 # (no lookaround: neighbouring characters are matched and put back instead).
 # chr(57344) and chr(57345) are private-use markers for kept periods and breaks.

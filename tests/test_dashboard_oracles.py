@@ -64,7 +64,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
-def test_matches_reference_sql(spark, folder, name, job, sql):
+def test_matches_sql_statement(spark, folder, name, job, sql):
     path = tables_dir(folder)
     assert_same_rows(job(spark, path), duck(path), sql)
 

@@ -7,7 +7,7 @@ import json
 import pytest
 from pyspark.sql import functions as F
 
-import text_reference as R
+import text_rules as R
 from conftest import norm, tables_dir
 from sheaf.plans import text as TX
 
@@ -29,6 +29,7 @@ def _by_line(records):
 
 
 def test_golden_sentences(spark, lexicon):
+    # made-up lines for the test
     rows = [
         (1, "<p>The bank called.</p> I paid."),
         (2, "Mr. Smith paid $35.00."),
@@ -57,6 +58,7 @@ def test_golden_sentences(spark, lexicon):
 
 
 def test_markup_and_entities_decoded_once(spark):
+    # a made-up line for the test
     df = _lines(spark, [(1, "a <b>bold</b> &amp;lt; x &#39;y&#39; <unclosed"), (2, None)])
     got = {r["line_id"]: r["text"] for r in
            df.select("line_id", TX.X.strip_markup(F.col("value")).alias("text")).collect()}
@@ -64,7 +66,7 @@ def test_markup_and_entities_decoded_once(spark):
     assert got[2] is None
 
 
-def _reference_rows(spark, folder):
+def _python_rows(spark, folder):
     path = tables_dir(folder)
     lex = R.lexicon_table([tuple(r) for r in spark.read.parquet(f"{path}/lexicon.parquet")
                            .select("word", "pos", "lemma", "entity", "polarity").collect()])
@@ -73,8 +75,8 @@ def _reference_rows(spark, folder):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_sentences_tokens_and_annotation_match_reference(spark, folder):
-    path, lex, lines = _reference_rows(spark, folder)
+def test_sentences_tokens_and_annotation_match_python_rules(spark, folder):
+    path, lex, lines = _python_rows(spark, folder)
     want_sent, want_tok, want_ann = set(), [], set()
     for line_id, value in lines:
         sents = R.sentences(R.strip_markup(value))
@@ -94,8 +96,8 @@ def test_sentences_tokens_and_annotation_match_reference(spark, folder):
 
 
 @pytest.mark.parametrize("folder", ["sf0.01"])
-def test_sentence_level_queries_match_reference(spark, folder):
-    path, lex, lines = _reference_rows(spark, folder)
+def test_sentence_level_queries_match_python_rules(spark, folder):
+    path, lex, lines = _python_rows(spark, folder)
     want = {}
     for line_id, value in lines:
         for pos, s in enumerate(R.sentences(R.strip_markup(value)), 1):
