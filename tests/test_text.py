@@ -134,3 +134,17 @@ def test_custom_annotator_with_rule_model_equals_expressions(spark):
     got = {norm(r) for r in TX.custom_annotator(spark, path).collect()}
     want = {norm(r) for r in TX.annotate_sentences(spark, path).collect()}
     assert got == want
+
+
+def test_join_form_for_large_lexicons_equals_map_form(spark):
+    """Lexicons above the map bound are joined to the tokens; results are the same."""
+    from sheaf.operators.annotate import Lexicon
+    path = tables_dir("odd")
+    lex_table = spark.read.parquet(f"{path}/lexicon.parquet")
+    as_map = Lexicon.from_table(lex_table)
+    as_join = Lexicon.from_table(lex_table, limit=0)
+    assert as_map.as_map is not None and as_join.as_map is None
+    lines = TX.text_lines(spark, path)
+    got = {norm(r) for r in TX.annotate_lines(lines, as_join).collect()}
+    want = {norm(r) for r in TX.annotate_lines(lines, as_map).collect()}
+    assert got == want
