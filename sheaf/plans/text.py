@@ -20,6 +20,7 @@ from sheaf.operators.annotate import Lexicon, annotate
 from sheaf.operators.ranking import top_k
 from sheaf.session import fresh_path
 from sheaf.sources import files
+from sheaf.plans.etl import MONTHLY_ROWS_CTE
 from sheaf.sources.tables import read_raw_complaints, read_table, semi_join_on_lookup, spread
 
 ANNOTATION_FIELDS = ("words", "POS", "NER", "LEMMA", "sentiment")
@@ -363,3 +364,23 @@ counted AS (SELECT p.word AS word, p.ner AS ner, count(*) AS sentences,
 SELECT CAST(row_number() OVER (ORDER BY sentences DESC, complaints DESC, word, ner) AS INTEGER) AS rank,
        word, ner, sentences, complaints
 FROM counted ORDER BY sentences DESC, complaints DESC, word, ner LIMIT 20"""
+
+NARRATIVE_SENTIMENT_BY_COMPANY_SQL = f"""
+WITH {NARRATIVE_SENTENCES_CTE},
+{MONTHLY_ROWS_CTE},
+combos AS (
+  SELECT DISTINCT complaint_id, company, CAST(year(d) AS INTEGER) AS year
+  FROM dated
+  WHERE company IN (SELECT company FROM watchlist WHERE company IS NOT NULL)
+    AND regexp_matches(regexp_replace(consumer_complaint_narrative, '<[^>]*>', '', 'g'),
+                       '[^ \t\n\x0B\f\r]')
+),
+per_complaint AS (
+  SELECT line_id AS complaint_id, count(*) AS sentences, sum(sentiment) AS sentiment_sum,
+         count(*) FILTER (WHERE sentiment <= 1) AS negative
+  FROM records GROUP BY 1
+)
+SELECT c.company, c.year, count(*) AS complaints, CAST(sum(p.sentences) AS BIGINT) AS sentences,
+       sum(p.sentiment_sum) / sum(p.sentences) AS mean_sentiment, CAST(sum(p.negative) AS BIGINT) AS negative
+FROM combos c JOIN per_complaint p ON c.complaint_id = p.complaint_id
+GROUP BY c.company, c.year"""

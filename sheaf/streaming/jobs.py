@@ -134,3 +134,11 @@ def stream_preview(spark: SparkSession, tables_dir: str) -> DataFrame:
                           trigger_seconds=BROKER_TRIGGER_SECONDS)
     return sink.read(spark).select("batch_id", "key", "value", "topic", "partition", "offset",
                                    "timestamp")
+
+
+# -- SQL statements of the results (DuckDB) ---------------------------------------
+# However the stream is cut into batches and restarted, the landed rows equal
+# these statements over the same tables.
+
+STREAM_TEXT_SOURCE_SQL = "SELECT line_id, value FROM complaint_text"
+STREAM_APPEND_SINK_SQL = "SELECT * FROM broker_messages"
