@@ -79,3 +79,39 @@ def parse_iso_instant(text: Column) -> Column:
 def utc_date(ts: Column) -> Column:
     """Calendar date of a timestamp in UTC, whatever the session zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / F.lit(86400)).cast("int"))
+
+
+# Units for time intervals, finest first.
+TIME_UNITS = ("second", "minute", "hour", "day", "week", "month", "year")
+
+
+def time_floor(ts: Column, unit: str) -> Column:
+    """Start of the interval holding ``ts``: second to year; weeks start on Sunday."""
+    if unit not in TIME_UNITS:
+        raise ValueError(f"unknown unit {unit!r}")
+    if unit == "week":
+        day = F.date_trunc("day", ts)
+        return F.timestamp_add("DAY", -(F.dayofweek(day) - 1), day)
+    return F.date_trunc(unit, ts)
+
+
+def time_offset(ts: Column, unit: str, step: int | Column = 1) -> Column:
+    """``ts`` moved by ``step`` units (a week is seven days)."""
+    if unit == "week":
+        return F.timestamp_add("DAY", F.lit(step) * 7 if isinstance(step, int) else step * 7, ts)
+    return F.timestamp_add(unit.upper(), F.lit(step) if isinstance(step, int) else step, ts)
+
+
+def time_ceil(ts: Column, unit: str) -> Column:
+    """Start of the next interval unless ``ts`` already starts one."""
+    floor = time_floor(ts, unit)
+    return F.when(floor == ts, floor).otherwise(time_offset(floor, unit, 1))
+
+
+def time_round(ts: Column, unit: str) -> Column:
+    """Nearest interval start; a value exactly halfway rounds up."""
+    floor = time_floor(ts, unit)
+    ceil = time_offset(floor, unit, 1)
+    to_floor = F.unix_micros(ts) - F.unix_micros(floor)
+    to_ceil = F.unix_micros(ceil) - F.unix_micros(ts)
+    return F.when(to_floor < to_ceil, floor).otherwise(F.when(floor == ts, floor).otherwise(ceil))

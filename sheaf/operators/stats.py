@@ -246,3 +246,12 @@ def rescale(df: DataFrame, value: str, clamp: bool = False) -> Column:
     if clamp:
         scaled = F.least(F.greatest(scaled, F.lit(0.0)), F.lit(1.0))
     return scaled
+
+
+def threshold_buckets(value: Column, cuts: list[float]) -> Column:
+    """Bucket by explicit cut points: the number of cuts at or below the value,
+    so a value on a cut goes up.  Null stays null."""
+    out = F.lit(0)
+    for c in sorted(cuts):
+        out = out + F.when(value >= F.lit(float(c)), 1).otherwise(0)
+    return F.when(value.isNotNull(), out.cast("int"))

@@ -24,6 +24,17 @@ def read_table(spark: SparkSession, tables_dir: str, name: str, schema=None) ->
     return reader.parquet(table_path(tables_dir, name))
 
 
+def read_collection(spark: SparkSession, fmt: str, schema, options: dict | None = None,
+                    path: str | None = None) -> DataFrame:
+    """Scan any source (Parquet, JSON, a document-store connector) under a declared schema.
+
+    Connection settings come from the caller's ``options``; fields are bound
+    by name and absent fields are null.
+    """
+    reader = spark.read.format(fmt).schema(schema).options(**(options or {}))
+    return reader.load(path) if path is not None else reader.load()
+
+
 def read_raw_complaints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw complaints under the declared 19-field text schema, bound by name."""
     return read_table(spark, tables_dir, "complaints_raw", schemas.RAW_COMPLAINT)

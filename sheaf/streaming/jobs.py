@@ -36,6 +36,28 @@ def table_stream(spark: SparkSession, tables_dir: str, table: str, schema,
     return reader.parquet(tables_dir)
 
 
+def open_stream(spark: SparkSession, fmt: str, options: dict | None = None,
+                schema=None, path: str | None = None) -> DataFrame:
+    """Any streaming source by format and options: ``kafka`` (key and value bytes),
+    ``socket`` (a ``value`` line per record), or files under a declared schema."""
+    reader = spark.readStream.format(fmt).options(**(options or {}))
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.load(path) if path is not None else reader.load()
+
+
+def line_stream(stream: DataFrame) -> DataFrame:
+    """Text lines from a source with a ``value`` column (a line is one document).
+
+    A source without line ids (a socket) labels each line with a 64-bit hash of
+    its text; records are never merged across lines, so the label only tells
+    which line a record came from.
+    """
+    if "line_id" in stream.columns:
+        return stream.select("line_id", "value")
+    return stream.select(F.xxhash64("value").alias("line_id"), "value")
+
+
 def text_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
     return table_stream(spark, tables_dir, "complaint_text", schemas.TEXT_LINE)
 

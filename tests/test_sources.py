@@ -96,3 +96,36 @@ def test_us_dates(spark):
     for k, v in cases.items():
         assert got[k] == v, k
     assert got[None] is None
+
+
+def test_time_intervals(spark):
+    import datetime
+    from sheaf.functions.dates import time_ceil, time_floor, time_offset, time_round
+    df = spark.createDataFrame([(datetime.datetime(2016, 3, 2, 13, 30, 0),),
+                                (datetime.datetime(2016, 3, 6, 0, 0, 0),)], "ts timestamp")
+    row = df.select(
+        time_floor(F.col("ts"), "week").alias("w"), time_ceil(F.col("ts"), "day").alias("c"),
+        time_round(F.col("ts"), "hour").alias("r"), time_offset(F.col("ts"), "month", 2).alias("o"),
+        time_floor(F.col("ts"), "year").alias("y")).collect()
+    assert row[0]["w"] == datetime.datetime(2016, 2, 28)  # the Sunday before
+    assert row[1]["w"] == datetime.datetime(2016, 3, 6)   # a Sunday is its own week start
+    assert row[0]["c"] == datetime.datetime(2016, 3, 3) and row[1]["c"] == datetime.datetime(2016, 3, 6)
+    assert row[0]["r"] == datetime.datetime(2016, 3, 2, 14)  # halfway rounds up
+    assert row[0]["o"] == datetime.datetime(2016, 5, 2, 13, 30)
+    assert row[0]["y"] == datetime.datetime(2016, 1, 1)
+
+
+def test_threshold_buckets(spark):
+    from sheaf.operators.stats import threshold_buckets
+    df = spark.createDataFrame([(0.5,), (1.0,), (2.5,), (10.0,), (None,)], "v double")
+    got = [r[0] for r in df.select(threshold_buckets(F.col("v"), [1.0, 5.0, 2.0])).collect()]
+    assert got == [0, 1, 2, 3, None]
+
+
+def test_read_collection_binds_by_name(spark):
+    path = _fresh("json")
+    spark.createDataFrame([("7", "A")], "complaint_id string, company string").write.json(path)
+    from sheaf.sources.tables import read_collection
+    df = read_collection(spark, "json", schemas.RAW_COMPLAINT, path=path)
+    row = df.first()
+    assert row["complaint_id"] == "7" and row["company"] == "A" and row["issue"] is None
