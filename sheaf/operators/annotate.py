@@ -120,15 +120,14 @@ def annotation_stages(df: DataFrame, sentence: str, lexicon: Lexicon, keep: list
                         _pair(t, "ner", ner).alias("ner"), polarity.alias("polarity"))
 
     staged = staged.select(*keep, "__toks", F.transform(items, tag).alias("__tags"))
-    tags = F.col("__tags")
-    score = F.aggregate(F.transform(tags, lambda x: x["polarity"]), F.lit(0),
-                        lambda acc, x: acc + x)
+    # Fields of the per-token structs are read as whole arrays (no lambda).
+    score = F.aggregate(F.col("__tags.polarity"), F.lit(0), lambda acc, x: acc + x)
     staged = staged.select(
         *keep, toks.alias("tokens"),
         X.word_set(toks).alias("words"),
-        _sorted_pairs(F.flatten(F.transform(tags, lambda x: x["pos"]))).alias("POS"),
-        _sorted_pairs(F.transform(tags, lambda x: x["ner"])).alias("NER"),
-        _sorted_pairs(F.flatten(F.transform(tags, lambda x: x["lemma"]))).alias("LEMMA"),
+        _sorted_pairs(F.flatten(F.col("__tags.pos"))).alias("POS"),
+        _sorted_pairs(F.col("__tags.ner")).alias("NER"),
+        _sorted_pairs(F.flatten(F.col("__tags.lemma"))).alias("LEMMA"),
         score.cast("int").alias("score"))
     return staged.select("*", sentiment_class(F.col("score")).alias("sentiment"))
 
