@@ -65,8 +65,11 @@ def sentences(text: Column) -> Column:
     marked = F.regexp_replace(marked, SENTENCE_END, f"$1{_BREAK}")
     marked = F.regexp_replace(marked, LINE_BREAK, _BREAK)
     marked = F.replace(marked, F.lit(_KEPT_PERIOD), F.lit("."))
-    parts = F.transform(F.split(marked, _BREAK), trim_space)
-    return F.coalesce(F.filter(parts, lambda s: s != ""), F.array().cast("array<string>"))
+    # Splitting on a break together with the white space around it, after
+    # trimming the whole text, leaves every piece trimmed; empty pieces are
+    # removed without a per-element function.
+    parts = F.split(trim_space(marked), f"\\s*{_BREAK}\\s*")
+    return F.coalesce(F.array_remove(parts, ""), F.array().cast("array<string>"))
 
 
 def tokens(sentence: Column) -> Column:
