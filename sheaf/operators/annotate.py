@@ -22,7 +22,6 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from sheaf.functions import text as X
-from sheaf.sources.tables import has_at_most
 
 # Lexicons up to this many distinct words travel as a literal map.
 LEXICON_MAP_LIMIT = 50_000
@@ -61,9 +60,9 @@ class Lexicon:
     @classmethod
     def from_table(cls, lexicon: DataFrame, limit: int = LEXICON_MAP_LIMIT) -> "Lexicon":
         entries = lexicon_entries(lexicon)
-        if not has_at_most(entries, limit):
+        rows = entries.limit(limit + 1).collect()
+        if len(rows) > limit:
             return cls(entries, None)
-        rows = entries.collect()
         table = {r["word"]: {"pos": list(r["pos"]), "lemmas": list(r["lemmas"]),
                              "entity": r["entity"], "polarity": r["polarity"]} for r in rows}
         # One JSON literal parsed by from_json: the optimizer folds it into a

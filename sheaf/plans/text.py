@@ -212,15 +212,14 @@ def custom_annotator(spark: SparkSession, tables_dir: str) -> DataFrame:
     bounded lookup, collected once and shipped with the task closure); a
     trained model plugs in through the same factory.
     """
-    from sheaf.operators.annotate import lexicon_entries
+    from sheaf.operators.annotate import LEXICON_MAP_LIMIT, lexicon_entries
     from sheaf.operators.models import RuleModel, custom_annotator as run_model
-    from sheaf.sources.tables import has_at_most
-    entries = lexicon_entries(read_table(spark, tables_dir, "lexicon"))
-    if not has_at_most(entries, 50_000):
+    rows = (lexicon_entries(read_table(spark, tables_dir, "lexicon"))
+            .limit(LEXICON_MAP_LIMIT + 1).collect())
+    if len(rows) > LEXICON_MAP_LIMIT:
         raise ValueError("lexicon too large to configure the per-task rule model")
     table = {r["word"]: {"pos": list(r["pos"]), "lemmas": list(r["lemmas"]),
-                         "entity": r["entity"], "polarity": r["polarity"]}
-             for r in entries.collect()}
+                         "entity": r["entity"], "polarity": r["polarity"]} for r in rows}
 
     def factory():
         return RuleModel(table)

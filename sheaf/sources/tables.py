@@ -51,10 +51,10 @@ def bounded_values(df: DataFrame, column: str, limit: int = BROADCAST_ROW_LIMIT)
     Returns None when the lookup is larger; callers then fall back to a join.
     A small value list becomes an ``IN`` filter that reaches the Parquet scan.
     """
-    distinct = df.select(column).distinct()
-    if not has_at_most(distinct, limit):
+    rows = df.select(column).distinct().limit(limit + 1).collect()
+    if len(rows) > limit:
         return None
-    return [row[0] for row in distinct.collect()]
+    return [row[0] for row in rows]
 
 
 def semi_join_on_lookup(df: DataFrame, column: str, lookup: DataFrame, lookup_column: str,
