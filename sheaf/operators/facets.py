@@ -164,8 +164,9 @@ class CrossFilter:
         for d in dims:
             k = self._keys[d]
             k = F.struct(*k) if isinstance(k, tuple) else k
-            entries.append(F.struct(F.lit(d).alias("dimension"),
-                                    F.to_json(F.struct(k.alias("k"))).alias("key")))
+            # the key as text plus a null flag keeps null apart from the text "null"
+            entries.append(F.struct(F.lit(d).alias("dimension"), k.cast("string").alias("key"),
+                                    k.isNull().alias("is_null")))
         pairs = self.base.select(F.inline(F.array(*entries))).distinct()
         return pairs.groupBy("dimension").agg(F.count(F.lit(1)).alias("keys"))
 
