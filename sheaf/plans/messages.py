@@ -3,17 +3,18 @@
 Redelivered copies are dropped in one hash aggregate keyed by message
 (never skewed); per-complaint results then aggregate with
 map-side combining, so a complaint with very many messages does not gather
-in one task.  Transitions need each complaint's messages in order and use a
-window partitioned by complaint.
+in one task.  Transitions pair each message with the one before it; a very
+large complaint is spread over range partitions (``operators.sequences``).
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheaf.sources.messages import (decode_utf8, json_object, usable_status_messages,
                                     with_documents)
+from sheaf.operators.sequences import consecutive_pairs
 from sheaf.sources.documents import string_field
 from sheaf.functions.dates import parse_iso_instant
 from sheaf.sources.tables import read_raw_complaints, read_table
@@ -63,10 +64,9 @@ def latest_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 def status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(from_status, to_status) for each consecutive pair of a complaint's messages."""
     msgs = usable_status_messages(broker_messages(spark, tables_dir))
-    order = Window.partitionBy("complaint_id").orderBy("changed_at", "partition", "offset", "topic")
-    return (msgs.select(F.lag("status").over(order).alias("from_status"),
-                        F.col("status").alias("to_status"))
-            .where(F.col("from_status").isNotNull()))
+    pairs = consecutive_pairs(msgs, "complaint_id", ["changed_at", "partition", "offset", "topic"],
+                              "status")
+    return pairs.select(F.col("previous").alias("from_status"), F.col("current").alias("to_status"))
 
 
 def flow_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:

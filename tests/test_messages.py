@@ -106,3 +106,21 @@ def test_latest_status_and_flows(spark, folder):
         want_flow.add((a, b, trans.get((a, b), 0), trans.get((b, a), 0), out.get(a, 0), out.get(b, 0)))
     got_flow = {tuple(r) for r in M.flow_matrix(spark, path).collect()}
     assert got_flow == want_flow
+
+
+def test_stitched_pairs_equal_window_pairs(spark):
+    """Above the group bound, pairs across range-partition boundaries are stitched."""
+    from pyspark.sql import functions as F
+    from sheaf.operators.sequences import consecutive_pairs
+    from sheaf.sources.messages import usable_status_messages
+    msgs = usable_status_messages(spark.read.parquet(f"{tables_dir('odd')}/broker_messages.parquet"))
+    order = ["changed_at", "partition", "offset", "topic"]
+    plain = consecutive_pairs(msgs, "complaint_id", order, "status")
+    stitched = consecutive_pairs(msgs, "complaint_id", order, "status", group_limit=0, partitions=7)
+    assert sorted(map(tuple, plain.collect())) == sorted(map(tuple, stitched.collect()))
+    # one made-up hot group spread over many partitions
+    hot = spark.range(0, 3000).select(F.lit("k").alias("g"), F.col("id").alias("t"),
+                                      (F.col("id") % 5).cast("string").alias("v"))
+    got = consecutive_pairs(hot, "g", ["t"], "v", group_limit=0, partitions=9).collect()
+    assert len(got) == 2999
+    assert sorted(map(tuple, got)) == sorted((str(i % 5), str((i + 1) % 5)) for i in range(2999))
