@@ -38,13 +38,18 @@ def write_once(df: DataFrame, target: str, fmt: str = "parquet", options: dict |
 
     Refuses a target equal to ``source``.  Returns the number of rows written
     (counted while writing, without a second scan), or None when the target
-    already existed and was left unchanged.
+    already holds a committed write and was left unchanged.  A target left
+    behind by a failed run (no commit marker) is reported, not overwritten.
     """
     spark = df.sparkSession
     if source is not None and qualified(spark, source) == qualified(spark, target):
         raise ValueError("the write target must differ from the source")
     if path_exists(spark, target):
-        return None
+        if path_exists(spark, f"{target.rstrip('/')}/_SUCCESS"):
+            return None
+        # An earlier run failed before committing; nothing here is deleted.
+        raise RuntimeError(f"{target} exists but holds no committed write; "
+                           "remove it or choose another target")
     observation = Observation("written")
     observed = df.observe(observation, F.count(F.lit(1)).alias("rows"))
     writer = observed.write.format(fmt).mode("ignore").options(**(options or {}))

@@ -48,6 +48,12 @@ def test_write_once_refuses_source_and_keeps_target(spark):
     assert E.read_monthly(spark, target).count() == before
     with pytest.raises(ValueError):
         files.write_once(spark.read.parquet(src), src, source=src)
+    # a folder without a committed write (as a failed run leaves it) is reported, not replaced
+    import os
+    leftover = _fresh("leftover")
+    os.makedirs(leftover)
+    with pytest.raises(RuntimeError):
+        E.run_complaint_etl(spark, src, leftover)
 
 
 def test_append_keeps_two_copies(spark):
