@@ -68,18 +68,22 @@ def _group(spark, tables_dir, dim: str, name: str, key=None, key_name=None) -> D
 
 
 def count_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complaints per month of the base rows under the selection (month has no filter of its own); every base month kept, zero when nothing passes."""
     return _group(spark, tables_dir, "month", "complaints")
 
 
 def count_by_company(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complaints per watchlist company under the selection, ignoring any company filter."""
     return _group(spark, tables_dir, "company", "complaints")
 
 
 def count_by_product(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complaints per product under the selection, ignoring the product filter itself."""
     return _group(spark, tables_dir, "product", "complaints")
 
 
 def count_by_issue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complaints per issue under the selection."""
     return _group(spark, tables_dir, "issue", "complaints")
 
 
@@ -95,16 +99,19 @@ def year_options(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def selected_of_total(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many base complaints the selection keeps, out of all base complaints."""
     return dashboard(spark, tables_dir).selected_of_total(DASHBOARD_SELECTION)
 
 
 def date_extent(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """First and last month of the base rows, no filter applied, for the time axis."""
     cf = dashboard(spark, tables_dir)
     month = cf.key("month")
     return cf.base.agg(F.min(month).alias("first_month"), F.max(month).alias("last_month"))
 
 
 def total_excluding_own(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each filtered dimension, the total under every filter but that dimension's own."""
     cf = dashboard(spark, tables_dir)
     dims = DASHBOARD_SELECTION.dimensions()
     return (cf.total_excluding(DASHBOARD_SELECTION, dims)
@@ -112,17 +119,20 @@ def total_excluding_own(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def group_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of distinct keys of each dimension among the base rows (null counts as a key)."""
     return dashboard(spark, tables_dir).cardinality(list(DIMENSIONS))
 
 
 # -- row queries -------------------------------------------------------------
 
 def selected_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Base rows passing every filter of the selection."""
     cf = dashboard(spark, tables_dir)
     return _rows(cf, cf.selected(DASHBOARD_SELECTION))
 
 
 def remove_selected(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Base rows that do not pass the selection: the new base after removing it."""
     cf = dashboard(spark, tables_dir)
     return _rows(cf, ~cf.selected(DASHBOARD_SELECTION))
 
@@ -365,6 +375,7 @@ def response_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
 # -- all-company queries over the monthly rows --------------------------------------
 
 def filter_exact(spark: SparkSession, tables_dir: str, issue: str = "Late fee") -> DataFrame:
+    """Monthly rows (all companies) of one exact issue value; null never matches."""
     rows = complaint_rows(spark, tables_dir)
     return rows.where(F.col("issue") == F.lit(issue)).select(*ROW_COLUMNS)
 
@@ -384,12 +395,14 @@ def filter_predicate(spark: SparkSession, tables_dir: str, divisor: int = 7) ->
 
 
 def top_n_others(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """Rows per company for the n largest companies plus one 'Others' row when the rest is above zero."""
     groups = (complaint_rows(spark, tables_dir).groupBy("company")
               .agg(F.count(F.lit(1)).alias("complaints")))
     return ranking.top_n_others(groups, "company", "complaints", n)
 
 
 def others_drilldown(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
+    """Rows whose company is outside the n largest (null compared as a value)."""
     rows = complaint_rows(spark, tables_dir)
     groups = rows.groupBy("company").agg(F.count(F.lit(1)).alias("complaints"))
     top = groups.orderBy(F.col("complaints").desc(), F.col("company").asc_nulls_last()).limit(n)

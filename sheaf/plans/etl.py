@@ -8,6 +8,8 @@ named queries below bind it to a tables folder and return the stored rows.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,8 @@ from sheaf.session import fresh_path, table_path
 from sheaf.sources import files
 from sheaf.sources.tables import read_raw_complaints, read_table, semi_join_on_lookup
 
+log = logging.getLogger("sheaf")
+
 
 def complaint_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The monthly-complaint rows derived from raw complaints (not stored)."""
@@ -51,9 +55,13 @@ def read_monthly(spark: SparkSession, path: str) -> DataFrame:
 
 
 def complaint_etl(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Run the ETL into a fresh target under the shared folder and return the stored rows."""
+    """Run the ETL into a fresh target under the shared folder and return the stored rows.
+
+    The written row count is reported through the ``sheaf`` logger.
+    """
     target = fresh_path(spark, "monthly_complaints")
-    run_complaint_etl(spark, table_path(tables_dir, "complaints_raw"), target)
+    written = run_complaint_etl(spark, table_path(tables_dir, "complaints_raw"), target)
+    log.info("complaint_etl wrote %s rows to %s", written, target)
     return read_monthly(spark, target)
 
 
@@ -112,10 +120,12 @@ def raw_sample(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
 
 
 def record_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each monthly row's composite key complaint_id:yyyy-MM-dd (null when either part is null)."""
     return record_key(complaint_rows(spark, tables_dir))
 
 
 def complaint_struct(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each monthly row's day, product, issue, company and state nested into one record."""
     return complaint_detail(complaint_rows(spark, tables_dir))
 
 

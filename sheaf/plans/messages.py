@@ -21,6 +21,7 @@ from sheaf.sources.tables import read_raw_complaints, read_table
 
 
 def broker_messages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The broker messages table."""
     return read_table(spark, tables_dir, "broker_messages")
 
 

@@ -90,38 +90,46 @@ def total_selected(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def summary_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Count, min, max, sum, mean, sample variance and deviation of donations per resource type."""
     return stats.summary(schemaless_scan(spark, tables_dir), ["resource_type"], "total_donations")
 
 
 def quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact quartiles and median of donations per resource type, interpolated at (n-1)p."""
     return stats.exact_quantiles(_values(spark, tables_dir), ["resource_type"], "total_donations")
 
 
 def approx_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sketch-based quartiles and median of donations per poverty level (exact n)."""
     return stats.approx_quantiles(_values(spark, tables_dir), ["poverty_level"], "total_donations")
 
 
 def box_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quartiles, whiskers and outlier count of donations per poverty level."""
     return stats.box_summary(_values(spark, tables_dir), ["poverty_level"], "total_donations")
 
 
 def histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Equal-width histogram of donations with the default bin count; empty bins kept."""
     return stats.histogram(_values(spark, tables_dir), "total_donations")
 
 
 def quantile_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each project's donation placed by the overall quartile cuts (a value on a cut goes up)."""
     values = _values(spark, tables_dir)
     return values.select("project_id", "total_donations",
                          stats.quantile_buckets(values, "total_donations").alias("bucket"))
 
 
 def value_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each project's donation in one of ten equal-width buckets between the overall extremes."""
     values = _values(spark, tables_dir)
     return values.select("project_id", "total_donations",
                          stats.value_buckets(values, "total_donations", 10).alias("bucket"))
 
 
 def rescale_column(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each project's donation min-max rescaled to [0, 1]."""
     values = _values(spark, tables_dir)
     return values.select("project_id", "total_donations",
                          stats.rescale(values, "total_donations").alias("scaled"))

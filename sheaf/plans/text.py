@@ -27,6 +27,7 @@ ANNOTATION_FIELDS = ("words", "POS", "NER", "LEMMA", "sentiment")
 
 
 def text_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The complaint text lines table."""
     return read_table(spark, tables_dir, "complaint_text")
 
 
@@ -36,6 +37,7 @@ def text_lines_spread(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def load_lexicon(spark: SparkSession, tables_dir: str) -> Lexicon:
+    """The annotation lexicon (a constant map when its size is within the bound)."""
     return Lexicon.from_table(read_table(spark, tables_dir, "lexicon"))
 
 
@@ -55,6 +57,7 @@ def sentence_rows(lines: DataFrame, key: str = "line_id", text: str = "value") -
 
 
 def split_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every sentence of every line with its position in the line."""
     return sentence_rows(text_lines(spark, tables_dir))
 
 
@@ -68,6 +71,7 @@ def tokenize(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sentence_word_sets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The distinct tokens of each sentence, case-sensitive, in binary order."""
     sent = split_sentences(spark, tables_dir)
     return sent.select("line_id", "position", X.word_set(X.tokens(F.col("sentence"))).alias("words"))
 
@@ -80,18 +84,22 @@ def _per_sentence(spark, tables_dir, field: str, alias: str) -> DataFrame:
 
 
 def pos_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sorted distinct (word, part of speech) pairs of each sentence."""
     return _per_sentence(spark, tables_dir, "POS", "pairs")
 
 
 def lemmas(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sorted distinct (word, lemma) pairs of each sentence."""
     return _per_sentence(spark, tables_dir, "LEMMA", "pairs")
 
 
 def entity_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sorted distinct (word, entity) pairs of each sentence; money, numbers and calendar names tagged."""
     return _per_sentence(spark, tables_dir, "NER", "pairs")
 
 
 def sentence_sentiment(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Negation-aware polarity score and five-class sentiment of each sentence."""
     lexicon = load_lexicon(spark, tables_dir)
     sent = sentence_rows(text_lines_spread(spark, tables_dir))
     out = annotate(sent, ["line_id", "position"], "sentence", lexicon, fields=("score", "sentiment"))
@@ -114,6 +122,7 @@ def annotate_lines(lines: DataFrame, lexicon: Lexicon, key: str = "line_id",
 
 
 def annotate_sentences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One annotation record per distinct sentence of each text line."""
     return annotate_lines(text_lines_spread(spark, tables_dir), load_lexicon(spark, tables_dir))
 
 
@@ -124,6 +133,7 @@ def annotation_json(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def to_annotation_json():
+    """The annotation fields as one JSON object text with fixed key names, nulls written."""
     return F.to_json(F.struct(*[F.col(f) for f in schemas.ANNOTATION_FIELDS]),
                      {"ignoreNullFields": "false"})
 

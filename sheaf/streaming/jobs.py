@@ -59,10 +59,12 @@ def line_stream(stream: DataFrame) -> DataFrame:
 
 
 def text_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complaint text lines as a file stream."""
     return table_stream(spark, tables_dir, "complaint_text", schemas.TEXT_LINE)
 
 
 def broker_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Broker messages as a file stream of keyed records."""
     return table_stream(spark, tables_dir, "broker_messages", schemas.BROKER_MESSAGE)
 
 
@@ -125,24 +127,28 @@ def _folders(spark: SparkSession, name: str) -> tuple[str, str]:
 
 
 def stream_text_source(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land every text line once through one-second micro-batches; return what landed."""
     out, ck = _folders(spark, "stream_text_source")
     sink = receive_lines(text_stream(spark, tables_dir), out, ck)
     return sink.read(spark).select("line_id", "value")
 
 
 def stream_annotate(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Annotate text lines as they stream in and append the records; return what landed."""
     out, ck = _folders(spark, "stream_annotate")
     sink = annotate_stream(text_stream(spark, tables_dir), load_lexicon(spark, tables_dir), out, ck)
     return sink.read(spark).select("line_id", "sentence", *ANNOTATION_FIELDS)
 
 
 def stream_append_sink(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Land broker messages append-only, copies kept; return what landed."""
     out, ck = _folders(spark, "stream_append_sink")
     sink = land_messages(broker_stream(spark, tables_dir), out, ck)
     return sink.read(spark).select(*[f.name for f in schemas.BROKER_MESSAGE.fields])
 
 
 def keyed_stream_tail(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Decode keyed messages, print ten per batch, keep all; return what landed."""
     out, ck = _folders(spark, "keyed_stream_tail")
     sink = tail_messages(broker_stream(spark, tables_dir), out, ck)
     return sink.read(spark).select("key", "value", "topic", "partition", "offset", "timestamp")
