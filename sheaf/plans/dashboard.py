@@ -641,8 +641,8 @@ layers AS (SELECT m AS month, product, count(*) AS y FROM base WHERE m IS NOT NU
 STACKED_SERIES_SQL = f"""
 WITH {BASE_CTE},{_LAYERS}
 SELECT month, product, y,
-       coalesce(sum(y) OVER (PARTITION BY month ORDER BY product NULLS LAST
-                             ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS y0
+       CAST(coalesce(sum(y) OVER (PARTITION BY month ORDER BY product NULLS LAST
+                                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS BIGINT) AS y0
 FROM layers"""
 
 STACKED_SHARES_SQL = f"""
@@ -675,7 +675,7 @@ g AS (SELECT company, count(*) AS complaints FROM monthly GROUP BY company),
 r AS (SELECT *, row_number() OVER (ORDER BY complaints DESC, company NULLS LAST) AS rk FROM g)
 SELECT company, complaints FROM r WHERE rk <= 10
 UNION ALL
-SELECT 'Others', sum(complaints) FROM r WHERE rk > 10 HAVING sum(complaints) > 0"""
+SELECT 'Others', CAST(sum(complaints) AS BIGINT) FROM r WHERE rk > 10 HAVING sum(complaints) > 0"""
 
 OTHERS_DRILLDOWN_SQL = f"""
 WITH {ALL_ROWS_CTE},
