@@ -31,11 +31,16 @@ class CrossFilter:
 
     ``dimensions`` maps a dimension name to a column expression over the base
     table (or a tuple of expressions for a two-part key).  The expressions are
-    materialised once as columns named after the dimensions.
+    materialised once as internal columns.  ``weight`` names a count column
+    when the base is a pre-aggregate (one row per key combination): counts
+    then sum the weights, so facets come from the small pre-aggregate
+    instead of the raw rows.
     """
 
-    def __init__(self, base: DataFrame, dimensions: Mapping[str, Column | tuple]):
+    def __init__(self, base: DataFrame, dimensions: Mapping[str, Column | tuple],
+                 weight: str | None = None):
         self.names = list(dimensions)
+        self.weight = weight
         cols = []
         self._keys: dict[str, Column | tuple] = {}
         for name, expr in dimensions.items():
@@ -81,10 +86,7 @@ class CrossFilter:
         k = self._keys[dim]
         k = key(k) if key is not None else k
         passes = self.selected_except(selection, dim)
-        if value is None:
-            agg = F.count_if(passes)
-        else:
-            agg = F.coalesce(F.sum(F.when(passes, value)), F.lit(0).cast(T.DoubleType()))
+        agg = self._measure(passes, value)
         return self.base.groupBy(k.alias(key_name or dim)).agg(agg.alias(name))
 
     def group_reduce(self, dim: str, selection: Selection,
@@ -119,9 +121,10 @@ class CrossFilter:
             entries.append(F.struct(*fields))
         projected = self.base.select(
             *([value.alias("__value")] if value is not None else []),
+            *([F.col(self.weight)] if self.weight is not None else []),
             F.inline(F.array(*entries)),
         )
-        aggs = [F.count_if("passes").alias("count")]
+        aggs = [self._count(F.col("passes")).alias("count")]
         if value is not None:
             aggs.append(F.coalesce(F.sum(F.when(F.col("passes"), F.col("__value"))),
                                    F.lit(0).cast(T.DoubleType())).alias("total"))
@@ -148,11 +151,11 @@ class CrossFilter:
         return wide.select(stacked)
 
     def selected_of_total(self, selection: Selection) -> DataFrame:
-        return self.base.agg(F.count_if(self.selected(selection)).alias("selected"),
-                             F.count(F.lit(1)).alias("total"))
+        return self.base.agg(self._count(self.selected(selection)).alias("selected"),
+                             self._size().alias("total"))
 
     def size(self) -> DataFrame:
-        return self.base.agg(F.count(F.lit(1)).alias("size"))
+        return self.base.agg(self._size().alias("size"))
 
     def cardinality(self, dims: list[str] | None = None) -> DataFrame:
         """Exact number of distinct keys per dimension, null counted as a key; no filter.
@@ -170,8 +173,18 @@ class CrossFilter:
         pairs = self.base.select(F.inline(F.array(*entries))).distinct()
         return pairs.groupBy("dimension").agg(F.count(F.lit(1)).alias("keys"))
 
-    @staticmethod
-    def _measure(passes: Column, value: Column | None) -> Column:
-        if value is None:
+    def _count(self, passes: Column) -> Column:
+        """Rows passing (or the sum of their weights on a pre-aggregate)."""
+        if self.weight is None:
             return F.count_if(passes)
+        return F.coalesce(F.sum(F.when(passes, F.col(self.weight))), F.lit(0)).cast("long")
+
+    def _size(self) -> Column:
+        if self.weight is None:
+            return F.count(F.lit(1))
+        return F.coalesce(F.sum(self.weight), F.lit(0)).cast("long")
+
+    def _measure(self, passes: Column, value: Column | None) -> Column:
+        if value is None:
+            return self._count(passes)
         return F.coalesce(F.sum(F.when(passes, value)), F.lit(0).cast(T.DoubleType()))

@@ -22,6 +22,7 @@ from sheaf.operators.complaints import received_month
 from sheaf.operators.facets import CrossFilter
 from sheaf.operators.selection import ANY, Cell, Range, Rectangle, Selection, fold_clicks
 from sheaf.plans.etl import MONTHLY_ROWS_CTE, complaint_rows, watchlist_rows
+from sheaf.session import fresh_path
 from sheaf.sources.tables import read_table
 
 DIMENSIONS = ("month", "company", "product", "issue", "year")
@@ -123,6 +124,32 @@ def group_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dashboard(spark, tables_dir).cardinality(list(DIMENSIONS))
 
 
+# -- pre-aggregated cube --------------------------------------------------------
+
+def cube_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Base rows counted per (month, company, product, issue, year): every dashboard
+    dimension is a key, so any selection's facets follow from these counts."""
+    return (watchlist_rows(spark, tables_dir)
+            .groupBy(received_month().alias("month"), "company", "product", "issue", "year")
+            .agg(F.count(F.lit(1)).alias("complaints")))
+
+
+def dashboard_from_cube(cube: DataFrame) -> CrossFilter:
+    """A cross-filter over the stored cube; counts sum the ``complaints`` weights.
+
+    Repeated dashboard refreshes then read the cube (one row per key
+    combination) instead of scanning the raw complaints again.
+    """
+    return CrossFilter(cube, {d: F.col(d) for d in DIMENSIONS}, weight="complaints")
+
+
+def dashboard_cube(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Store the dashboard's pre-aggregated cube under the shared folder and read it back."""
+    target = fresh_path(spark, "dashboard_cube")
+    cube_rows(spark, tables_dir).write.parquet(target)
+    return spark.read.parquet(target)
+
+
 # -- row queries -------------------------------------------------------------
 
 def selected_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -706,3 +733,8 @@ SELECT product, submitted_via, count(*) AS complaints FROM complaints_raw GROUP
 
 DISTINCT_VALUES_SQL = """
 SELECT issue, count(*) AS n FROM complaints_raw GROUP BY issue"""
+
+DASHBOARD_CUBE_SQL = f"""
+WITH {BASE_CTE}
+SELECT m AS month, company, product, issue, year, count(*) AS complaints
+FROM base GROUP BY m, company, product, issue, year"""

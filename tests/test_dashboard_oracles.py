@@ -59,6 +59,7 @@ CASES = [
     ("hierarchy_totals", D.hierarchy_totals, D.HIERARCHY_TOTALS_SQL),
     ("crosstab", D.crosstab, D.CROSSTAB_SQL),
     ("distinct_values", D.distinct_values, D.DISTINCT_VALUES_SQL),
+    ("dashboard_cube", D.dashboard_cube, D.DASHBOARD_CUBE_SQL),
 ]
 
 
@@ -86,3 +87,20 @@ def test_running_sum_distributed_path_equals_window(spark):
     pos_small = ranking.ordered_groups(df, [F.col("v").desc(), F.col("k")], ["k", "v"])
     pos_big = ranking.global_positions(df, [F.col("v").desc(), F.col("k")], ["k", "v"], partitions=7)
     assert sorted_rows(pos_small.collect()) == sorted_rows(pos_big.collect())
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_cube_gives_the_same_facets(spark, folder):
+    """Facets, groups and totals from the stored cube equal those from the raw rows."""
+    from conftest import sorted_rows
+    path = tables_dir(folder)
+    raw = D.dashboard(spark, path)
+    cube = D.dashboard_from_cube(D.dashboard_cube(spark, path))
+    sel = D.DASHBOARD_SELECTION
+    assert sorted_rows(cube.facets(sel, list(D.DIMENSIONS), key_text=D._key_text()).collect()) == \
+        sorted_rows(raw.facets(sel, list(D.DIMENSIONS), key_text=D._key_text()).collect())
+    assert sorted_rows(cube.group("month", sel).collect()) == sorted_rows(raw.group("month", sel).collect())
+    assert cube.selected_of_total(sel).collect() == raw.selected_of_total(sel).collect()
+    assert sorted_rows(cube.total_excluding(sel, sel.dimensions()).collect()) == \
+        sorted_rows(raw.total_excluding(sel, sel.dimensions()).collect())
+    assert sorted_rows(cube.cardinality().collect()) == sorted_rows(raw.cardinality().collect())
