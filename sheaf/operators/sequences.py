@@ -17,11 +17,22 @@ from pyspark.sql import functions as F
 GROUP_WINDOW_LIMIT = 1_000_000
 
 
+def largest_group(df: DataFrame, key: str) -> int:
+    """Row count of the largest ``key`` group (one aggregate, combined map-side)."""
+    return df.groupBy(key).count().agg(F.max("count")).first()[0] or 0
+
+
 def consecutive_pairs(df: DataFrame, key: str, order: list[str], value: str,
                       group_limit: int = GROUP_WINDOW_LIMIT,
-                      partitions: int | None = None) -> DataFrame:
-    """(previous, current) values of ``value`` for consecutive rows of each ``key`` group."""
-    largest = df.groupBy(key).count().agg(F.max("count")).first()[0] or 0
+                      partitions: int | None = None, largest: int | None = None) -> DataFrame:
+    """(previous, current) values of ``value`` for consecutive rows of each ``key`` group.
+
+    ``largest`` may give the largest group's size (or an upper bound) when it
+    is cheaper to get from elsewhere; both strategies return the same pairs,
+    so it only chooses how the work is spread.
+    """
+    if largest is None:
+        largest = largest_group(df, key)
     if largest <= group_limit:
         w = Window.partitionBy(key).orderBy(*order)
         return (df.select(F.lag(value).over(w).alias("previous"), F.col(value).alias("current"))

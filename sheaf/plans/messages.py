@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sheaf.sources.messages import (decode_utf8, json_object, usable_status_messages,
                                     with_documents)
-from sheaf.operators.sequences import consecutive_pairs
+from sheaf.operators.sequences import consecutive_pairs, largest_group
 from sheaf.sources.documents import string_field
 from sheaf.functions.dates import parse_iso_instant
 from sheaf.sources.tables import read_raw_complaints, read_table
@@ -64,9 +64,12 @@ def latest_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """(from_status, to_status) for each consecutive pair of a complaint's messages."""
-    msgs = usable_status_messages(broker_messages(spark, tables_dir))
+    raw = broker_messages(spark, tables_dir)
+    msgs = usable_status_messages(raw)
+    # The broker key carries the complaint id, so the largest complaint is
+    # sized from the raw keys without parsing any message.
     pairs = consecutive_pairs(msgs, "complaint_id", ["changed_at", "partition", "offset", "topic"],
-                              "status")
+                              "status", largest=largest_group(raw, "key"))
     return pairs.select(F.col("previous").alias("from_status"), F.col("current").alias("to_status"))
 
 
