@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sheaf import schemas
-from sheaf.functions.dates import midnight_utc, month_start, parse_us_date
+from sheaf.functions.dates import midnight_utc, parse_us_date, utc_date
 
 
 def monthly_complaints(raw: DataFrame, date_column: str = "date_received") -> DataFrame:
@@ -52,7 +52,7 @@ def record_key(df: DataFrame) -> DataFrame:
     return df.select(
         "complaint_id", "received_date",
         F.concat(F.col("complaint_id"), F.lit(":"),
-                 F.date_format(F.col("received_date"), "yyyy-MM-dd")).alias("record_key"),
+                 F.date_format(utc_date(F.col("received_date")), "yyyy-MM-dd")).alias("record_key"),
     )
 
 

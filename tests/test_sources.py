@@ -135,3 +135,16 @@ def test_read_collection_binds_by_name(spark):
     df = read_collection(spark, "json", schemas.RAW_COMPLAINT, path=path)
     row = df.first()
     assert row["complaint_id"] == "7" and row["company"] == "A" and row["issue"] is None
+
+
+def test_dates_do_not_depend_on_the_session_zone(spark):
+    """Monthly rows and record keys are the same whatever the session time zone."""
+    path = tables_dir("sf0.001")
+    utc = sorted(map(norm, E.record_keys(spark, path).collect()))
+    spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+    try:
+        shifted = E.record_keys(spark, path).collect()
+        keys = sorted(r["record_key"] for r in shifted if r["record_key"] is not None)
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
+    assert keys == sorted(r[2] for r in utc if r[2] is not None)
