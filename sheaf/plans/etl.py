@@ -44,8 +44,11 @@ def run_complaint_etl(spark: SparkSession, source: str, target: str,
     unchanged and returns None.  Returns the written row count otherwise.
     """
     raw = spark.read.schema(schemas.RAW_COMPLAINT).parquet(source)
-    return files.write_once(monthly_complaints(raw), target, fmt=fmt,
-                            partition_by=["year"], source=source)
+    # Range-partitioning by (year, id) gives each task mostly one year, so the
+    # year-partitioned target gets few, well-filled files instead of one file
+    # per year from every scan task; a large year spans many tasks.
+    rows = monthly_complaints(raw).repartitionByRange("year", "complaint_id")
+    return files.write_once(rows, target, fmt=fmt, partition_by=["year"], source=source)
 
 
 def read_monthly(spark: SparkSession, path: str) -> DataFrame:
