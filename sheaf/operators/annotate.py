@@ -23,8 +23,10 @@ from pyspark.sql import types as T
 
 from sheaf.functions import text as X
 
-# Lexicons up to this many distinct words travel as a literal map.
+# Lexicons up to this many distinct words travel as a constant lookup column.
 LEXICON_MAP_LIMIT = 50_000
+# Average words per hash bucket of the constant lookup.
+WORDS_PER_BUCKET = 4
 
 # Tokens that negate the polarity of the token after them.
 NEGATIONS = ("not", "never", "no")
@@ -53,22 +55,43 @@ def lexicon_entries(lexicon: DataFrame) -> DataFrame:
 
 @dataclass
 class Lexicon:
-    """A lexicon as a literal map column (when small) or as a table to join."""
+    """A lexicon as a constant lookup column (when small) or as a table to join.
+
+    The constant form is an array of small maps: a word's entry lives in the
+    map at position ``pmod(xxhash64(word), buckets)``, so a lookup indexes the
+    array directly and compares only the few words of one bucket (a plain map
+    literal would compare every key for every token).
+    """
     entries: DataFrame
     as_map: Column | None
+    buckets: int | None = None
 
     @classmethod
     def from_table(cls, lexicon: DataFrame, limit: int = LEXICON_MAP_LIMIT) -> "Lexicon":
         entries = lexicon_entries(lexicon)
-        rows = entries.limit(limit + 1).collect()
+        rows = (entries.select("*", F.xxhash64("word").alias("__hash"))
+                .limit(limit + 1).collect())
         if len(rows) > limit:
             return cls(entries, None)
-        table = {r["word"]: {"pos": list(r["pos"]), "lemmas": list(r["lemmas"]),
-                             "entity": r["entity"], "polarity": r["polarity"]} for r in rows}
+        buckets = max(1, len(rows) // WORDS_PER_BUCKET)
+        table = [{} for _ in range(buckets)]
+        for r in rows:
+            # Python's % of a positive modulus matches Spark's pmod.
+            table[r["__hash"] % buckets][r["word"]] = {
+                "pos": list(r["pos"]), "lemmas": list(r["lemmas"]),
+                "entity": r["entity"], "polarity": r["polarity"]}
         # One JSON literal parsed by from_json: the optimizer folds it into a
-        # constant map, built once per query rather than per row.
-        as_map = F.from_json(F.lit(json.dumps(table)), T.MapType(T.StringType(), ENTRY))
-        return cls(entries, as_map)
+        # constant, built once per query rather than per row.
+        as_map = F.from_json(F.lit(json.dumps(table)),
+                             T.ArrayType(T.MapType(T.StringType(), ENTRY)))
+        return cls(entries, as_map, buckets)
+
+    def lookup(self, word: Column) -> Column:
+        """The entry of ``word`` (lower case), or null."""
+        if self.buckets is None:
+            return F.try_element_at(self.as_map, word)
+        bucket = F.pmod(F.xxhash64(word), F.lit(self.buckets)) + 1
+        return F.try_element_at(F.try_element_at(self.as_map, bucket.cast("int")), word)
 
 
 def _fallback_pos(tok: Column) -> Column:
@@ -99,7 +122,7 @@ def annotation_stages(df: DataFrame, sentence: str, lexicon: Lexicon, keep: list
     staged = df.select(*keep, toks.alias("__toks"))
     toks = F.col("__toks")
     previous = F.slice(F.concat(F.array(F.lit(None).cast("string")), toks), 1, F.size(toks))
-    infos = F.transform(toks, lambda t: F.try_element_at(lexicon.as_map, F.lower(t)))
+    infos = F.transform(toks, lambda t: lexicon.lookup(F.lower(t)))
     items = F.arrays_zip(toks.alias("t"), previous.alias("p"), infos.alias("i"))
 
     def tag(x):
