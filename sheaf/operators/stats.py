@@ -80,17 +80,21 @@ def rank_within_groups(df: DataFrame, group: list[str], value: str,
 
 def exact_quantiles(df: DataFrame, group: list[str], value: str,
                     probs=DEFAULT_PROBS, names=("q1", "median", "q3"),
-                    in_memory_limit: int = IN_MEMORY_QUANTILE_LIMIT) -> DataFrame:
+                    in_memory_limit: int = IN_MEMORY_QUANTILE_LIMIT,
+                    largest: int | None = None) -> DataFrame:
     """Exact quantiles per group, interpolated at position (n-1)p of the sorted values.
 
     Groups without values get no row.  The largest group's size is checked
     first: up to ``in_memory_limit`` values per group, Spark's exact
     ``percentile`` aggregate (a mergeable value-count map per group) is used;
     above it, values are ranked over range partitions so that no group has
-    to fit in one task's memory.
+    to fit in one task's memory.  ``largest`` may give an upper bound on the
+    largest group (for example the source table's row count, read from file
+    metadata) to skip the check.
     """
     values = df.select(*group, finite(F.col(value)).alias(value)).where(F.col(value).isNotNull())
-    largest = values.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
+    if largest is None or largest > in_memory_limit:
+        largest = values.groupBy(*group).count().agg(F.max("count")).first()[0] or 0
     if largest <= in_memory_limit:
         grouped = values.groupBy(*group).agg(
             F.count(F.lit(1)).alias("n"), F.percentile(F.col(value), list(probs)).alias("__q"))
@@ -139,14 +143,16 @@ def approx_quantiles(df: DataFrame, group: list[str], value: str, probs=DEFAULT_
 
 
 def box_summary(df: DataFrame, group: list[str], value: str,
-                in_memory_limit: int = IN_MEMORY_QUANTILE_LIMIT) -> DataFrame:
+                in_memory_limit: int = IN_MEMORY_QUANTILE_LIMIT,
+                largest: int | None = None) -> DataFrame:
     """Quartiles, whiskers (outermost observed values within 1.5 IQR) and outlier count.
 
     The per-group quartiles (one row per group) are joined back to the values;
     the join strategy is left to adaptive execution, which broadcasts the
     quartile table only when its measured size is small.
     """
-    quart = exact_quantiles(df, group, value, in_memory_limit=in_memory_limit).select(
+    quart = exact_quantiles(df, group, value, in_memory_limit=in_memory_limit,
+                            largest=largest).select(
         *[F.col(g).alias(f"__q_{g}") for g in group], "q1", "median", "q3")
     values = df.select(*group, finite(F.col(value)).alias("__v")).where(F.col("__v").isNotNull())
     cond = [F.col(g).eqNullSafe(F.col(f"__q_{g}")) for g in group]
@@ -171,11 +177,13 @@ def column_extent(df: DataFrame, value: str) -> tuple[int, float | None, float |
     return int(row["n"]), row["lo"], row["hi"]
 
 
-def global_quantiles(df: DataFrame, value: str, probs=DEFAULT_PROBS) -> list[float]:
+def global_quantiles(df: DataFrame, value: str, probs=DEFAULT_PROBS,
+                     largest: int | None = None) -> list[float]:
     """Exact quantiles of a whole column, interpolated at (n-1)p."""
     keyed = df.select(F.lit(0).alias("__all"), F.col(value))
     row = exact_quantiles(keyed, ["__all"], value, probs,
-                          names=tuple(f"q{i}" for i in range(len(probs)))).first()
+                          names=tuple(f"q{i}" for i in range(len(probs))),
+                          largest=largest).first()
     if row is None:
         return []
     return [row[f"q{i}"] for i in range(len(probs))]
@@ -219,9 +227,10 @@ def histogram(df: DataFrame, value: str, bins: int | None = None) -> DataFrame:
                     (F.coalesce("count", F.lit(0)) / F.lit(float(n))).alias("frequency")))
 
 
-def quantile_buckets(df: DataFrame, value: str, probs=DEFAULT_PROBS) -> Column:
+def quantile_buckets(df: DataFrame, value: str, probs=DEFAULT_PROBS,
+                     largest: int | None = None) -> Column:
     """Bucket = number of cut points (quantiles of the column) at or below the value."""
-    cuts = global_quantiles(df, value, probs)
+    cuts = global_quantiles(df, value, probs, largest=largest)
     bucket = F.lit(0)
     for c in cuts:
         bucket = bucket + F.when(F.col(value) >= F.lit(float(c)), 1).otherwise(0)

@@ -94,9 +94,15 @@ def summary_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return stats.summary(schemaless_scan(spark, tables_dir), ["resource_type"], "total_donations")
 
 
+def _project_count(spark: SparkSession, tables_dir: str) -> int:
+    """Rows of the projects table; a bound on any group, read from file metadata."""
+    return read_table(spark, tables_dir, "projects").count()
+
+
 def quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact quartiles and median of donations per resource type, interpolated at (n-1)p."""
-    return stats.exact_quantiles(_values(spark, tables_dir), ["resource_type"], "total_donations")
+    return stats.exact_quantiles(_values(spark, tables_dir), ["resource_type"], "total_donations",
+                                 largest=_project_count(spark, tables_dir))
 
 
 def approx_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -106,7 +112,8 @@ def approx_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def box_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quartiles, whiskers and outlier count of donations per poverty level."""
-    return stats.box_summary(_values(spark, tables_dir), ["poverty_level"], "total_donations")
+    return stats.box_summary(_values(spark, tables_dir), ["poverty_level"], "total_donations",
+                             largest=_project_count(spark, tables_dir))
 
 
 def histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -118,7 +125,9 @@ def quantile_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each project's donation placed by the overall quartile cuts (a value on a cut goes up)."""
     values = _values(spark, tables_dir)
     return values.select("project_id", "total_donations",
-                         stats.quantile_buckets(values, "total_donations").alias("bucket"))
+                         stats.quantile_buckets(values, "total_donations",
+                                                largest=_project_count(spark, tables_dir))
+                         .alias("bucket"))
 
 
 def value_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
