@@ -152,36 +152,45 @@ def annotation_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- complaint narratives ------------------------------------------------------------
 
-def narrative_annotation(spark: SparkSession, tables_dir: str) -> DataFrame:
+def annotate_narratives(raw: DataFrame, lexicon: Lexicon) -> DataFrame:
     """One record per complaint id and distinct sentence of its narratives.
 
     Repeated (complaint, sentence) pairs are dropped before annotating, in one
     shuffle keyed by both, so a complaint with many rows still spreads.
     """
-    raw = spread(read_raw_complaints(spark, tables_dir)).select(
-        "complaint_id", F.col("consumer_complaint_narrative").alias("value"))
-    pairs = distinct_sentences(raw, "complaint_id").dropDuplicates(["complaint_id", "sentence"])
-    return annotate(pairs, ["complaint_id"], "sentence", load_lexicon(spark, tables_dir),
-                    fields=ANNOTATION_FIELDS)
+    rows = raw.select("complaint_id", F.col("consumer_complaint_narrative").alias("value"))
+    pairs = distinct_sentences(rows, "complaint_id").dropDuplicates(["complaint_id", "sentence"])
+    return annotate(pairs, ["complaint_id"], "sentence", lexicon, fields=ANNOTATION_FIELDS)
+
+
+def narrative_annotation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One record per complaint id and distinct sentence of its narratives."""
+    return annotate_narratives(spread(read_raw_complaints(spark, tables_dir)),
+                               load_lexicon(spark, tables_dir))
 
 
 def narrative_sentiment_by_company(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Sentence counts and mean sentiment per watchlist company and year.
 
-    Records are reduced per complaint before the join, so only one row per
-    complaint meets the (complaint, company, year) combinations.
+    Only the narratives of complaints that belong to a watchlist company are
+    annotated (a semi join on their ids; all rows of such an id count).
+    Records are reduced per complaint before they meet the (complaint,
+    company, year) combinations.
     """
     from sheaf.operators.complaints import monthly_complaints
     watchlist = read_table(spark, tables_dir, "watchlist")
-    raw = semi_join_on_lookup(read_raw_complaints(spark, tables_dir), "company",
-                              watchlist, "company")
-    with_text = raw.where(F.size(X.sentences(X.strip_markup(
+    raw = read_raw_complaints(spark, tables_dir)
+    listed = semi_join_on_lookup(raw, "company", watchlist, "company")
+    with_text = listed.where(F.size(X.sentences(X.strip_markup(
         F.col("consumer_complaint_narrative")))) > 0)
     combos = monthly_complaints(with_text).select("complaint_id", "company", "year").distinct()
-    per_complaint = (narrative_annotation(spark, tables_dir).groupBy("complaint_id").agg(
-        F.count(F.lit(1)).alias("sentences"),
-        F.sum("sentiment").alias("sentiment_sum"),
-        F.count_if(F.col("sentiment") <= 1).alias("negative")))
+    ids = combos.select(F.col("complaint_id").alias("__id")).distinct()
+    relevant = raw.join(ids, F.col("complaint_id") == F.col("__id"), "left_semi")
+    per_complaint = (annotate_narratives(relevant, load_lexicon(spark, tables_dir))
+                     .groupBy("complaint_id").agg(
+                         F.count(F.lit(1)).alias("sentences"),
+                         F.sum("sentiment").alias("sentiment_sum"),
+                         F.count_if(F.col("sentiment") <= 1).alias("negative")))
     joined = combos.join(per_complaint, "complaint_id", "inner")
     return joined.groupBy("company", "year").agg(
         F.count(F.lit(1)).alias("complaints"),
