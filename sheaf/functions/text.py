@@ -72,6 +72,13 @@ def sentences(text: Column) -> Column:
     return F.coalesce(F.array_remove(parts, ""), F.array().cast("array<string>"))
 
 
+def has_sentences(text: Column) -> Column:
+    """True when the text yields at least one sentence: something other than
+    white space remains once markup is removed (decoded entities are never
+    white space).  Much cheaper than splitting."""
+    return F.coalesce(F.regexp_replace(text, MARKUP_SPAN, "").rlike(r"\S"), F.lit(False))
+
+
 def tokens(sentence: Column) -> Column:
     """Ordered tokens of a sentence, punctuation included; white space dropped."""
     return F.regexp_extract_all(sentence, F.lit(TOKEN_PATTERN), 0)

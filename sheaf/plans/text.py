@@ -181,8 +181,7 @@ def narrative_sentiment_by_company(spark: SparkSession, tables_dir: str) -> Data
     watchlist = read_table(spark, tables_dir, "watchlist")
     raw = read_raw_complaints(spark, tables_dir)
     listed = semi_join_on_lookup(raw, "company", watchlist, "company")
-    with_text = listed.where(F.size(X.sentences(X.strip_markup(
-        F.col("consumer_complaint_narrative")))) > 0)
+    with_text = listed.where(X.has_sentences(F.col("consumer_complaint_narrative")))
     combos = monthly_complaints(with_text).select("complaint_id", "company", "year").distinct()
     ids = combos.select(F.col("complaint_id").alias("__id")).distinct()
     relevant = raw.join(ids, F.col("complaint_id") == F.col("__id"), "left_semi")

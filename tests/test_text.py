@@ -148,3 +148,13 @@ def test_join_form_for_large_lexicons_equals_map_form(spark):
     got = {norm(r) for r in TX.annotate_lines(lines, as_join).collect()}
     want = {norm(r) for r in TX.annotate_lines(lines, as_map).collect()}
     assert got == want
+
+
+def test_has_sentences_agrees_with_splitting(spark):
+    from sheaf.functions import text as X
+    path = tables_dir("odd")
+    raw = spark.read.parquet(f"{path}/complaints_raw.parquet").select(
+        F.col("consumer_complaint_narrative").alias("t"))
+    mismatches = raw.where(
+        X.has_sentences(F.col("t")) != (F.size(X.sentences(X.strip_markup(F.col("t")))) > 0)).count()
+    assert mismatches == 0
