@@ -69,7 +69,8 @@ def _group(spark, tables_dir, dim: str, name: str, key=None, key_name=None) -> D
 
 
 def count_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Complaints per month of the base rows under the selection (month has no filter of its own); every base month kept, zero when nothing passes."""
+    """Complaints per month of the base rows under the selection (month has no filter of its own);
+    every base month kept, zero when nothing passes."""
     return _group(spark, tables_dir, "month", "complaints")
 
 
@@ -422,7 +423,8 @@ def filter_predicate(spark: SparkSession, tables_dir: str, divisor: int = 7) ->
 
 
 def top_n_others(spark: SparkSession, tables_dir: str, n: int = 10) -> DataFrame:
-    """Rows per company for the n largest companies plus one 'Others' row when the rest is above zero."""
+    """Rows per company for the n largest companies plus one 'Others' row when the rest is above
+    zero."""
     groups = (complaint_rows(spark, tables_dir).groupBy("company")
               .agg(F.count(F.lit(1)).alias("complaints")))
     return ranking.top_n_others(groups, "company", "complaints", n)

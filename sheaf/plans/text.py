@@ -94,7 +94,8 @@ def lemmas(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def entity_tags(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sorted distinct (word, entity) pairs of each sentence; money, numbers and calendar names tagged."""
+    """Sorted distinct (word, entity) pairs of each sentence; money, numbers and calendar names
+    tagged."""
     return _per_sentence(spark, tables_dir, "NER", "pairs")
 
 
