@@ -148,3 +148,15 @@ def test_dates_do_not_depend_on_the_session_zone(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert keys == sorted(r[2] for r in utc if r[2] is not None)
+
+
+def test_command_line_runs_a_job(spark):
+    from sheaf.__main__ import main, resolve
+    from sheaf.plans import dashboard
+    assert resolve("dashboard.facet_counts") is dashboard.facet_counts
+    out = _fresh("cli")
+    main(["dashboard.count_by_company", tables_dir("sf0.001"), "--out", out])
+    written = spark.read.parquet(out)
+    assert written.columns == ["company", "complaints"] and written.count() > 0
+    with pytest.raises(SystemExit):
+        resolve("nowhere.job")
