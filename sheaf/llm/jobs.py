@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheaf.llm import chunks, exact, language, near, packing, sharding, token_files
+from sheaf.llm import captures, chunks, exact, language, near, packing, sharding, token_files, vectors
 from sheaf.sources.tables import read_table
 
 BYTE_BPE, BYTE_BPE_END = "byte_bpe_50k.json", 2
@@ -23,6 +23,14 @@ def tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def page_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Archive all pages, index them, and read every capture back through the index."""
+    found = captures.write_archives(read_table(spark, tables_dir, "pages"))
+    index = captures.write_index(found)
+    wanted = found.select(F.col("key").alias("first"), F.col("key").alias("last")).distinct()
+    return captures.read_captures(captures.look_up(index, wanted)).drop("payload")
+
+
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which of the documents with the same text stays, for every document."""
     found = exact.deduplicate(read_table(spark, tables_dir, "documents"))
@@ -34,6 +42,12 @@ def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     return near.near_duplicates(read_table(spark, tables_dir, "documents"), words=4, percent=80)
 
 
+def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 vectors with the largest inner product for every twentieth vector."""
+    vecs = read_table(spark, tables_dir, "embeddings")
+    return vectors.nearest(vecs, vecs.where(F.col("vec_id") % 20 == 0), count=20)
+
+
 def token_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all token ids to seekable files, and report what the files hold for each document."""
     files = token_files.write_tokens(read_table(spark, tables_dir, "documents"), tokenizer(BYTE_BPE), BYTE_BPE_END)
