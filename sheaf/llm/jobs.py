@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheaf.llm import captures, chunks, exact, language, near, packing, sharding, token_files, vectors
+from sheaf.llm import captures, chunks, exact, language, near, packing, scoring, sharding, token_files, vectors
 from sheaf.sources.tables import read_table
 
 BYTE_BPE, BYTE_BPE_END = "byte_bpe_50k.json", 2
@@ -79,3 +79,11 @@ def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """24 shards with row counts at most one apart, equal texts together where they fit."""
     placed = sharding.shard_documents(read_table(spark, tables_dir, "documents"), shards=24)
     return placed.withColumn("grown_shard", F.lit(None).cast("int"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """log10 probability of each document, learnt from nine tenths of them."""
+    docs = read_table(spark, tables_dir, "documents")
+    held_out = language.held_out(parts=10)
+    found = scoring.score(docs, ~held_out, tokenizer(BYTE_BPE))
+    return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
