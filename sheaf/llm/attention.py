@@ -15,7 +15,7 @@ import numpy as np
 
 STEP = 16
 HEADS, WIDTH, HIDDEN = 2, 32, 32
-OWN_CLASS, SHARED = 96, 32
+OWN_CLASS, SHARED = 224, 32
 INPUTS = 2048
 BATCH = 256
 
@@ -168,7 +168,7 @@ class AttentionModel:
         g["embed"][rows] = np.add.reduceat(de.reshape(-1, WIDTH)[order], starts)
         return g
 
-    def train(self, inputs: np.ndarray, targets: np.ndarray, vocabulary: Vocabulary, steps: int = 600,
+    def train(self, inputs: np.ndarray, targets: np.ndarray, vocabulary: Vocabulary, steps: int = 1000,
               size: int = 128, rate: float = 0.01) -> AttentionModel:
         """Adam on random batches of segments; no segments leave the model as it is."""
         if not len(inputs):

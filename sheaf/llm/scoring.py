@@ -3,8 +3,7 @@
 Words are runs of characters other than space and the controls 9 to 13, with A-Z
 in lower case.  The model mixes two views of each word: how often it occurs in
 all training documents, and what causal self-attention over the subword ids
-before it makes of its own ids.  Attention weighs as much as new words are likely:
-the share of training words that occur once.  Counts cover every training document; only the
+before it makes of its own ids.  Counts cover every training document; only the
 attention weights are fitted on a bounded sample.
 
 Frequent words travel with the tasks: at most ``FREQUENT`` words can occur more
@@ -30,10 +29,10 @@ from sheaf.llm.shingles import word_spans
 from sheaf.llm.storage import stored
 
 FREQUENT = 1_000_000
-SAMPLE_TEXTS, SAMPLE_CHARACTERS = 1500, 20_000
+SAMPLE_TEXTS, SAMPLE_CHARACTERS = 2000, 20_000
 PENDING = 1 << 22
 EXTRA = 0.1
-LEAST_SHARE, MOST_SHARE = 0.02, 0.5
+ATTENTION_SHARE = 0.7
 WORD, SUBWORD = 0, 1
 
 
@@ -125,11 +124,9 @@ def score(docs: DataFrame, trains: Column, tokenizer_path: str, id_column: str =
     counts = corpus_counts(training, tokenizer_path, text)
     texts = training.count()
     words = counts.where(F.col("kind") == WORD)
-    total = words.agg(F.coalesce(F.sum("uses"), F.lit(0)), F.count(F.lit(1)),
-                      F.count(F.when(F.col("uses") == 1, 1))).first()
+    total = words.agg(F.coalesce(F.sum("uses"), F.lit(0)), F.count(F.lit(1))).first()
     tokens, vocabulary_size = total[0] + texts, total[1] + (texts > 0)
     mass = tokens + EXTRA * (vocabulary_size + 1)
-    share = min(MOST_SHARE, max(LEAST_SHARE, total[2] / max(tokens, 1)))
     frequent = words.where(F.col("uses") > tokens // FREQUENT).select("key", "uses").toPandas().sort_values("key")
     model, vocabulary = fit(training, texts, counts, tokenizer_path, text)
     session = docs.sparkSession.sparkContext
@@ -142,7 +139,7 @@ def score(docs: DataFrame, trains: Column, tokenizer_path: str, id_column: str =
             texts_in = text_column(batch.column(1))
             for first, last in windows(texts_in):
                 part = normalised(texts_in.slice(first, last - first))
-                found, rare = _scored(part, keys, uses, model, vocabulary, known, texts, mass, share)
+                found, rare = _scored(part, keys, uses, model, vocabulary, known, texts, mass)
                 rows = np.arange(row, row + len(part))
                 row += len(part)
                 yield _rows(rows, {"doc_id": batch.column(0).slice(first, last - first)} | found)
@@ -155,7 +152,7 @@ def score(docs: DataFrame, trains: Column, tokenizer_path: str, id_column: str =
         words.select(F.col("key").alias("word"), "uses"), "word", "left").groupBy("row").agg(
         F.sum((uses > 0).cast("long")).alias("more_known"),
         F.sum(F.log10((uses + EXTRA) / F.lit(mass))).alias("more_base"),
-        F.sum(mixed(uses, F.col("attention"), mass, share)).alias("more_score"))
+        F.sum(mixed(uses, F.col("attention"), mass)).alias("more_score"))
     whole = scored.where("word is null").join(rare, "row", "left")
     nothing = F.lit(0)
     return whole.select(
@@ -165,15 +162,14 @@ def score(docs: DataFrame, trains: Column, tokenizer_path: str, id_column: str =
         (F.col("score") + F.coalesce("more_score", nothing)).alias("score"))
 
 
-def mixed(uses: Column, attention: Column, mass: float, share: float) -> Column:
+def mixed(uses: Column, attention: Column, mass: float) -> Column:
     """log10 of the mixed probability of a word; a word that training lacks has attention only."""
-    counted = F.when(uses > 0, (1 - share) * (uses + EXTRA) / F.lit(mass)).otherwise(0.0)
-    by_attention = F.log10(F.lit(share)) + attention
+    counted = F.when(uses > 0, (1 - ATTENTION_SHARE) * (uses + EXTRA) / F.lit(mass)).otherwise(0.0)
+    by_attention = F.log10(F.lit(ATTENTION_SHARE)) + attention
     return F.when(uses > 0, F.log10(counted + F.pow(F.lit(10.0), by_attention))).otherwise(by_attention)
 
 
-def _scored(texts: pa.Array, keys, uses, model: AttentionModel, vocabulary: Vocabulary, known, ends: int, mass: float,
-            share: float):
+def _scored(texts: pa.Array, keys, uses, model: AttentionModel, vocabulary: Vocabulary, known, ends: int, mass: float):
     """Sums per text over its frequent words and its end; text, hash and attention of each rare word."""
     words, counts = _words(texts)
     ids, starts = known.encode(texts)
@@ -193,8 +189,8 @@ def _scored(texts: pa.Array, keys, uses, model: AttentionModel, vocabulary: Voca
     here = (n > 0) | is_end
     seen = n > 0
     base = np.log10((n + EXTRA) / mass)
-    by_attention = np.log10(share) + attention
-    both = np.where(seen, np.log10((1 - share) * (n + EXTRA) / mass + 10.0 ** by_attention), by_attention)
+    by_attention = np.log10(ATTENTION_SHARE) + attention
+    both = np.where(seen, np.log10((1 - ATTENTION_SHARE) * (n + EXTRA) / mass + 10.0 ** by_attention), by_attention)
 
     def sums(values: np.ndarray) -> np.ndarray:
         return np.bincount(text_of, np.where(here, values, 0), len(texts))
