@@ -17,7 +17,7 @@ STEP = 16
 HEADS, WIDTH, HIDDEN = 2, 32, 32
 OWN_CLASS, SHARED = 224, 32
 INPUTS = 2048
-BATCH = 256
+BATCH = 64
 
 
 @dataclass
@@ -110,28 +110,37 @@ class AttentionModel:
         """log10 probability of the class at each target place.
 
         The same sums as ``forward``, from products with the embeddings that are
-        made once, and without shifting exponents, which stay small.
+        made once.  Exponents are not shifted; should one overflow, its batch
+        goes through ``forward``.
         """
         w, out = self.weights, np.empty(classes.shape, np.float64)
         query = w["embed"] @ w["query"] * np.float32((WIDTH // HEADS) ** -0.5)
-        key, value, now = w["embed"] @ w["key"], w["embed"] @ w["value"], w["embed"] @ w["hidden"][:WIDTH]
-        now += w["hidden_bias"]
-        mask = np.where(self.apart >= 0, w["distance"][:, np.maximum(self.apart, 0)], np.float32(-1e9))
+        both = np.concatenate([w["embed"] @ w["key"], w["embed"] @ w["value"]], axis=1)
+        now = w["embed"] @ w["hidden"][:WIDTH] + w["hidden_bias"]
+        past, last_layer = w["hidden"][WIDTH:], np.vstack([w["out"], w["out_bias"]])
+        near = np.where(self.apart >= 0, np.exp(w["distance"])[:, np.maximum(self.apart, 0)], np.float32(0))
+        ones = np.ones(len(w["out_bias"]), last_layer.dtype)
         for first in range(0, len(inputs), BATCH):
             part = inputs[first:first + BATCH]
-            targets, last = classes[first:first + BATCH], np.ascontiguousarray(part[:, STEP:])
-            a = self._heads(query[last]) @ self._heads(key[part]).transpose(0, 1, 3, 2)
-            a += mask
-            np.exp(np.minimum(a, 80, out=a), out=a)
-            mixed = (a @ self._heads(value[part])) / a.sum(axis=-1, keepdims=True)
-            h = mixed.transpose(0, 2, 1, 3).reshape(-1, WIDTH) @ w["hidden"][WIDTH:]
-            h += now[last.ravel()]
-            logits = np.maximum(h, 0, out=h) @ w["out"]
-            logits += w["out_bias"]
-            np.minimum(logits, 80, out=logits)
-            chosen = logits[np.arange(len(logits)), targets.ravel()]
-            total = np.exp(logits, out=logits) @ np.ones(logits.shape[1], logits.dtype)
-            out[first:first + BATCH] = (chosen - np.log(total)).reshape(targets.shape)
+            targets, last = classes[first:first + BATCH], part[:, STEP:]
+            with np.errstate(over="ignore", invalid="ignore"):
+                seen = both[part]
+                a = self._heads(query[last]) @ self._heads(seen[..., :WIDTH]).transpose(0, 1, 3, 2)
+                np.exp(a, out=a)
+                a *= near
+                mixed = a @ self._heads(seen[..., WIDTH:])
+                mixed /= a.sum(axis=-1, keepdims=True)
+                h = np.ones((targets.size, HIDDEN + 1), last_layer.dtype)
+                hidden = mixed.transpose(0, 2, 1, 3).reshape(-1, WIDTH) @ past
+                hidden += now[last.ravel()]
+                np.maximum(hidden, 0, out=h[:, :HIDDEN])
+                logits = h @ last_layer
+                chosen = logits[np.arange(len(logits)), targets.ravel()]
+                result = chosen - np.log(np.exp(logits, out=logits) @ ones)
+            if not np.isfinite(result).all():
+                logits = self.forward(part)["logits"]
+                result = logits[np.arange(len(logits)), targets.ravel()] - np.log(np.exp(logits).sum(axis=-1))
+            out[first:first + BATCH] = result.reshape(targets.shape)
         return out / np.log(10)
 
     def gradients(self, inputs: np.ndarray, classes: np.ndarray, use: np.ndarray) -> dict[str, np.ndarray]:
