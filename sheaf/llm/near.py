@@ -33,6 +33,7 @@ from sheaf.llm.storage import stored
 COORDINATES, MATCHES = 32, 14
 BLOCK = 512
 COLUMNS = 8192
+SLOTS = 1 << 20
 NO_ID = np.iinfo(np.int64).min
 
 
@@ -136,7 +137,12 @@ def links_in_lists(docs: DataFrame, lists: DataFrame, words: int, percent: int,
         F.collect_list("meets").alias("meets"))
     texts = docs.select(F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)).alias("doc_id"),
                         F.col(text_column).alias("text")).where("text is not null")
-    members = stored(wanted, "members").join(texts, "doc_id").select("doc_id", "content", "meets", "text")
+    wanted = stored(wanted, "members")
+    # Most texts are in no list.  A broadcast of at most SLOTS hash values keeps them out of the shuffle.
+    slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS))
+    used = F.broadcast(wanted.select(slot.alias("slot")).distinct())
+    texts = texts.withColumn("slot", slot).join(used, "slot", "left_semi")
+    members = wanted.join(texts, "doc_id").select("doc_id", "content", "meets", "text")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
