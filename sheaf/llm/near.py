@@ -32,7 +32,7 @@ from sheaf.llm.storage import stored
 
 COORDINATES, MATCHES = 32, 14
 BLOCK = 512
-COLUMNS = 8192
+COLUMNS = 4096
 SLOTS = 1 << 20
 NO_ID = np.iinfo(np.int64).min
 

@@ -28,7 +28,7 @@ import pyarrow.compute as pc
 import regex
 from tokenizers import Tokenizer
 
-WINDOW_BYTES = 1 << 20
+WINDOW_BYTES = 1 << 19
 CODES = 0x20000
 LETTER, NUMBER, OTHER, SPACE = 0, 1, 2, 3
 BYTE_LEVEL, WORDS = "byte-level", "words"
@@ -72,7 +72,7 @@ def _character_tables() -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]
     return classes, lower, unsure, unsure | composed
 
 
-@functools.lru_cache(maxsize=2)
+@functools.lru_cache(maxsize=1)
 def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd number and of its inverse modulo 2**64."""
     base = 0x5851F42D4C957F2D
@@ -91,7 +91,7 @@ def _character_values() -> np.ndarray:
 
 def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """64-bit hash of each span of ``codes``; equal spans have equal hashes."""
-    up, down = _powers(1 << max(10, int(len(codes)).bit_length()))
+    up, down = _powers(1 << max(20, int(len(codes)).bit_length()))
     sums = np.zeros(len(codes) + 1, np.uint64)
     np.cumsum(_character_values()[codes & np.uint32(CODES - 1)] * up[:len(codes)], out=sums[1:])
     h = (sums[ends] - sums[starts]) * down[starts]
@@ -127,7 +127,7 @@ def windows(texts: pa.Array, limit: int = WINDOW_BYTES):
 class PieceEncoder:
     """Encode batches of texts exactly as the tokenizer does, each distinct piece once."""
 
-    def __init__(self, path: str, slots: int = 1 << 22):
+    def __init__(self, path: str, slots: int = 1 << 21):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
