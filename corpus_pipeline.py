@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sheaf.llm import exact, language, near, packing
 from sheaf.llm.jobs import WORD_BPE, WORD_BPE_END, tokenizer
-from sheaf.llm.storage import stored
+from sheaf.llm.storage import stored, text_batches
 from sheaf.sources.tables import read_table
 
 
@@ -25,6 +25,7 @@ def _without(docs: DataFrame, decisions: DataFrame) -> DataFrame:
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Documents in an identifiable language: those without a single letter go."""
+    text_batches(spark)
     model = language.fit(docs.where(~language.held_out()))
     found = language.language_of(model, F.col("text"))["lang"]
     return docs.where(found != language.UNDETERMINED)
@@ -37,11 +38,13 @@ def remove_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """One document of each group that shares 80 % of its five-word shingles."""
+    text_batches(spark)
     return _without(docs, near.near_duplicates(docs))
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Every document's token ids, laid out in sequences of 2048."""
+    text_batches(spark)
     return packing.pack(docs, tokenizer(WORD_BPE), WORD_BPE_END)
 
 

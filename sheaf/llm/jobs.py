@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sheaf.llm import captures, chunks, exact, language, near, packing, scoring, sharding, token_files, vectors
+from sheaf.llm.storage import text_batches
 from sheaf.sources.tables import read_table
 
 BYTE_BPE, BYTE_BPE_END = "byte_bpe_50k.json", 2
@@ -23,9 +24,15 @@ def tokenizer(name: str) -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
+def texts(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A table of long texts, which go to Python workers in small batches."""
+    text_batches(spark)
+    return read_table(spark, tables_dir, name)
+
+
 def page_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Archive all pages, index them, and read every capture back through the index."""
-    found = captures.write_archives(read_table(spark, tables_dir, "pages"))
+    found = captures.write_archives(texts(spark, tables_dir, "pages"))
     index = captures.write_index(found)
     wanted = found.select(F.col("key").alias("first"), F.col("key").alias("last")).distinct()
     return captures.read_captures(captures.look_up(index, wanted)).drop("payload")
@@ -33,13 +40,13 @@ def page_captures(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which of the documents with the same text stays, for every document."""
-    found = exact.deduplicate(read_table(spark, tables_dir, "documents"))
+    found = exact.deduplicate(texts(spark, tables_dir, "documents"))
     return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
 
 
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Group and survivor for every document, by 4-word shingles and a similarity of 80 %."""
-    return near.near_duplicates(read_table(spark, tables_dir, "documents"), words=4, percent=80)
+    return near.near_duplicates(texts(spark, tables_dir, "documents"), words=4, percent=80)
 
 
 def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,18 +57,18 @@ def nearest_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def token_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all token ids to seekable files, and report what the files hold for each document."""
-    files = token_files.write_tokens(read_table(spark, tables_dir, "documents"), tokenizer(BYTE_BPE), BYTE_BPE_END)
+    files = token_files.write_tokens(texts(spark, tables_dir, "documents"), tokenizer(BYTE_BPE), BYTE_BPE_END)
     return token_files.read_tokens(files).select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
 def tokenisation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Token count and digests of the ids and of the decoded text of each document."""
-    return chunks.encoding_digests(read_table(spark, tables_dir, "documents"), tokenizer(BYTE_BPE))
+    return chunks.encoding_digests(texts(spark, tables_dir, "documents"), tokenizer(BYTE_BPE))
 
 
 def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Predicted language of each document; documents held out of training are marked."""
-    docs = read_table(spark, tables_dir, "documents")
+    docs = texts(spark, tables_dir, "documents")
     model = language.fit(docs.where(~language.held_out()))
     return docs.select("doc_id", language.held_out().alias("held_out"),
                        language.language_of(model, F.col("text")).alias("found")).select(
@@ -70,20 +77,20 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def packed_sequences(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Where each piece of each document lies in sequences of 2048 tokens."""
-    pieces = packing.pack(read_table(spark, tables_dir, "documents"), tokenizer(WORD_BPE), WORD_BPE_END)
+    pieces = packing.pack(texts(spark, tables_dir, "documents"), tokenizer(WORD_BPE), WORD_BPE_END)
     return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens",
                          "sequence_id", "offset")
 
 
 def document_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
     """24 shards with row counts at most one apart, equal texts together where they fit."""
-    placed = sharding.shard_documents(read_table(spark, tables_dir, "documents"), shards=24)
+    placed = sharding.shard_documents(texts(spark, tables_dir, "documents"), shards=24)
     return placed.withColumn("grown_shard", F.lit(None).cast("int"))
 
 
 def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """log10 probability of each document, learnt from nine tenths of them."""
-    docs = read_table(spark, tables_dir, "documents")
+    docs = texts(spark, tables_dir, "documents")
     held_out = language.held_out(parts=10)
     found = scoring.score(docs, ~held_out, tokenizer(BYTE_BPE))
     return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")

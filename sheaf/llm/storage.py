@@ -47,3 +47,14 @@ def file_reader(uri: str):
     """Random-access reader of a file."""
     store, path = opened(uri)
     return store.open_input_file(path)
+
+
+def text_batches(spark: SparkSession, rows: int = 500) -> None:
+    """Hand texts to Python workers ``rows`` at a time, unless the session chose its own batch size.
+
+    The default of 10,000 suits short rows; of long texts it would fill the
+    memory of executors and workers.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(setting) == "10000":
+        spark.conf.set(setting, str(rows))
