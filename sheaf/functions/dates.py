@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # month/day/year with one- or two-digit month and day and a two- or four-digit year
-US_DATE_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{2}|\d{4})$"
+US_DATE_PATTERN = r"^(\d{1,2})/(\d{1,2})/(\d{2}|\d{4})\z"
 
 # Two-digit years at or above the pivot are 19yy, below it 20yy.
 DEFAULT_CENTURY_PIVOT = 69
@@ -63,7 +63,7 @@ def week_start_sunday(d: Column) -> Column:
 
 
 # The only accepted instant form: date, 'T', time to the second, then 'Z' for UTC.
-ISO_INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z$"
+ISO_INSTANT_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}Z\z"
 
 
 def parse_iso_instant(text: Column) -> Column:

@@ -184,7 +184,7 @@ def annotate_by_join(df: DataFrame, keys: list[str], sentence: str, lexicon: Lex
         F.transform(X.tokens(F.col(sentence)), F.lower))).alias("word")))
     known = words.join(lexicon.entries, "word", "inner")
     per_sentence = known.groupBy(*ident).agg(
-        F.map_from_entries(F.collect_list(F.struct(
+        F.map_from_entries(F.collect_set(F.struct(
             "word", F.struct("pos", "lemmas", "entity", "polarity")))).alias("__lex"))
     joined = df.select(*ident).join(per_sentence, ident, "left")
     empty = F.create_map().cast(T.MapType(T.StringType(), ENTRY))

@@ -11,8 +11,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sheaf.sources.tables import BROADCAST_ROW_LIMIT, has_at_most
-
 
 def number_rows(df: DataFrame, order: list[Column], columns: list[str],
                 name: str = "position") -> DataFrame:
@@ -30,36 +28,8 @@ def top_k(df: DataFrame, order: list[Column], k: int, columns: list[str],
 
 def ordered_groups(groups: DataFrame, order: list[Column], columns: list[str],
                    name: str = "position") -> DataFrame:
-    """Every group with its position in ``order``.
-
-    Groups are an aggregate, so their number is bounded by the key domain;
-    the bound is checked before numbering them in one partition, and a range
-    partitioned sort numbers larger group sets.
-    """
-    if has_at_most(groups, BROADCAST_ROW_LIMIT):
-        return number_rows(groups, order, [name, *columns], name)
-    return global_positions(groups, order, columns, name)
-
-
-def global_positions(df: DataFrame, order: list[Column], columns: list[str],
-                     name: str = "position", partitions: int | None = None) -> DataFrame:
-    """Positions in a total order without moving all rows into one partition.
-
-    Rows are range-partitioned by the order, numbered within their partition,
-    and shifted by the row counts of the earlier partitions (one small
-    aggregate of one row per partition, broadcast back).
-    """
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    ranged = df.repartitionByRange(n, *order).withColumn("__part", F.spark_partition_id())
-    local = ranged.withColumn(
-        "__local", F.row_number().over(Window.partitionBy("__part").orderBy(*order)))
-    sizes = ranged.groupBy("__part").agg(F.count(F.lit(1)).alias("__size"))
-    offsets = sizes.select(
-        "__part",
-        (F.sum("__size").over(Window.orderBy("__part")) - F.col("__size")).alias("__offset"))
-    return (local.join(F.broadcast(offsets), "__part")
-            .withColumn(name, (F.col("__offset") + F.col("__local")).cast("int"))
-            .select(name, *columns))
+    """Every group with its position in ``order``; ``groups`` has one row per key."""
+    return number_rows(groups, order, [name, *columns], name)
 
 
 def top_n_others(groups: DataFrame, key: str, value: str, n: int,
@@ -83,29 +53,3 @@ def others(rows: DataFrame, top: DataFrame, key: str) -> DataFrame:
     """
     keys = top.select(F.col(key).alias("__top_key"))
     return rows.join(F.broadcast(keys), F.col(key).eqNullSafe(F.col("__top_key")), "left_anti")
-
-
-def running_sum(df: DataFrame, order: list[Column], value: str, name: str,
-                partitions: int | None = None) -> DataFrame:
-    """Add the cumulative sum of ``value`` over a total order.
-
-    A frame of checked small size uses one ordered window; a larger one is
-    range-partitioned by the order, summed within each partition, and shifted
-    by the totals of the earlier partitions (one row per partition).
-    """
-    if has_at_most(df, BROADCAST_ROW_LIMIT):
-        w = Window.orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        return df.withColumn(name, F.sum(value).over(w))
-    n = partitions or df.sparkSession.sparkContext.defaultParallelism
-    cols = df.columns
-    ranged = df.repartitionByRange(n, *order).withColumn("__part", F.spark_partition_id())
-    within = (Window.partitionBy("__part").orderBy(*order)
-              .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    local = ranged.withColumn("__local", F.sum(value).over(within))
-    sums = ranged.groupBy("__part").agg(F.sum(value).alias("__psum"))
-    offsets = sums.select(
-        "__part",
-        F.coalesce(F.sum("__psum").over(Window.orderBy("__part")) - F.col("__psum"),
-                   F.lit(0)).alias("__offset"))
-    return (local.join(F.broadcast(offsets), "__part")
-            .select(*cols, (F.col("__offset") + F.col("__local")).alias(name)))

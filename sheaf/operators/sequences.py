@@ -13,6 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from sheaf.sources.files import stored
+
 # Groups up to this many rows are ordered in one task.
 GROUP_WINDOW_LIMIT = 1_000_000
 
@@ -44,7 +46,9 @@ def _stitched_pairs(df: DataFrame, key: str, order: list[str], value: str,
                     partitions: int | None) -> DataFrame:
     n = partitions or df.sparkSession.sparkContext.defaultParallelism
     sort = [F.col(key), *[F.col(c) for c in order]]
-    ranged = df.repartitionByRange(n, *sort).withColumn("__part", F.spark_partition_id())
+    # Stored, since another pass could draw other partition bounds.
+    ranged = stored(df.repartitionByRange(n, *sort).withColumn("__part", F.spark_partition_id()),
+                    "ordered-rows")
     inside = Window.partitionBy("__part", key).orderBy(*order)
     local = (ranged.select(F.lag(value).over(inside).alias("previous"),
                            F.col(value).alias("current"))

@@ -17,6 +17,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sheaf.sources.files import stored
+
 DEFAULT_PROBS = (0.25, 0.5, 0.75)
 
 # Groups up to this many values use the in-memory exact percentile aggregate.
@@ -51,16 +53,17 @@ def rank_within_groups(df: DataFrame, group: list[str], value: str,
     """Rows with a 1-based ``__rank`` of ``value`` within its group and the group size ``__n``.
 
     Rows are range-partitioned by (group, value) and sorted inside each
-    partition, so a large group spreads over many tasks.  A row's position
+    partition, so a large group spreads over many tasks.  They are stored, since
+    another pass could draw other partition bounds.  A row's position
     inside its partition comes from ``monotonically_increasing_id`` (no second
     shuffle); the counts of earlier partitions for the same group (a table of
     at most partitions x groups rows) shift it to the rank in the group.
     """
     n_parts = partitions or df.sparkSession.sparkContext.defaultParallelism
     order = [F.col(g).asc_nulls_last() for g in group] + [F.col(value).asc()]
-    ranged = (df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
-              .withColumn("__part", F.spark_partition_id())
-              .withColumn("__idx", F.monotonically_increasing_id()))
+    ranged = stored(df.repartitionByRange(n_parts, *order).sortWithinPartitions(*order)
+                    .withColumn("__part", F.spark_partition_id())
+                    .withColumn("__idx", F.monotonically_increasing_id()), "ranked-rows")
     sizes = ranged.groupBy("__part", *group).agg(F.count(F.lit(1)).alias("__size"),
                                                  F.min("__idx").alias("__first"))
     before = Window.partitionBy(*group).orderBy("__part")

@@ -121,8 +121,14 @@ def total_excluding_own(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def group_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Number of distinct keys of each dimension among the base rows (null counts as a key)."""
-    return dashboard(spark, tables_dir).cardinality(list(DIMENSIONS))
+    """Number of distinct keys of each dimension among the base rows (null counts as a key).
+
+    A dimension without rows has 0.
+    """
+    counts = dashboard(spark, tables_dir).cardinality(list(DIMENSIONS))
+    names = spark.createDataFrame([(d,) for d in DIMENSIONS], "dimension string")
+    return names.join(counts, "dimension", "left").select(
+        "dimension", F.coalesce("keys", F.lit(0)).cast("long").alias("keys"))
 
 
 # -- pre-aggregated cube --------------------------------------------------------
@@ -282,16 +288,16 @@ def grouped_table(spark: SparkSession, tables_dir: str, size: int = 10) -> DataF
 def share_of_total(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share and running share of each company's selected complaints, in company order.
 
-    The total is one scalar aggregate; the running sum is size-checked
-    (ordered window when the groups are few, range partitions otherwise).
+    Both windows run over one row per watchlist company.
     """
     groups = count_by_company(spark, tables_dir)
-    total = groups.agg(F.sum("complaints")).first()[0] or 0
-    running = ranking.running_sum(groups, [F.col("company").asc()], "complaints", "__running")
-    return running.select(
+    total = F.sum("complaints").over(Window.partitionBy())
+    running = F.sum("complaints").over(
+        Window.orderBy("company").rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return groups.select(
         "company", "complaints",
-        F.try_divide(F.col("complaints"), F.lit(total)).alias("share"),
-        F.try_divide(F.col("__running"), F.lit(total)).alias("cumulative_share"),
+        F.try_divide(F.col("complaints"), total).alias("share"),
+        F.try_divide(running, total).alias("cumulative_share"),
     )
 
 
@@ -408,16 +414,22 @@ def filter_exact(spark: SparkSession, tables_dir: str, issue: str = "Late fee")
     return rows.where(F.col("issue") == F.lit(issue)).select(*ROW_COLUMNS)
 
 
+def remainder(digits: Column, divisor: int) -> Column:
+    """The remainder of a number of any length, given as text; meaningless for other text."""
+    each = F.filter(F.split(digits, ""), lambda d: d != "")
+    return F.aggregate(each, F.lit(0).cast("long"),
+                       lambda rest, d: (rest * 10 + F.coalesce(d.try_cast("long"), F.lit(0))) % divisor)
+
+
 def filter_predicate(spark: SparkSession, tables_dir: str, divisor: int = 7) -> DataFrame:
     """Rows whose all-digit complaint id is divisible by ``divisor``.
 
-    The id is compared as an exact decimal, so ids longer than a long still work.
+    The remainder is folded digit by digit, so the id may have any length.
     """
     rows = complaint_rows(spark, tables_dir)
     sel = Selection().filter_function(
         "complaint_id",
-        lambda k: k.rlike(r"^[0-9]+$")
-        & (F.pmod(k.try_cast("decimal(38,0)"), F.lit(divisor).cast("decimal(38,0)")) == 0))
+        lambda k: k.rlike(r"^[0-9]+\z") & (remainder(k, divisor) == 0))
     cf = CrossFilter(rows, {"complaint_id": F.col("complaint_id")})
     return cf.base.where(cf.selected(sel)).select(*ROW_COLUMNS)
 
@@ -456,6 +468,7 @@ def hierarchy_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Totals at the root, per region and per (region, state), with depth.
 
     States without a map area are left out; inner nodes total their leaves.
+    The root is always there, with 0 when no state has a map area.
     """
     counts = (complaint_rows(spark, tables_dir).groupBy("state")
               .agg(F.count(F.lit(1)).alias("complaints")))
@@ -464,8 +477,12 @@ def hierarchy_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     rolled = joined.rollup("region", "state").agg(
         F.sum("complaints").alias("complaints"), F.grouping_id().alias("gid"))
     depth = F.when(F.col("gid") == 0, 2).when(F.col("gid") == 1, 1).otherwise(0)
-    return rolled.select(depth.cast("int").alias("depth"), "region", "state",
-                         F.col("complaints").cast("long").alias("complaints"))
+    nodes = rolled.select(depth.cast("int").alias("depth"), "region", "state",
+                          F.col("complaints").cast("long").alias("complaints"))
+    none = F.lit(None).cast("string")
+    root = joined.agg(F.coalesce(F.sum("complaints"), F.lit(0)).alias("complaints")).select(
+        F.lit(0).alias("depth"), none.alias("region"), none.alias("state"), "complaints")
+    return nodes.where("depth > 0").unionByName(root)
 
 
 def crosstab(spark: SparkSession, tables_dir: str) -> DataFrame:

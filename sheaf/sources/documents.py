@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 # A decimal number written as text, such as "12.50" or "-3".
-PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def json_type(doc: Column, field: str) -> Column:

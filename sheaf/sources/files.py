@@ -9,6 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from sheaf.session import fresh_path
+
 # ISO-8601 instant with milliseconds, as the dashboard reads it.
 ISO_MILLIS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 DELIMITED_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
@@ -59,6 +61,17 @@ def write_once(df: DataFrame, target: str, fmt: str = "parquet", options: dict |
     return int(observation.get["rows"])
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder in the shared store and read it back.
+
+    Rows keep the partition numbers and positions they were written with, however
+    often and with whichever columns the result is read.
+    """
+    path = fresh_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def append(df: DataFrame, target: str, fmt: str = "parquet", options: dict | None = None) -> None:
     """Append rows to a store without deduplication."""
     df.write.format(fmt).mode("append").options(**(options or {})).save(target)
@@ -133,7 +146,9 @@ def read_delimited_by_name(spark: SparkSession, path: str, schema, sep: str = ",
             c = F.col(f"`{field.name}`")
             c = F.when(c == F.lit(EMPTY_SENTINEL), F.lit("")).otherwise(c)
             if field.dataType.typeName() == "timestamp":
-                c = F.try_to_timestamp(c, F.lit(DELIMITED_TIMESTAMP_FORMAT))
+                # Written in UTC, so read in UTC, whatever the session's time zone.
+                c = F.try_to_timestamp(F.concat(c, F.lit(" +00:00")),
+                                       F.lit(f"{DELIMITED_TIMESTAMP_FORMAT} XXX"))
             elif field.dataType.typeName() != "string":
                 c = c.try_cast(field.dataType)
             cols.append(c.alias(field.name))

@@ -1,8 +1,8 @@
 """Keyed broker messages: decoding and status documents.
 
-Keys and values arrive as bytes.  They are decoded as UTF-8 with each invalid
-sequence replaced by U+FFFD, and a value that is a complete JSON object is
-read as a status document.  Redelivered copies share (topic, partition,
+Keys and values arrive as bytes.  For display they are decoded as UTF-8 with each
+invalid sequence replaced by U+FFFD.  A value that is valid UTF-8 and one complete
+JSON object is read as a status document.  Redelivered copies share (topic, partition,
 offset) and are dropped by that key when a job must count each message once.
 """
 
@@ -16,6 +16,7 @@ from sheaf.functions.rows import keep_where
 from sheaf.sources.documents import string_field
 
 STATUS_FIELDS = ("complaint_id", "status", "changed_at", "note")
+END_MARK = "end of text"
 MESSAGE_ID = ("topic", "partition", "offset")
 
 
@@ -24,16 +25,27 @@ def decode_utf8(data: Column) -> Column:
     return F.make_valid_utf8(data.cast("string"))
 
 
+def valid_text(data: Column) -> Column:
+    """Bytes to text; null when they are not valid UTF-8."""
+    text = data.cast("string")
+    return F.when(F.is_valid_utf8(text), text)
+
+
 def json_object(text: Column) -> Column:
     """The text parsed as a ``variant`` when it is one complete JSON object, else null."""
-    parsed = F.try_parse_json(text)
-    return F.when(F.schema_of_variant(parsed).startswith("OBJECT"), parsed)
+    # The parser ignores what follows a value, so the text is read as the first of two
+    # elements: only if the second is the mark was the text one whole value.
+    pair = F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{END_MARK}"]')))
+    whole = ((F.try_variant_get(pair, "$[1]", "string") == END_MARK)
+             & F.try_variant_get(pair, "$[2]", "variant").isNull())
+    value = F.try_variant_get(pair, "$[0]", "variant")
+    return F.when(whole & F.schema_of_variant(value).startswith("OBJECT"), value)
 
 
 def status_document(value: Column) -> Column:
     """A struct of the string members complaint_id, status, changed_at, note; null when
     the value is not a complete JSON object (members of other types are null)."""
-    obj = json_object(decode_utf8(value))
+    obj = json_object(valid_text(value))
     return document_fields(obj)
 
 
@@ -45,7 +57,7 @@ def document_fields(obj: Column) -> Column:
 def with_documents(messages: DataFrame, keep: list[str]) -> DataFrame:
     """``keep`` columns plus ``doc``; each value is decoded and parsed once, in its own
     projection, before the members are taken from it."""
-    parsed = messages.select(*keep, json_object(decode_utf8(F.col("value"))).alias("__obj"))
+    parsed = messages.select(*keep, json_object(valid_text(F.col("value"))).alias("__obj"))
     return parsed.select(*keep, document_fields(F.col("__obj")).alias("doc"))
 
 

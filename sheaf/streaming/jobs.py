@@ -28,12 +28,12 @@ FILES_PER_TRIGGER = 1000
 
 def table_stream(spark: SparkSession, tables_dir: str, table: str, schema,
                  files_per_trigger: int | None = FILES_PER_TRIGGER) -> DataFrame:
-    """A file stream over one table's Parquet files inside a tables folder."""
-    reader = (spark.readStream.schema(schema)
-              .option("pathGlobFilter", f"{table}.parquet"))
+    """A stream over one table's Parquet file, or folder of part files, in a tables folder."""
+    reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(tables_dir)
+    # A pattern that only the table matches reads one file as well as a folder of part files.
+    return reader.parquet(f"{tables_dir}/{table}.parque[t]")
 
 
 def open_stream(spark: SparkSession, fmt: str, options: dict | None = None,

@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from sheaf.sources.files import path_exists
 
@@ -26,6 +27,7 @@ class BatchFolderSink:
         self.fmt = fmt
         self.transform = transform
         self.on_batch = on_batch
+        self.schema = None
 
     def batch_path(self, batch_id: int) -> str:
         return f"{self.path}/batch_id={batch_id}"
@@ -34,20 +36,25 @@ class BatchFolderSink:
         target = self.batch_path(batch_id)
         if path_exists(batch.sparkSession, f"{target}/_SUCCESS"):
             return
+        if batch.isEmpty():
+            return
         out = self.transform(batch) if self.transform else batch
-        # The batch is used more than once (emptiness check, preview, write).
+        if self.on_batch is None:
+            out.write.mode("append").format(self.fmt).save(target)
+            return
+        # The rows are used twice, by the hook and by the write.
         out = out.persist()
         try:
-            if self.on_batch is not None:
-                self.on_batch(out, batch_id)
-            if out.isEmpty():
-                return
+            self.on_batch(out, batch_id)
             out.write.mode("append").format(self.fmt).save(target)
         finally:
             out.unpersist()
 
     def read(self, spark: SparkSession, schema=None) -> DataFrame:
-        """Everything committed so far (with the ``batch_id`` column)."""
+        """Everything committed so far (with the ``batch_id`` column); no rows before the first write."""
+        if not path_exists(spark, self.path) and (schema or self.schema) is not None:
+            empty = spark.createDataFrame([], schema or self.schema)
+            return empty.withColumn("batch_id", F.lit(0))
         reader = spark.read.format(self.fmt)
         if schema is not None:
             reader = reader.schema(schema)
@@ -59,6 +66,7 @@ def run_available(stream: DataFrame, sink: BatchFolderSink, checkpoint: str,
     """Run a stream with a processing-time trigger until everything available is
     processed, then stop.  Progress lives in ``checkpoint``; calling again with
     the same checkpoint resumes after the last committed batch."""
+    sink.schema = (sink.transform(stream) if sink.transform else stream).schema
     writer = (stream.writeStream.foreachBatch(sink)
               .option("checkpointLocation", checkpoint)
               .trigger(processingTime=f"{trigger_seconds} seconds"))

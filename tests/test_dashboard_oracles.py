@@ -70,23 +70,22 @@ def test_matches_sql_statement(spark, folder, name, job, sql):
     assert_same_rows(job(spark, path), duck(path), sql)
 
 
-def test_running_sum_distributed_path_equals_window(spark):
+def test_remainder_of_numbers_of_any_length(spark):
     from pyspark.sql import functions as F
-    from conftest import sorted_rows
-    from sheaf.operators import ranking
-    df = spark.range(0, 5000).select((F.col("id") % 997).alias("k"), (F.col("id") % 13).alias("v"))
-    df = df.groupBy("k").agg(F.sum("v").alias("v"))
-    small = ranking.running_sum(df, [F.col("k")], "v", "run")
-    saved = ranking.BROADCAST_ROW_LIMIT
-    try:
-        ranking.BROADCAST_ROW_LIMIT = 10
-        big = ranking.running_sum(df, [F.col("k")], "v", "run", partitions=7)
-    finally:
-        ranking.BROADCAST_ROW_LIMIT = saved
-    assert sorted_rows(small.collect()) == sorted_rows(big.collect())
-    pos_small = ranking.ordered_groups(df, [F.col("v").desc(), F.col("k")], ["k", "v"])
-    pos_big = ranking.global_positions(df, [F.col("v").desc(), F.col("k")], ["k", "v"], partitions=7)
-    assert sorted_rows(pos_small.collect()) == sorted_rows(pos_big.collect())
+    numbers = ["0", "7", "13", "9" * 42, "1" + "0" * 60]
+    rows = spark.createDataFrame([(n,) for n in numbers], "n string")
+    got = {r["n"]: r["rest"] for r in rows.select("n", D.remainder(F.col("n"), 7).alias("rest")).collect()}
+    assert got == {n: int(n) % 7 for n in numbers}
+
+
+def test_no_matching_rows_still_give_every_dimension_and_the_root(spark, tmp_path):
+    source = tables_dir("sf0.001")
+    for name in ("complaints_raw", "watchlist", "map_regions"):
+        table = spark.read.parquet(f"{source}/{name}.parquet")
+        (table.limit(0) if name == "complaints_raw" else table).write.parquet(f"{tmp_path}/{name}.parquet")
+    found = {r["dimension"]: r["keys"] for r in D.group_cardinality(spark, str(tmp_path)).collect()}
+    assert found == {d: 0 for d in D.DIMENSIONS}
+    assert [tuple(r) for r in D.hierarchy_totals(spark, str(tmp_path)).collect()] == [(0, None, None, 0)]
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])

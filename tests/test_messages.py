@@ -16,9 +16,8 @@ FIELDS = ("complaint_id", "status", "changed_at", "note")
 def _doc(value):
     if value is None:
         return None
-    text = bytes(value).decode("utf-8", errors="replace")
     try:
-        obj = json.loads(text)
+        obj = json.loads(bytes(value).decode("utf-8"))
     except ValueError:
         return None
     if not isinstance(obj, dict):
