@@ -3,7 +3,7 @@
 A replaceable lexicon (word, pos, lemma, entity, polarity) drives part of
 speech, lemmas, entity tags and sentiment; fixed fallback rules cover words
 it lacks.  These are baselines with the output shape of a trained annotator,
-not trained models; ``custom_annotator`` is where a trained model plugs in.
+not trained models; ``sheaf.operators.models`` trains a tagger and annotates with it.
 
 The lexicon is collapsed to one entry per lower-case word and, when it has a
 checked bounded size, shipped to every task as a literal map column: each

@@ -1,121 +1,105 @@
-"""Running a caller-configured annotation model over text lines.
-
-``custom_annotator`` hands each task's lines, in Arrow batches, to a model
-built once per task by the caller's factory, and emits the sentence
-annotation record (sentence, words, POS, NER, LEMMA, sentiment) per distinct
-sentence of each line.  Any model with an ``annotate(text) -> list[dict]``
-method fits: a trained tagger loaded from a shared path, an ONNX session, or
-the rule model below, which is configured from a lexicon table.
+"""A word tagger trained on labelled words, and sentence annotation with it.
+
+``WordTagger`` learns part of speech, lemma, entity and polarity from how the
+words of a lexicon are written, so it also tags words that the lexicon lacks.
+The caller chooses the features and the labelled words.  Training is one
+aggregate per label over all labelled words; tagging runs once per distinct word.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import pandas as pd
-from pyspark.sql import DataFrame
-from pyspark.sql import types as T
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import HashingTF, StringIndexer
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from sheaf import schemas
 from sheaf.functions import text as X
+from sheaf.operators.annotate import Lexicon, annotate
+
+
+def endings(word: Column) -> Column:
+    """The word itself and its last one to four letters."""
+    return F.concat(F.array(F.concat(F.lit("word "), word)),
+                    F.array(*[F.concat(F.lit(f"{n} "), F.right(word, F.lit(n))) for n in range(1, 5)]))
+
 
-NEGATIONS = ("not", "never", "no")
+def ending_change(word: Column, lemma: Column) -> Column:
+    """How a word becomes its lemma: how many letters go from its end, and which follow."""
+    places = F.sequence(F.lit(0), F.least(F.length(word), F.length(lemma)))
+    kept = F.array_max(F.filter(places, lambda n: F.left(word, n) == F.left(lemma, n)))
+    return F.concat_ws(" ", F.length(word) - kept, F.substring(lemma, kept + 1, F.length(lemma)))
 
 
-class RuleModel:
-    """Lexicon-and-rules annotator with the same rules as the Spark expressions.
+def changed_ending(word: Column, change: Column) -> Column:
+    """Apply an ``ending_change``; a word too short for it stays as it is."""
+    dropped = F.substring_index(change, " ", 1).cast("int")
+    added = F.substring(change, F.instr(change, " ") + 1, F.length(change))
+    return F.when(dropped < F.length(word), F.concat(F.left(word, F.length(word) - dropped), added)).otherwise(word)
 
-    Built from ``{word: {"pos": [...], "lemmas": [...], "entity": str|None,
-    "polarity": int}}`` as produced by ``lexicon_entries``.
+
+class WordTagger:
+    """Naive Bayes over hashed word features, one model per label.
+
+    ``features`` maps a lower-case word to an array of texts.  Without labelled
+    words nothing is learnt, and the annotator's fixed rules apply.
     """
 
-    def __init__(self, table: dict):
-        import regex
-        self.table = table
-        self.token = regex.compile(X.TOKEN_PATTERN)
-        self.number = regex.compile(X.NUMBER_PATTERN)
-        self.title = regex.compile(X.TITLE_PERIOD)
-        self.end = regex.compile(X.SENTENCE_END)
-        self.breaks = regex.compile(X.LINE_BREAK)
-        self.markup = regex.compile(X.MARKUP_SPAN)
-        self.upper = regex.compile(r"^\p{Lu}")
-        self.alnum = regex.compile(r"[\p{L}\p{Nd}]")
-
-    def sentences(self, text: str | None) -> list[str]:
-        if text is None:
-            return []
-        text = self.markup.sub("", text)
-        for entity, char in X.ENTITIES:
-            text = text.replace(entity, char)
-        marked = self.title.sub(lambda m: m.group(1) + "\ue000", text)
-        marked = self.end.sub(lambda m: m.group(1) + "\ue001", marked)
-        marked = self.breaks.sub("\ue001", marked).replace("\ue000", ".")
-        parts = (p.strip(" \t\n\x0b\x0c\r") for p in marked.split("\ue001"))
-        return [p for p in parts if p]
-
-    def _pos(self, tok: str) -> str:
-        if self.number.match(tok):
-            return "CD"
-        if self.upper.match(tok):
-            return "NNP"
-        if not self.alnum.search(tok):
-            return "SYM"
-        return "NN"
-
-    def annotate_sentence(self, sentence: str) -> dict:
-        toks = self.token.findall(sentence)
-        pos, lemma, ner, score = set(), set(), set(), 0
-        for i, t in enumerate(toks):
-            e = self.table.get(t.lower())
-            prev = toks[i - 1] if i else None
-            if e:
-                pos.update((t, p) for p in e["pos"])
-                lemma.update((t, m) for m in e["lemmas"])
-            else:
-                pos.add((t, self._pos(t)))
-                lemma.add((t, t.lower()))
-            if self.number.match(t):
-                ner.add((t, "MONEY" if prev == "$" else "NUMBER"))
-            else:
-                ner.add((t, (e or {}).get("entity") or "O"))
-            p = (e or {}).get("polarity") or 0
-            score += -p if prev is not None and prev.lower() in NEGATIONS else p
-        cls = 0 if score <= -2 else 1 if score == -1 else 2 if score == 0 else 3 if score == 1 else 4
-
-        def pairs(values, name):
-            ordered = sorted(values, key=lambda x: (x[0].encode("utf-8"), x[1].encode("utf-8")))
-            return [{"word": w, name: v} for w, v in ordered]
-
-        return {"sentence": sentence,
-                "words": sorted(set(toks), key=lambda x: x.encode("utf-8")),
-                "POS": pairs(pos, "pos"), "NER": pairs(ner, "ner"),
-                "LEMMA": pairs(lemma, "lemma"), "sentiment": cls}
-
-    def annotate(self, text: str | None) -> list[dict]:
-        seen, out = set(), []
-        for s in self.sentences(text):
-            if s not in seen:
-                seen.add(s)
-                out.append(self.annotate_sentence(s))
-        return out
-
-
-def custom_annotator(lines: DataFrame, model_factory: Callable[[], object],
-                     key: str = "line_id", text: str = "value") -> DataFrame:
-    """Annotate every line with a model built once per task by ``model_factory``."""
-    key_type = lines.schema[key].dataType
-    out_schema = T.StructType([T.StructField(key, key_type, True),
-                               *schemas.SENTENCE_ANNOTATION.fields])
-    names = [f.name for f in out_schema.fields]
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = model_factory()
-        for pdf in batches:
-            rows = []
-            for k, t in zip(pdf[key], pdf[text]):
-                value = None if t is None or (isinstance(t, float) and pd.isna(t)) else t
-                for rec in model.annotate(value):
-                    rows.append({key: k, **rec})
-            yield pd.DataFrame(rows, columns=names)
-
-    return lines.select(key, text).mapInPandas(run, out_schema)
+    LABELS = ("pos", "change", "entity", "polarity")
+
+    def __init__(self, features: Callable[[Column], Column] = endings, buckets: int = 1 << 12, smoothing: float = 0.01):
+        self.features = features
+        self.hashing = HashingTF(numFeatures=buckets, binary=True, inputCol="__parts", outputCol="__features")
+        self.smoothing = smoothing
+        self.models: dict[str, tuple] = {}
+
+    def _with_features(self, words: DataFrame) -> DataFrame:
+        return self.hashing.transform(words.withColumn("__parts", self.features(F.col("word"))))
+
+    def fit(self, labelled: DataFrame) -> WordTagger:
+        """Learn from rows of (word, pos, lemma, entity, polarity); a null label is no example."""
+        word = F.lower("word")
+        known = labelled.where(F.length("word") > 0).select(
+            word.alias("word"), "pos", ending_change(word, F.lower("lemma")).alias("change"),
+            F.coalesce("entity", F.lit("O")).alias("entity"),
+            F.coalesce("polarity", F.lit(0)).cast("int").cast("string").alias("polarity"))
+        examples = self._with_features(known)
+        self.models = {}
+        for label in self.LABELS:
+            rows = examples.where(F.col(label).isNotNull()).select(label, "__features")
+            if rows.isEmpty():
+                continue
+            index = StringIndexer(inputCol=label, outputCol="__label").fit(rows)
+            model = NaiveBayes(featuresCol="__features", labelCol="__label", predictionCol=f"__{label}",
+                               rawPredictionCol="", probabilityCol="", smoothing=self.smoothing)
+            self.models[label] = (index.labels, model.fit(index.transform(rows)))
+        return self
+
+    def entries(self, words: DataFrame) -> DataFrame:
+        """Lexicon entries for every row of ``word``."""
+        tagged = self._with_features(words)
+        found = {}
+        for label in self.LABELS:
+            found[label] = F.lit(None).cast("string")
+            if label in self.models:
+                labels, model = self.models[label]
+                tagged = model.transform(tagged)
+                found[label] = F.get(F.array(*map(F.lit, labels)), F.col(f"__{label}").cast("int"))
+        lemma = F.coalesce(changed_ending(F.col("word"), found["change"]), F.col("word"))
+        return tagged.select(
+            "word", F.array(F.coalesce(found["pos"], F.lit("NN"))).alias("pos"), F.array(lemma).alias("lemmas"),
+            F.nullif(found["entity"], F.lit("O")).alias("entity"), found["polarity"].cast("int").alias("polarity"))
+
+
+def annotate_with_tagger(sentences: DataFrame, keys: list[str], sentence: str, tagger: WordTagger) -> DataFrame:
+    """Annotate sentences by a trained tagger; numbers and symbols follow fixed rules.
+
+    ``keys`` and the sentence identify a row.
+    """
+    words = sentences.select(F.explode(F.transform(X.tokens(F.col(sentence)), F.lower)).alias("word"))
+    spelt = words.where(F.col("word").rlike(r"\p{L}")).distinct()
+    entries = tagger.entries(spelt) if tagger.models else spelt.where("false").select(
+        "word", F.array("word").alias("pos"), F.array("word").alias("lemmas"),
+        F.col("word").alias("entity"), F.lit(0).alias("polarity"))
+    return annotate(sentences, keys, sentence, Lexicon(entries, None))

@@ -192,11 +192,14 @@ def global_quantiles(df: DataFrame, value: str, probs=DEFAULT_PROBS,
     return [row[f"q{i}"] for i in range(len(probs))]
 
 
-def histogram(df: DataFrame, value: str, bins: int | None = None) -> DataFrame:
+def histogram(df: DataFrame, value: str, bins: int | None = None,
+              span: tuple[float, float] | None = None, edges: list[float] | None = None) -> DataFrame:
     """Equal-width histogram; default ceil(log2(n) + 1) bins; last bin closed; empty bins kept.
 
     Bin i covers [lo + i*width, lo + (i+1)*width); the maximum goes to the last
-    bin.  When all values are equal they fall in bin 0.
+    bin.  When all values are equal they fall in bin 0.  ``span`` sets lo and hi
+    instead of the extremes, and ``edges`` gives the rising bin edges themselves.
+    Values outside count in no bin, though ``frequency`` is the share of all values.
     """
     spark = df.sparkSession
     n, lo, hi = column_extent(df, value)
@@ -207,9 +210,12 @@ def histogram(df: DataFrame, value: str, bins: int | None = None) -> DataFrame:
                            T.StructField("frequency", T.DoubleType())])
     if n == 0:
         return spark.createDataFrame([], schema)
+    v = finite(F.col(value))
+    if edges is not None:
+        return _edge_histogram(df, v, sorted(edges), n)
     k = bins or int(math.ceil(math.log2(n) + 1))
+    lo, hi = span or (lo, hi)
     width = (hi - lo) / k
-    v = finite(F.col(value))
     lit_lo, lit_w = F.lit(float(lo)), F.lit(float(width))
     if width > 0:
         guess = F.floor((v - lit_lo) / lit_w).cast("int")
@@ -218,7 +224,7 @@ def histogram(df: DataFrame, value: str, bins: int | None = None) -> DataFrame:
         idx = F.least(F.greatest(guess, F.lit(0)), F.lit(k - 1))
     else:
         idx = F.lit(0)
-    counts = (df.where(v.isNotNull()).groupBy(idx.alias("bin"))
+    counts = (df.where(v.between(float(lo), float(hi))).groupBy(idx.alias("bin"))
               .agg(F.count(F.lit(1)).alias("count")))
     edges = spark.range(k).select(
         F.col("id").cast("int").alias("bin"),
@@ -230,6 +236,18 @@ def histogram(df: DataFrame, value: str, bins: int | None = None) -> DataFrame:
                     (F.coalesce("count", F.lit(0)) / F.lit(float(n))).alias("frequency")))
 
 
+def _edge_histogram(df: DataFrame, value: Column, edges: list[float], n: int) -> DataFrame:
+    """Counts between explicit edges, all in one aggregate."""
+    last = len(edges) - 2
+    pairs = list(zip(edges, edges[1:]))
+    inside = [(value >= lo) & ((value <= hi) if i == last else (value < hi)) for i, (lo, hi) in enumerate(pairs)]
+    counts = df.agg(*[F.count_if(c).alias(f"c{i}") for i, c in enumerate(inside)])
+    return counts.select(F.inline(F.array(*[
+        F.struct(F.lit(i).alias("bin"), F.lit(float(lo)).alias("lower"), F.lit(float(hi)).alias("upper"),
+                 F.col(f"c{i}").alias("count"), (F.col(f"c{i}") / F.lit(float(n))).alias("frequency"))
+        for i, (lo, hi) in enumerate(pairs)])))
+
+
 def quantile_buckets(df: DataFrame, value: str, probs=DEFAULT_PROBS,
                      largest: int | None = None) -> Column:
     """Bucket = number of cut points (quantiles of the column) at or below the value."""
@@ -249,15 +267,16 @@ def value_buckets(df: DataFrame, value: str, count: int = 10) -> Column:
     return F.least(F.greatest(raw, F.lit(0)), F.lit(count - 1)).cast("int")
 
 
-def rescale(df: DataFrame, value: str, clamp: bool = False) -> Column:
-    """Min-max rescale to [0, 1]; a constant column maps to 0."""
+def rescale(df: DataFrame, value: str, clamp: bool = False, to: tuple[float, float] = (0.0, 1.0)) -> Column:
+    """Min-max rescale to the range ``to``, which may fall; a constant column maps to its start."""
     _, lo, hi = column_extent(df, value)
+    start, end = map(float, to)
     if lo is None or hi == lo:
-        return F.lit(0.0)
+        return F.lit(start)
     scaled = (F.col(value) - F.lit(float(lo))) / F.lit(float(hi - lo))
     if clamp:
         scaled = F.least(F.greatest(scaled, F.lit(0.0)), F.lit(1.0))
-    return scaled
+    return scaled if (start, end) == (0.0, 1.0) else F.lit(start) + scaled * F.lit(end - start)
 
 
 def threshold_buckets(value: Column, cuts: list[float]) -> Column:

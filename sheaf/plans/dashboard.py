@@ -269,16 +269,20 @@ def top_groups(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
                          k, ["product", "complaints"])
 
 
-def grouped_table(spark: SparkSession, tables_dir: str, size: int = 10) -> DataFrame:
-    """The detail table: limit first by (company, product, id, date), then section by company."""
+def grouped_table(spark: SparkSession, tables_dir: str, size: int = 10,
+                  descending: bool = False) -> DataFrame:
+    """The detail table: limit first by (company, product, id, date), then section by company.
+
+    ``descending`` takes and sorts the rows from the other end; nulls stay last.
+    """
     cf = dashboard(spark, tables_dir)
-    limit_order = [F.col("company").asc_nulls_last(), F.col("product").asc_nulls_last(),
-                   F.col("complaint_id").asc_nulls_last(),
-                   F.col("received_date").asc_nulls_last(), F.col("issue").asc_nulls_last()]
+
+    def order(*names: str) -> list[Column]:
+        return [F.col(c).desc_nulls_last() if descending else F.col(c).asc_nulls_last() for c in names]
+
+    limit_order = order("company", "product", "complaint_id", "received_date", "issue")
     chosen = cf.rows(DASHBOARD_SELECTION).orderBy(*limit_order).limit(size)
-    final_order = [F.col("company").asc_nulls_last(), F.col("received_date").asc_nulls_last(),
-                   F.col("complaint_id").asc_nulls_last(), F.col("product").asc_nulls_last(),
-                   F.col("issue").asc_nulls_last()]
+    final_order = order("company", "received_date", "complaint_id", "product", "issue")
     out = ranking.number_rows(chosen, final_order,
                               ["position", "company", "product", "issue", "received_date",
                                "complaint_id"])
@@ -327,12 +331,22 @@ def adjacent_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return series.where(F.col("previous_month").isNotNull())
 
 
-def calendar_spine(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Monthly counts per company with every month of its span, gaps as zero."""
+def calendar_spine(spark: SparkSession, tables_dir: str, step: int = 1) -> DataFrame:
+    """Monthly counts per company with every month of its span, gaps as zero.
+
+    ``step`` counts periods of so many months instead, the first of a year from
+    January; it must divide 12.
+    """
+    if step < 1 or 12 % step:
+        raise ValueError("step must divide 12")
     counts = _company_months(spark, tables_dir)
+    if step > 1:
+        month = F.col("month")
+        start = F.add_months(month, -((F.month(month) - 1) % step))
+        counts = counts.groupBy("company", start.alias("month")).agg(F.sum("complaints").alias("complaints"))
     spans = counts.groupBy("company").agg(F.min("month").alias("lo"), F.max("month").alias("hi"))
     spine = spans.select("company", F.explode(
-        F.sequence("lo", "hi", F.expr("INTERVAL 1 MONTH"))).alias("month"))
+        F.sequence("lo", "hi", F.make_ym_interval(F.lit(0), F.lit(step)))).alias("month"))
     return (spine.join(counts, ["company", "month"], "left")
             .select("company", "month", F.coalesce("complaints", F.lit(0)).alias("complaints")))
 
@@ -343,9 +357,13 @@ def _product_layers(spark, tables_dir) -> DataFrame:
             .groupBy(month.alias("month"), "product").agg(F.count(F.lit(1)).alias("y")))
 
 
-def stacked_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Product layers per month; y0 is the sum of earlier layers (product order, null last)."""
-    w = (Window.partitionBy("month").orderBy(F.col("product").asc_nulls_last())
+def stacked_series(spark: SparkSession, tables_dir: str, reverse: bool = False) -> DataFrame:
+    """Product layers per month; y0 is the sum of earlier layers.
+
+    Layers lie in product order, null last, or with ``reverse`` the other way round.
+    """
+    order = F.col("product").desc_nulls_first() if reverse else F.col("product").asc_nulls_last()
+    w = (Window.partitionBy("month").orderBy(order)
          .rowsBetween(Window.unboundedPreceding, -1))
     return (_product_layers(spark, tables_dir)
             .select("month", "product", "y",

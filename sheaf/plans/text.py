@@ -17,6 +17,7 @@ from sheaf import schemas
 from sheaf.functions import text as X
 from sheaf.functions.dates import utc_date, week_start_sunday
 from sheaf.operators.annotate import Lexicon, annotate
+from sheaf.operators.models import WordTagger, annotate_with_tagger
 from sheaf.operators.ranking import top_k
 from sheaf.session import fresh_path
 from sheaf.sources import files
@@ -224,26 +225,15 @@ def time_buckets(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- a caller-configured model -----------------------------------------------------------
 
-def custom_annotator(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Annotate every text line with a model object built once per task.
+def custom_annotator(spark: SparkSession, tables_dir: str, tagger: WordTagger | None = None) -> DataFrame:
+    """Annotate every text line with a trained word tagger.
 
-    The model here is the rule model configured from the lexicon table (a
-    bounded lookup, collected once and shipped with the task closure); a
-    trained model plugs in through the same factory.
+    ``tagger`` may bring other features or training rows; by default one is
+    trained on word endings of the lexicon table.
     """
-    from sheaf.operators.annotate import LEXICON_MAP_LIMIT, lexicon_entries
-    from sheaf.operators.models import RuleModel, custom_annotator as run_model
-    rows = (lexicon_entries(read_table(spark, tables_dir, "lexicon"))
-            .limit(LEXICON_MAP_LIMIT + 1).collect())
-    if len(rows) > LEXICON_MAP_LIMIT:
-        raise ValueError("lexicon too large to configure the per-task rule model")
-    table = {r["word"]: {"pos": list(r["pos"]), "lemmas": list(r["lemmas"]),
-                         "entity": r["entity"], "polarity": r["polarity"]} for r in rows}
-
-    def factory():
-        return RuleModel(table)
-
-    return run_model(text_lines_spread(spark, tables_dir), factory)
+    tagger = tagger or WordTagger().fit(read_table(spark, tables_dir, "lexicon"))
+    sentences = distinct_sentences(text_lines_spread(spark, tables_dir))
+    return annotate_with_tagger(sentences, ["line_id"], "sentence", tagger)
 
 
 # -- SQL statements of the results (DuckDB) ---------------------------------------------------------------

@@ -29,6 +29,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
+def any_path(spark: SparkSession, pattern: str) -> bool:
+    """Whether any file or folder matches ``pattern``."""
+    p, fs = _hadoop_path(spark, pattern)
+    return bool(fs.globStatus(p))
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     p, fs = _hadoop_path(spark, path)
     return str(fs.makeQualified(p).toString()).rstrip("/")

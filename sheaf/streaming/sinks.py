@@ -1,22 +1,24 @@
 """Durable, restartable stream sinks.
 
 ``BatchFolderSink`` is a ``foreachBatch`` writer that makes each micro-batch
-idempotent: batch N is written into its own folder ``batch_id=N`` through
-Spark's commit protocol, and a batch whose folder already holds a committed
-write (``_SUCCESS``) is skipped when the engine replays it after a restart.
-With the query's checkpoint recording progress, a stop and restart neither
-loses nor repeats rows.  Empty batches write nothing.  The sink never
-deletes anything.
+idempotent.  Every attempt at a batch writes a folder of its own under ``rows``;
+once it is complete, one small file under ``commits`` names it.  A batch with such
+a file is skipped when the engine replays it after a restart, and readers
+see only attempts that are named there, so what a stopped attempt left
+behind is never read.  With the query's checkpoint recording progress, a stop
+and restart neither loses nor repeats rows.  Empty batches write nothing.
+The sink never deletes anything.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheaf.sources.files import path_exists
+from sheaf.sources.files import any_path
 
 
 class BatchFolderSink:
@@ -29,36 +31,45 @@ class BatchFolderSink:
         self.on_batch = on_batch
         self.schema = None
 
-    def batch_path(self, batch_id: int) -> str:
-        return f"{self.path}/batch_id={batch_id}"
+    def _commit_path(self, batch_id: int) -> str:
+        return f"{self.path}/commits/batch_id={batch_id}"
+
+    def _write(self, rows: DataFrame, batch_id: int) -> None:
+        attempt = f"attempt-{uuid.uuid4().hex}"
+        rows.write.format(self.fmt).save(f"{self.path}/rows/batch_id={batch_id}/attempt={attempt}")
+        # One row in one file: the rename that publishes it is the commit.
+        name = rows.sparkSession.range(0, 1, 1, 1).select(F.lit(attempt).alias("attempt"))
+        name.write.mode("append").parquet(self._commit_path(batch_id))
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
-        target = self.batch_path(batch_id)
-        if path_exists(batch.sparkSession, f"{target}/_SUCCESS"):
+        if any_path(batch.sparkSession, f"{self._commit_path(batch_id)}/part-*"):
             return
         if batch.isEmpty():
             return
         out = self.transform(batch) if self.transform else batch
         if self.on_batch is None:
-            out.write.mode("append").format(self.fmt).save(target)
+            self._write(out, batch_id)
             return
         # The rows are used twice, by the hook and by the write.
         out = out.persist()
         try:
             self.on_batch(out, batch_id)
-            out.write.mode("append").format(self.fmt).save(target)
+            self._write(out, batch_id)
         finally:
             out.unpersist()
 
     def read(self, spark: SparkSession, schema=None) -> DataFrame:
         """Everything committed so far (with the ``batch_id`` column); no rows before the first write."""
-        if not path_exists(spark, self.path) and (schema or self.schema) is not None:
+        committed = any_path(spark, f"{self.path}/commits/*/part-*")
+        if not committed and (schema or self.schema) is not None:
             empty = spark.createDataFrame([], schema or self.schema)
             return empty.withColumn("batch_id", F.lit(0))
         reader = spark.read.format(self.fmt)
         if schema is not None:
             reader = reader.schema(schema)
-        return reader.load(self.path)
+        commits = (spark.read.schema("attempt string, batch_id int").parquet(f"{self.path}/commits")
+                   .groupBy("batch_id").agg(F.min("attempt").alias("attempt")))
+        return reader.load(f"{self.path}/rows").join(commits, ["batch_id", "attempt"], "left_semi").drop("attempt")
 
 
 def run_available(stream: DataFrame, sink: BatchFolderSink, checkpoint: str,

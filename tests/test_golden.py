@@ -91,3 +91,17 @@ def test_histogram_and_box(cf):
     box = stats.box_summary(keyed, ["g"], "amount").first()
     assert (box["q1"], box["median"], box["q3"]) == (22.5, 35.0, 55.0)
     assert (box["whisker_low"], box["whisker_high"], box["outliers"]) == (10.0, 60.0, 1)
+
+
+def test_histogram_with_a_given_range_or_edges(cf):
+    counts = [r["count"] for r in stats.histogram(cf.base, "amount", bins=2, span=(10, 40)).orderBy("bin").collect()]
+    assert counts == [2, 2]
+    rows = stats.histogram(cf.base, "amount", edges=[10, 20, 60]).orderBy("bin").collect()
+    assert [(r["lower"], r["upper"], r["count"]) for r in rows] == [(10, 20, 1), (20, 60, 4)]
+    assert rows[1]["frequency"] == pytest.approx(4 / 6)
+
+
+def test_rescale_to_a_given_range(cf):
+    scaled = cf.base.select("complaint_id", stats.rescale(cf.base, "amount", to=(100, 2)).alias("y"))
+    got = _map(scaled, "complaint_id", "y")
+    assert (got["1"], got["5"], got["6"]) == (100, 2, pytest.approx(90))

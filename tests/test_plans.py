@@ -36,13 +36,8 @@ def test_annotation_does_not_shuffle(spark):
 @pytest.mark.parametrize("job", [
     D.count_by_month, D.top_rows, D.share_of_total, D.calendar_spine, D.hierarchy_totals,
     P.quantiles, P.box_summary, M.latest_status, M.flow_matrix,
-    TX.annotate_sentences, TX.narrative_annotation, TX.entity_tags,
+    TX.annotate_sentences, TX.narrative_annotation, TX.entity_tags, TX.custom_annotator,
 ])
 def test_no_python_workers(spark, job):
     plan = _plan(job(spark, tables_dir("sf0.01")))
     assert not any(node in plan for node in PYTHON_NODES)
-
-
-def test_only_the_model_runner_uses_python(spark):
-    plan = _plan(TX.custom_annotator(spark, tables_dir("sf0.01")))
-    assert "MapInPandas" in plan

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 from conftest import norm, tables_dir
 from sheaf.plans import text as TX
 from sheaf.streaming import jobs as J
+from sheaf.streaming.sinks import BatchFolderSink
 
 
 def _write_parts(src_dir: str, table: str, parts: int, folder: str, only=None) -> str:
@@ -71,3 +72,27 @@ def test_text_source_lands_every_line_once(spark):
     got = J.stream_text_source(spark, src).collect()
     want = spark.read.parquet(f"{src}/complaint_text.parquet").select("line_id", "value").collect()
     assert sorted(map(norm, got), key=repr) == sorted(map(norm, want), key=repr)
+
+
+def test_replayed_batch_replaces_what_a_stopped_attempt_left(spark, tmp_path):
+    sink = BatchFolderSink(f"{tmp_path}/out")
+    batch = spark.range(5)
+    sink.schema = batch.schema
+    assert sink.read(spark).count() == 0
+    # A job that stopped after its rows were written, but before they were committed.
+    batch.write.parquet(f"{tmp_path}/out/rows/batch_id=0/attempt=attempt-stopped")
+    assert sink.read(spark).count() == 0
+    for batch_id in (0, 0, 1):
+        sink(batch, batch_id)
+    assert sorted((r["batch_id"], r["id"]) for r in sink.read(spark).collect()) == [(b, i) for b in (0, 1) for i in range(5)]
+
+
+def test_tail_and_preview_hold_decoded_messages(spark):
+    src = tables_dir("odd")
+    messages = J.decoded_messages(spark.read.parquet(f"{src}/broker_messages.parquet"))
+    want = sorted((norm(r) for r in messages.collect()), key=repr)
+    assert sorted((norm(r) for r in J.keyed_stream_tail(spark, src).collect()), key=repr) == want
+    # The table is one file, so it is one batch.
+    places = ["topic", "partition", "offset"]
+    first = [norm(r) for r in messages.select(*places).orderBy(*places).limit(10).collect()]
+    assert sorted((norm(r) for r in J.stream_preview(spark, src).select(*places).collect()), key=repr) == sorted(first, key=repr)

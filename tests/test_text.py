@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 import text_rules as R
 from conftest import norm, tables_dir
+from sheaf.operators.models import WordTagger
 from sheaf.plans import text as TX
 
 
@@ -129,11 +130,35 @@ def test_annotation_json_round_trips(spark):
     assert list(keys) == ["sentence", "words", "POS", "NER", "LEMMA", "sentiment"]
 
 
-def test_custom_annotator_with_rule_model_equals_expressions(spark):
+def _labelled(spark, rows):
+    return spark.createDataFrame(rows, "word string, pos string, lemma string, entity string, polarity int")
+
+
+def test_tagger_learns_endings_from_its_training_rows(spark):
+    # made-up labelled words for the test
+    verbs = [(w + "ed", "VBD", w, None, -1) for w in ("walk", "talk", "call", "fail", "load")]
+    nouns = [(w + "s", "NNS", w, "O", 0) for w in ("cat", "loan", "bank", "fee", "card")]
+    odd = [(None, "X", "x", None, 9), ("", "X", "", None, 9), ("lemmaless", "JJ", None, None, None)]
+    words = spark.createDataFrame([("jumped",), ("dogs",), ("ed",)], "word string")
+
+    def tags(rows):
+        found = WordTagger().fit(_labelled(spark, rows)).entries(words).collect()
+        return {r["word"]: (r["pos"], r["lemmas"], r["polarity"]) for r in found}
+
+    got = tags(verbs + nouns + odd)
+    assert got["jumped"] == (["VBD"], ["jump"], -1) and got["dogs"] == (["NNS"], ["dog"], 0)
+    other = tags([(w, "JJ", w, None, 1) for w, *_ in verbs] + nouns)
+    assert other["jumped"] == (["JJ"], ["jumped"], 1) and other["dogs"] == got["dogs"]
+
+
+def test_custom_annotator_tags_the_same_sentences(spark):
     path = tables_dir("odd")
-    got = {norm(r) for r in TX.custom_annotator(spark, path).collect()}
-    want = {norm(r) for r in TX.annotate_sentences(spark, path).collect()}
-    assert got == want
+    lexicon = spark.read.parquet(f"{path}/lexicon.parquet")
+    want = sorted(norm((r["line_id"], r["sentence"], r["words"])) for r in TX.annotate_sentences(spark, path).collect())
+    for tagger in (None, WordTagger().fit(lexicon.limit(0))):
+        got = TX.custom_annotator(spark, path, tagger).collect()
+        assert sorted(norm((r["line_id"], r["sentence"], r["words"])) for r in got) == want
+        assert all({p["word"] for p in r["POS"]} == set(r["words"]) for r in got)
 
 
 def test_join_form_for_large_lexicons_equals_map_form(spark):
