@@ -17,8 +17,12 @@ partial hash aggregate combines them before the exchange.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+import pickle
+from collections.abc import Callable, Iterator, Mapping
+from dataclasses import dataclass
 
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -26,6 +30,26 @@ from pyspark.sql import types as T
 from sheaf.operators.selection import Selection
 
 
+# Keys whose states a task holds before it hands them on.
+PENDING_STATES = 10_000
+
+
+@dataclass(frozen=True)
+class Reducer:
+    """An aggregate with a state of the caller's own.
+
+    ``update(state, *values)`` takes in one row and ``merge(state, other)`` a state
+    from elsewhere; both return the new state.  Rows come in no order.
+    ``finish(state)`` gives the values of the result's columns, declared in ``columns``.
+    """
+
+    start: Callable[[], object]
+    update: Callable[..., object]
+    merge: Callable[[object, object], object]
+    finish: Callable[[object], tuple]
+    columns: str
+
+
 class CrossFilter:
     """A base table with named dimensions.
 
@@ -102,6 +126,46 @@ class CrossFilter:
         aggs = [c.alias(n) for n, c in reducer(passes).items()]
         return self.base.groupBy(self._keys[dim].alias(key_name or dim)).agg(*aggs)
 
+    def group_fold(self, dim: str, selection: Selection, values: list[str], reducer: Reducer) -> DataFrame:
+        """Group with a ``Reducer`` over the rows passing every filter but the dimension's own.
+
+        Every task folds its rows first, so only states are shuffled: a key's
+        rows never meet in one task, only its one state per input task.  Every
+        base key has a row; where no row passes, it holds the start state.
+        """
+        key_type = self.base.select(self._keys[dim].alias(dim)).schema[dim].dataType.simpleString()
+
+        def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            states, kind = {}, None
+
+            def held() -> pa.RecordBatch:
+                return pa.RecordBatch.from_arrays(
+                    [pa.array(list(states), kind), pa.array(map(pickle.dumps, states.values()), pa.binary())], [dim, "state"])
+
+            for batch in batches:
+                kind = batch.column(0).type
+                for key, passes, *row in zip(*(column.to_pylist() for column in batch.columns)):
+                    if key not in states:
+                        states[key] = reducer.start()
+                    if passes:
+                        states[key] = reducer.update(states[key], *row)
+                if len(states) > PENDING_STATES:
+                    yield held()
+                    states = {}
+            if states:
+                yield held()
+
+        def whole(key: tuple, parts: pd.DataFrame) -> pd.DataFrame:
+            state = reducer.start()
+            for part in parts["state"]:
+                state = reducer.merge(state, pickle.loads(part))
+            return pd.DataFrame([(parts[dim].iloc[0], *reducer.finish(state))])
+
+        passes = F.coalesce(self.selected_except(selection, dim), F.lit(False))
+        rows = self.base.select(self._keys[dim].alias(dim), passes.alias("__passes"), *values)
+        return (rows.mapInArrow(partial, f"`{dim}` {key_type}, state binary")
+                .groupBy(dim).applyInPandas(whole, f"`{dim}` {key_type}, {reducer.columns}"))
+
     def facets(self, selection: Selection, dims: list[str] | None = None,
                value: Column | None = None, key_text: Mapping[str, Callable] | None = None
                ) -> DataFrame:

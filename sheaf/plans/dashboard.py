@@ -19,7 +19,7 @@ from sheaf import schemas
 from sheaf.functions.dates import quarter_start
 from sheaf.operators import ranking
 from sheaf.operators.complaints import received_month
-from sheaf.operators.facets import CrossFilter
+from sheaf.operators.facets import CrossFilter, Reducer
 from sheaf.operators.selection import ANY, Cell, Range, Rectangle, Selection, fold_clicks
 from sheaf.plans.etl import MONTHLY_ROWS_CTE, complaint_rows, watchlist_rows
 from sheaf.session import fresh_path
@@ -383,13 +383,26 @@ def stacked_shares(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- custom aggregates ---------------------------------------------------------
 
+def latest_ids(count: int) -> Reducer:
+    """The ids of the ``count`` latest complaints, latest first; larger ids first on a tie."""
+    def latest(rows: list) -> list:
+        return sorted(rows, reverse=True)[:count]
+
+    def update(state: list, received, complaint_id) -> list:
+        return state if received is None or complaint_id is None else latest([*state, (received, complaint_id)])
+
+    return Reducer(start=list, update=update, merge=lambda state, other: latest(state + other),
+                   finish=lambda state: ([complaint_id for _, complaint_id in state],),
+                   columns="latest_complaint_ids array<string>")
+
+
 def custom_reduce(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """A caller-defined aggregate per company under the dashboard selection.
+    """Caller-defined aggregates per company under the dashboard selection.
 
-    The reducer's state is a set of mergeable built-in aggregates, so it is
-    combined map-side before the shuffle like any other aggregate: selected
-    complaints, distinct products and states among them, first and last
-    received date, the latest complaint id, and the share of selected rows.
+    Built-in aggregates give the selected complaints, distinct products and
+    states among them, first and last received date, the latest complaint id,
+    and the share of selected rows; a reducer with its own state gives the ids
+    of the three latest complaints.  Both are combined before the shuffle.
     """
     cf = dashboard(spark, tables_dir)
 
@@ -408,7 +421,9 @@ def custom_reduce(spark: SparkSession, tables_dir: str) -> DataFrame:
             "selected_share": F.try_divide(F.count_if(passes), F.count(F.lit(1))),
         }
 
-    return cf.group_reduce("company", DASHBOARD_SELECTION, reducer)
+    built_in = cf.group_reduce("company", DASHBOARD_SELECTION, reducer)
+    latest = cf.group_fold("company", DASHBOARD_SELECTION, ["received_date", "complaint_id"], latest_ids(3))
+    return built_in.join(latest, "company", "left")
 
 
 def response_shares(spark: SparkSession, tables_dir: str) -> DataFrame:

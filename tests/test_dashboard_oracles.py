@@ -7,6 +7,7 @@ and repeated keys.
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from sheaf.plans import dashboard as D
 from sheaf.plans import etl as E
@@ -103,3 +104,23 @@ def test_cube_gives_the_same_facets(spark, folder):
     assert sorted_rows(cube.total_excluding(sel, sel.dimensions()).collect()) == \
         sorted_rows(raw.total_excluding(sel, sel.dimensions()).collect())
     assert sorted_rows(cube.cardinality().collect()) == sorted_rows(raw.cardinality().collect())
+
+
+def test_series_and_table_options(spark):
+    path = tables_dir("sf0.01")
+    monthly, quarterly = D.calendar_spine(spark, path), D.calendar_spine(spark, path, step=3)
+    assert {r["m"] for r in quarterly.select(F.month("month").alias("m")).distinct().collect()} <= {1, 4, 7, 10}
+    in_quarters = monthly.groupBy("company", F.trunc("month", "quarter").alias("month")).agg(F.sum("complaints").alias("n"))
+    assert sorted(map(tuple, quarterly.collect())) == sorted(map(tuple, in_quarters.collect()))
+    layers = {(r["month"], r["product"]): (r["y"], r["y0"]) for r in D.stacked_series(spark, path).collect()}
+    heights = {}
+    for (month, _), (y, _) in layers.items():
+        heights[month] = heights.get(month, 0) + y
+    for r in D.stacked_series(spark, path, reverse=True).collect():
+        y, y0 = layers[r["month"], r["product"]]
+        assert r["y0"] == heights[r["month"]] - y - y0
+    last = D.grouped_table(spark, path, size=3, descending=True).orderBy("position").collect()
+    everything = [r["section"] for r in D.grouped_table(spark, path, size=1_000_000).collect()]
+    assert [r["section"] for r in last] == sorted(everything, reverse=True)[:3]
+    latest = {r["company"]: r for r in D.custom_reduce(spark, path).collect()}
+    assert all((r["latest_complaint_ids"] or [None])[0] == r["latest_complaint_id"] for r in latest.values())

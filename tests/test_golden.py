@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from sheaf.operators import stats
 from sheaf.operators.complaints import monthly_complaints, received_month
-from sheaf.operators.facets import CrossFilter
+from sheaf.operators.facets import CrossFilter, Reducer
 from sheaf.operators.ranking import top_n_others
 from sheaf.operators.selection import Selection
 
@@ -105,3 +105,15 @@ def test_rescale_to_a_given_range(cf):
     scaled = cf.base.select("complaint_id", stats.rescale(cf.base, "amount", to=(100, 2)).alias("y"))
     got = _map(scaled, "complaint_id", "y")
     assert (got["1"], got["5"], got["6"]) == (100, 2, pytest.approx(90))
+
+
+def test_reducer_with_its_own_state(cf):
+    def largest(values):
+        return sorted(values, reverse=True)[:2]
+
+    two = Reducer(list, lambda state, amount: largest([*state, amount]), lambda a, b: largest(a + b),
+                  lambda state: (state, len(state)), "largest array<double>, n int")
+    found = cf.group_fold("company", SEL, ["amount"], two)
+    assert _map(found, "company", "largest") == {"A": [60.0, 10.0], "B": [30.0], "C": []}
+    months = cf.group_fold("month", SEL, ["amount"], two)
+    assert _map(months, "month", "n")[None] == 1 and months.count() == 5
