@@ -24,9 +24,14 @@ def _without(docs: DataFrame, decisions: DataFrame) -> DataFrame:
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents in an identifiable language: those without a single letter go."""
+    """Documents in an identifiable language: those without a single letter go.
+
+    Without labels to learn from, no language can be named, but the same documents stay.
+    """
     text_batches(spark)
     model = language.fit(docs.where(~language.held_out()))
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
     found = language.language_of(model, F.col("text"))["lang"]
     return docs.where(found != language.UNDETERMINED)
 

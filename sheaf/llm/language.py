@@ -167,17 +167,20 @@ def fit(labelled: DataFrame, rows_per_language: int = 1000, longest: int = 20_00
         text_column: str = "text", language_column: str = "lang") -> LanguageModel:
     """Fit on a random sample of about ``rows_per_language`` labelled texts of each language.
 
-    The sample is what bounds the work: it leaves out texts of more than
-    ``longest`` characters, and rows without a text or a label.  With one
-    language every lettered text is in it; with none, all are undetermined.
+    The sample is what bounds the work.  Texts of more than ``longest``
+    characters are cut, and each piece may be drawn like a text of its own;
+    rows without a text or a label teach nothing.  With one language every
+    lettered text is in it; with none, all are undetermined.
     """
     rows = labelled.select(F.col(text_column).alias("text"), F.col(language_column).alias("lang")).where(
-        F.col("lang").isNotNull() & F.col("text").isNotNull() & (F.length("text") <= longest))
-    counts = {row["lang"]: row["count"] for row in rows.groupBy("lang").count().collect()}
+        F.col("lang").isNotNull() & F.col("text").isNotNull())
+    pieces = F.greatest(F.ceil(F.length("text") / longest), F.lit(1)).cast("int")
+    counts = {row["lang"]: row["pieces"] for row in rows.groupBy("lang").agg(F.sum(pieces).alias("pieces")).collect()}
     shares = {code: min(1.0, rows_per_language / n) for code, n in counts.items()}
     if not shares:
         return LanguageModel([])
-    sample = rows.sampleBy("lang", shares, seed=7).collect()
+    drawn = rows.withColumn("piece", F.explode(F.sequence(F.lit(0), pieces - 1))).sampleBy("lang", shares, seed=7)
+    sample = drawn.select("lang", F.col("text").substr(F.col("piece") * longest + 1, F.lit(longest)).alias("text")).collect()
     return fit_rows([row["text"] for row in sample], [row["lang"] for row in sample])
 
 

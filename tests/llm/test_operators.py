@@ -13,6 +13,7 @@ from collections import Counter
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -295,6 +296,18 @@ def test_pipeline_keeps_one_of_each_group(spark, docs):
     assert {p["doc_id"] for p in corpus_pipeline.STAGES[-1][1](spark, kept, "").collect()} == ids
 
 
+def test_pipeline_keeps_lettered_texts_without_labels(spark, docs):
+    unlabelled = docs.withColumn("lang", F.lit(None).cast("string"))
+    kept = {r["doc_id"] for r in corpus_pipeline.identify_language(spark, unlabelled, "").collect()}
+    assert kept == {k for k, t in TEXTS.items() if any(c.isalpha() for c in t or "")}
+
+
+def test_language_is_learnt_from_long_texts(spark):
+    made = [(code, f"{word} " * 6000) for code, word in [("en", "the house"), ("fi", "talo on")] for _ in range(3)]
+    model = language.fit(spark.createDataFrame(made, "lang string, text string"))
+    assert model.predict(["the house the house", "talo on talo on"])[0] == ["en", "fi"]
+
+
 def test_crc_split_matches_zlib(spark):
     held = spark.range(200).withColumnRenamed("id", "doc_id").select("doc_id", language.held_out().alias("out")).collect()
     assert all(r["out"] == (zlib.crc32(str(r["doc_id"]).encode()) % 5 == 0) for r in held)
