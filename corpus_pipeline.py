@@ -17,10 +17,24 @@ from sheaf.llm.storage import stored, text_batches
 from sheaf.sources.tables import read_table
 
 
-def _without(docs: DataFrame, decisions: DataFrame) -> DataFrame:
-    """``docs`` without the documents that ``decisions`` does not keep.  Rows without an id stay."""
-    dropped = stored(decisions.where(~F.col("kept")).select("doc_id").where("doc_id is not null").distinct(), "dropped")
-    return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)
+def _numbered(docs: DataFrame) -> DataFrame:
+    """``docs`` with a ``row_key`` of its own for every row, stored so that each read finds the same keys."""
+    return stored(docs.withColumn("row_key", F.monotonically_increasing_id()), "numbered")
+
+
+def _one_of_each(docs: DataFrame, groups: DataFrame, group: str) -> DataFrame:
+    """One row of each group: the one with the smallest id, or without an id if no row of the group has one.
+
+    ``groups`` names the group of each row key, which it calls ``doc_id``.  Of
+    rows with the same id, the first stays.
+    """
+    members = groups.select(F.col("doc_id").alias("row_key"), F.col(group).alias("group")).join(
+        docs.select("row_key", "doc_id"), "row_key")
+    first = F.min(F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "row_key"))
+    members = stored(members, "members")
+    stay = members.groupBy("group").agg(first.alias("first")).select("first.row_key")
+    dropped = stored(members.select("row_key").join(stay, "row_key", "left_anti"), "dropped")
+    return docs.join(dropped, "row_key", "left_anti").drop("row_key")
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -38,13 +52,15 @@ def identify_language(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def remove_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Of documents with the same text but for white space, the one with the smallest id."""
-    return _without(docs, exact.deduplicate(docs))
+    docs = _numbered(docs)
+    return _one_of_each(docs, exact.deduplicate(docs, id_column="row_key"), "keep_id")
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group that shares 80 % of its five-word shingles."""
+    """Of each group that shares 80 % of its five-word shingles, the document with the smallest id."""
     text_batches(spark)
-    return _without(docs, near.near_duplicates(docs))
+    docs = _numbered(docs)
+    return _one_of_each(docs, near.near_duplicates(docs, id_column="row_key"), "component_id")
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -302,6 +302,14 @@ def test_pipeline_keeps_lettered_texts_without_labels(spark, docs):
     assert kept == {k for k, t in TEXTS.items() if any(c.isalpha() for c in t or "")}
 
 
+@pytest.mark.parametrize("stage", [corpus_pipeline.remove_copies, corpus_pipeline.remove_near_copies])
+def test_pipeline_keeps_one_row_of_each_text_whatever_the_ids(spark, stage):
+    a, b, c, d = (sentence(k, 40) for k in range(200, 204))
+    made = [(7, a), (3, a), (7, b), (5, c), (5, c), (None, d), (None, d), (None, a)]
+    kept = stage(spark, spark.createDataFrame(made, "doc_id long, text string"), "")
+    assert Counter(map(tuple, kept.collect())) == Counter([(3, a), (7, b), (5, c), (None, d)])
+
+
 def test_language_is_learnt_from_long_texts(spark):
     made = [(code, f"{word} " * 6000) for code, word in [("en", "the house"), ("fi", "talo on")] for _ in range(3)]
     model = language.fit(spark.createDataFrame(made, "lang string, text string"))
