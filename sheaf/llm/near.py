@@ -34,7 +34,6 @@ COORDINATES, MATCHES = 32, 14
 BLOCK = 512
 COLUMNS = 4096
 SLOTS = 1 << 20
-NO_ID = np.iinfo(np.int64).min
 
 
 def set_hash(hashes: np.ndarray) -> int:
@@ -45,11 +44,11 @@ def set_hash(hashes: np.ndarray) -> int:
 
 
 def describe(docs: DataFrame, words: int, id_column: str, text_column: str) -> DataFrame:
-    """``doc_id``, ``n_shingles``, ``content`` (hash of the shingle set) and ``signature`` of each row."""
+    """``doc_id``, ``text_key``, ``n_shingles``, ``content`` (hash of the shingle set) and ``signature`` of each row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = strings(batch.column(1))
+            texts = strings(batch.column(2))
             for first, last in windows(texts):
                 hashes, counts = shingles(texts.slice(first, last - first), words)
                 sets = distinct(hashes, counts)
@@ -57,33 +56,34 @@ def describe(docs: DataFrame, words: int, id_column: str, text_column: str) -> D
                 if len(hashes):
                     marks[counts > 0] = signatures(hashes, counts, COORDINATES)
                 yield pa.RecordBatch.from_arrays([
-                    batch.column(0).slice(first, last - first), pa.array([len(s) for s in sets], pa.int64()),
+                    batch.column(0).slice(first, last - first), batch.column(1).slice(first, last - first),
+                    pa.array([len(s) for s in sets], pa.int64()),
                     pa.array([set_hash(s) if len(s) else None for s in sets], pa.int64()),
                     pa.FixedSizeListArray.from_arrays(pa.array(marks.ravel().astype(np.int64)), COORDINATES).cast(
-                        pa.list_(pa.int64()))], ["doc_id", "n_shingles", "content", "signature"])
+                        pa.list_(pa.int64()))], ["doc_id", "text_key", "n_shingles", "content", "signature"])
 
-    rows = docs.select(F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)).alias("doc_id"),
+    rows = docs.select(F.col(id_column).cast("long").alias("doc_id"), F.xxhash64(text_column).alias("text_key"),
                        F.col(text_column).alias("text"))
-    return rows.mapInArrow(run, "doc_id long, n_shingles long, content long, signature array<long>")
+    return rows.mapInArrow(run, "doc_id long, text_key long, n_shingles long, content long, signature array<long>")
 
 
 def candidate_lists(classes: DataFrame) -> DataFrame:
-    """Posting lists in which every pair of similar classes meets: ``doc_id``, ``content``, ``list``, ``size``."""
-    postings = classes.select("doc_id", "content", F.posexplode("signature").alias("at", "value")).select(
-        "doc_id", "content", F.shiftleft(F.col("at").cast("long"), 32).bitwiseOR(F.col("value")).alias("value"))
+    """Posting lists in which every pair of similar classes meets: ``text_key``, ``content``, ``list``, ``size``."""
+    postings = classes.select("text_key", "content", F.posexplode("signature").alias("at", "value")).select(
+        "text_key", "content", F.shiftleft(F.col("at").cast("long"), 32).bitwiseOR(F.col("value")).alias("value"))
     postings = stored(postings, "postings")
     shared = postings.groupBy("value").agg(F.count(F.lit(1)).alias("uses")).where("uses > 1")
-    ranked = postings.join(shared, "value").groupBy("doc_id", "content").agg(
+    ranked = postings.join(shared, "value").groupBy("text_key", "content").agg(
         F.sort_array(F.collect_list(F.struct("uses", "value"))).alias("values"))
     # Values that no other class has come first in the order, so only the most frequent are left out.
-    rare = ranked.where(F.size("values") >= MATCHES).select("doc_id", "content", F.explode(
+    rare = ranked.where(F.size("values") >= MATCHES).select("text_key", "content", F.explode(
         F.slice("values", F.lit(1), F.size("values") - (MATCHES - 1))).alias("posting"))
-    rare = stored(rare.select("doc_id", "content", F.col("posting.value").alias("value")), "rare-postings")
+    rare = stored(rare.select("text_key", "content", F.col("posting.value").alias("value")), "rare-postings")
     lists = rare.groupBy("value").agg(
         F.count(F.lit(1)).alias("size"), F.sum(F.shiftright(F.xxhash64("content"), 24)).alias("one"),
         F.sum(F.shiftright(F.xxhash64("content", F.lit(1)), 24)).alias("two")).where("size > 1")
     lists = lists.groupBy("size", "one", "two").agg(F.min("value").alias("value")).select("value", "size")
-    return rare.join(lists, "value").select("doc_id", "content", F.col("value").alias("list"), "size")
+    return rare.join(lists, "value").select("text_key", "content", F.col("value").alias("list"), "size")
 
 
 def common_shingles(left: list[np.ndarray], right: list[np.ndarray]) -> np.ndarray:
@@ -126,48 +126,47 @@ def confirmed_links(ids: np.ndarray, sets: list[np.ndarray], side: np.ndarray, p
     return [(int(ids[k]), int(ids[p])) for k, p in enumerate(parent) if ids[k] != ids[p]]
 
 
-def links_in_lists(docs: DataFrame, lists: DataFrame, words: int, percent: int, id_column: str,
-                   text_column: str) -> DataFrame:
-    """Confirmed links (``a``, ``b``) among the members of each list, from their full texts."""
+def links_in_lists(docs: DataFrame, lists: DataFrame, words: int, percent: int, text_column: str) -> DataFrame:
+    """Confirmed links (``a``, ``b``) among the classes of each list, from the full text that stands for each."""
     blocks = F.ceil(F.col("size") / BLOCK).cast("int")
     own = F.pmod(F.xxhash64("content"), blocks).cast("int")
     meets = F.transform(F.sequence(F.lit(0), blocks - 1), lambda k: F.struct(
         F.col("list").alias("list"), F.least(own, k).alias("i"), F.greatest(own, k).alias("j"), own.alias("own")))
-    wanted = lists.withColumn("meets", F.explode(meets)).groupBy("doc_id", "content").agg(
+    wanted = lists.withColumn("meets", F.explode(meets)).groupBy("text_key", "content").agg(
         F.collect_list("meets").alias("meets"))
-    texts = docs.select(F.coalesce(F.col(id_column).cast("long"), F.lit(NO_ID)).alias("doc_id"),
-                        F.col(text_column).alias("text")).where("text is not null")
+    texts = docs.select(F.xxhash64(text_column).alias("text_key"), F.col(text_column).alias("text")).where("text is not null")
     wanted = stored(wanted, "members")
     # Most texts are in no list.  A broadcast of at most SLOTS hash values keeps them out of the shuffle.
-    slot = F.pmod(F.xxhash64("doc_id"), F.lit(SLOTS))
+    slot = F.pmod(F.col("text_key"), F.lit(SLOTS))
     used = F.broadcast(wanted.select(slot.alias("slot")).distinct())
     texts = texts.withColumn("slot", slot).join(used, "slot", "left_semi")
-    members = wanted.join(texts, "doc_id").select("doc_id", "content", "meets", "text")
+    # Copies shrink to one text per task before they travel.
+    texts = texts.groupBy("text_key").agg(F.first("text").alias("text"))
+    members = wanted.join(texts, "text_key").select("content", "meets", "text")
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts = strings(batch.column(3))
+            texts = strings(batch.column(2))
             for first, last in windows(texts):
                 part = batch.slice(first, last - first)
                 found = distinct(*shingles(texts.slice(first, last - first), words))
-                rows = [(doc_id, own, meets, own.tobytes()) for doc_id, content, meets, own in zip(
-                    part.column(0).to_pylist(), part.column(1).to_pylist(), part.column(2).to_pylist(), found)
-                    if len(own) and set_hash(own) == content]
-                out = [(m["list"], m["i"], m["j"], m["own"], doc_id, data) for doc_id, _, meets, data in rows for m in meets]
+                rows = [(content, meets, own.tobytes()) for content, meets, own in zip(
+                    part.column(0).to_pylist(), part.column(1).to_pylist(), found)]
+                out = [(m["list"], m["i"], m["j"], m["own"], content, data) for content, meets, data in rows for m in meets]
                 for at in range(0, len(out), 1000):
                     yield pa.RecordBatch.from_arrays(
                         [pa.array(c, t) for c, t in zip(zip(*out[at:at + 1000]), SET_TYPES)], SET_COLUMNS)
 
     def compare(group: pd.DataFrame) -> pd.DataFrame:
-        links = confirmed_links(group["doc_id"].to_numpy(), [np.frombuffer(s, np.uint64) for s in group["shingles"]],
+        links = confirmed_links(group["content"].to_numpy(), [np.frombuffer(s, np.uint64) for s in group["shingles"]],
                                 group["own"].to_numpy(), percent)
         return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
 
-    return members.mapInArrow(sets, "list long, i int, j int, own int, doc_id long, shingles binary").groupBy(
+    return members.mapInArrow(sets, "list long, i int, j int, own int, content long, shingles binary").groupBy(
         "list", "i", "j").applyInPandas(compare, "a long, b long")
 
 
-SET_COLUMNS = ["list", "i", "j", "own", "doc_id", "shingles"]
+SET_COLUMNS = ["list", "i", "j", "own", "content", "shingles"]
 SET_TYPES = [pa.int64(), pa.int32(), pa.int32(), pa.int32(), pa.int64(), pa.binary()]
 
 
@@ -179,21 +178,19 @@ def near_duplicates(docs: DataFrame, words: int = 5, percent: int = 80, id_colum
     distinct ``words``-word shingles; a text of fewer words is one shingle.
     ``component_id`` is the smallest id reachable over links, and that document
     is kept.  Null texts, and texts without words, have no shingles and no links.
-    Rows with the same id count as one document.  Rows without an id are grouped
-    like others, but keep a null id and are never the one that a group keeps
-    unless all of its rows lack an id.
+    Rows that repeat an id are grouped each by its own text.  Rows without an id
+    are grouped like others, but are never the one that a group keeps unless all
+    of its rows lack an id; then ``component_id`` is null.
     """
     described = stored(describe(docs, words, id_column, text_column), "signatures")
-    seen = F.when(F.col("doc_id") != NO_ID, F.col("doc_id"))
     classes = stored(described.where("content is not null").groupBy("content").agg(
-        F.coalesce(F.min(seen), F.lit(NO_ID)).alias("doc_id"), F.first("signature").alias("signature")), "classes")
-    links = links_in_lists(docs, candidate_lists(classes), words, percent, id_column, text_column)
-    components = connected_components(links)
+        F.min("doc_id").alias("doc_id"), F.min("text_key").alias("text_key"), F.first("signature").alias("signature")), "classes")
+    components = connected_components(links_in_lists(docs, candidate_lists(classes), words, percent, text_column))
+    linked = stored(components.withColumnRenamed("id", "content").join(classes.select("content", "doc_id"), "content"), "linked")
+    smallest = linked.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     of_class = classes.select("content", "doc_id").join(
-        components.withColumnRenamed("id", "doc_id"), "doc_id", "left").select(
-        "content", F.coalesce("component", "doc_id").alias("component"))
+        linked.join(smallest, "component").select("content", "component_id"), "content", "left").select(
+        "content", F.coalesce("component_id", "doc_id").alias("component_id"))
     found = described.select("doc_id", "n_shingles", "content").join(stored(of_class, "class-components"), "content", "left")
-    row_id, component = F.nullif(F.col("doc_id"), F.lit(NO_ID)), F.coalesce("component", "doc_id")
-    return found.select(row_id.alias("doc_id"), "n_shingles",
-                        F.nullif(component, F.lit(NO_ID)).alias("component_id"),
-                        (F.col("doc_id") == component).alias("kept"))
+    component = F.coalesce("component_id", "doc_id")
+    return found.select("doc_id", "n_shingles", component.alias("component_id"), F.col("doc_id").eqNullSafe(component).alias("kept"))

@@ -138,6 +138,14 @@ def test_near_duplicates_of_nothing(nothing):
     assert near.near_duplicates(nothing).count() == 0
 
 
+def test_near_copies_without_an_id_do_not_merge_groups(spark):
+    a, b = sentence(301, 80), sentence(302, 80)
+    made = [(4, a), (None, a + " end"), (9, b), (None, b + " end"), (None, sentence(303, 80))]
+    found = near.near_duplicates(spark.createDataFrame(made, "doc_id long, text string"))
+    got = Counter((r["doc_id"], r["component_id"], r["kept"]) for r in found.collect())
+    assert got == Counter([(4, 4, True), (None, 4, False), (9, 9, True), (None, 9, False), (None, None, True)])
+
+
 def test_blocks_of_a_long_list_keep_all_links(spark, monkeypatch):
     monkeypatch.setattr(near, "BLOCK", 4)
     base = sentence(5, 100).split()
