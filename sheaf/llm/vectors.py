@@ -1,7 +1,9 @@
 """Nearest vectors by inner product with navigable small-world graphs.
 
-Vectors are dealt into shards.  Each shard builds a layered graph: every vector
-is in the lowest layer, and each higher layer holds a sixteenth of the one below.
+Equal vectors count as one, which answers with the smallest of its ids: copies
+would fill each other's neighbour lists and crowd out all else.  Distinct vectors
+are dealt into shards.  Each shard builds a layered graph: every vector is in the
+lowest layer, and each higher layer holds a sixteenth of the one below.
 A layer is a flat array of neighbour positions.  A search enters at the top,
 walks to the best vector of each layer, and explores the lowest one with a beam.
 Whole blocks of queries walk at once, so a step is a few matrix operations.
@@ -201,6 +203,14 @@ def usable(vector: F.Column) -> F.Column:
     return vector.isNotNull() & ~odd & F.exists(vector, lambda x: x != 0)
 
 
+def distinct_vectors(rows: DataFrame, most: int) -> DataFrame:
+    """Each distinct ``vector`` of ``rows`` (id, vector) with its ``hash`` and the ``most`` smallest of its ids."""
+    order = Window.partitionBy("hash", "vector").orderBy("id")
+    first = rows.distinct().withColumn("hash", F.xxhash64("vector")).withColumn(
+        "place", F.row_number().over(order)).where(F.col("place") <= most)
+    return stored(first.groupBy("hash", "vector").agg(F.collect_list("id").alias("ids")), "distinct-vectors")
+
+
 def nearest(vectors: DataFrame, queries: DataFrame, count: int = 20, id_column: str = "vec_id",
             vector_column: str = "embedding") -> DataFrame:
     """``query_id``, ``rank`` (from 1), ``vec_id`` and ``score`` of each query's nearest vectors.
@@ -212,32 +222,33 @@ def nearest(vectors: DataFrame, queries: DataFrame, count: int = 20, id_column:
     for it.  Repeated ids answer once, with their best vector.
     """
     row_id, vector = F.col(id_column).cast("long"), F.col(vector_column)
-    rows = stored(vectors.select(row_id.alias("id"), vector.alias("vector")).where(
-        F.col("id").isNotNull() & usable(F.col("vector"))), "vectors")
+    rows = distinct_vectors(vectors.select(row_id.alias("id"), vector.alias("vector")).where(
+        F.col("id").isNotNull() & usable(F.col("vector"))), count + 1)
     asked = stored(queries.select(row_id.alias("id"), vector.alias("vector")).where(
         F.col("id").isNotNull() & usable(F.col("vector"))), "queries")
     spread = rows.sparkSession.sparkContext.defaultParallelism
     total = rows.count()
     shards = max(1, min(spread, total // 1000), math.ceil(total / SHARD_VECTORS))
     blocks = max(1, math.ceil(asked.count() / (16 * QUERY_BLOCK)))
-    shard = F.pmod(F.xxhash64("id"), F.lit(shards)).cast("int")
+    shard = F.pmod(F.col("hash"), F.lit(shards)).cast("int")
 
-    def graph(group: pd.DataFrame) -> Iterator[tuple[np.ndarray, np.ndarray, SmallWorldGraph]]:
+    def graph(group: pd.DataFrame) -> Iterator[tuple[pd.Series, np.ndarray, SmallWorldGraph]]:
         lengths = group["vector"].map(len).to_numpy()
         for length in np.unique(lengths):
             part = group[lengths == length]
             held = np.stack(part["vector"].to_numpy()).astype(np.float64)
-            yield part["id"].to_numpy(), held, SmallWorldGraph.build(held.astype(np.float32))
+            yield part["ids"], held, SmallWorldGraph.build(held.astype(np.float32))
 
     def build(group: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame([{
-            "shard": group["shard"].iloc[0], "width": held.shape[1], "ids": ids.astype("<i8").tobytes(),
+            "shard": group["shard"].iloc[0], "width": held.shape[1], "ids": np.concatenate(ids.to_list()).astype("<i8").tobytes(),
+            "uses": ids.map(len).to_numpy().astype("<i8").tobytes(),
             "vectors": held.astype("<f8").tobytes(), "lifted": made.vectors.astype("<f4").tobytes(),
             "members": [m.astype("<i8").tobytes() for m, _ in made.layers],
             "near": [n.astype("<i4").tobytes() for _, n in made.layers]} for ids, held, made in graph(group)])
 
     graphs = stored(rows.withColumn("shard", shard).groupBy("shard").applyInPandas(
-        build, "shard int, width int, ids binary, vectors binary, lifted binary, members array<binary>, "
+        build, "shard int, width int, ids binary, uses binary, vectors binary, lifted binary, members array<binary>, "
                "near array<binary>"), "graphs")
 
     def search(key, questions: pd.DataFrame, shards: pd.DataFrame) -> pd.DataFrame:
@@ -263,16 +274,21 @@ def _answers(questions: pd.DataFrame, row: pd.Series, count: int) -> pd.DataFram
     fits = questions[questions["vector"].map(len).to_numpy() == row["width"]] if len(questions) else questions
     if not len(fits):
         return pd.DataFrame({"query_id": [], "vec_id": [], "score": []})
-    ids = np.frombuffer(row["ids"], "<i8")
-    held = np.frombuffer(row["vectors"], "<f8").reshape(len(ids), -1)
+    ids, uses = np.frombuffer(row["ids"], "<i8"), np.frombuffer(row["uses"], "<i8")
+    held = np.frombuffer(row["vectors"], "<f8").reshape(len(uses), -1)
     layers = [(np.frombuffer(m, "<i8"), np.frombuffer(n, "<i4").reshape(len(m) // 8, -1))
               for m, n in zip(row["members"], row["near"])]
-    made = SmallWorldGraph(np.frombuffer(row["lifted"], "<f4").reshape(len(ids), -1), layers)
+    made = SmallWorldGraph(np.frombuffer(row["lifted"], "<f4").reshape(len(uses), -1), layers)
     asked = np.stack(fits["vector"].to_numpy()).astype(np.float64)
     # One more than asked for, as the query itself is among the vectors; more again for ties.
-    found = made.search(asked.astype(np.float32), min(len(ids), count + 8))
-    scores = np.einsum("rcd,rd->rc", held[found], asked)
+    found = made.search(asked.astype(np.float32), min(len(uses), count + 8))
+    scores = np.einsum("rcd,rd->rc", held[found], asked).ravel()
     query = np.repeat(fits["id"].to_numpy(), found.shape[1])
-    answer = ids[found].ravel()
-    good = (found.ravel() >= 0) & (answer != query)
-    return pd.DataFrame({"query_id": query[good], "vec_id": answer[good], "score": scores.ravel()[good]})
+    # Every vector found answers with each of its ids.
+    found = found.ravel()
+    times = np.where(found >= 0, uses[found], 0)
+    place = np.arange(times.sum()) - np.repeat(np.cumsum(times) - times, times)
+    answer = ids[np.repeat((np.cumsum(uses) - uses)[found], times) + place]
+    query, scores = np.repeat(query, times), np.repeat(scores, times)
+    good = answer != query
+    return pd.DataFrame({"query_id": query[good], "vec_id": answer[good], "score": scores[good]})

@@ -260,6 +260,16 @@ def test_vector_search_equals_brute_force(spark):
     assert vectors.nearest(frame.limit(0), frame.limit(0)).count() == 0
 
 
+def test_equal_vectors_answer_with_their_smallest_ids(spark):
+    rng = np.random.default_rng(6)
+    others = [(int(k), rng.standard_normal(8).tolist()) for k in range(1000, 1300)]
+    copies = [(int(k), [9.0] * 8) for k in rng.permutation(300)]
+    frame = spark.createDataFrame(others + copies, "vec_id long, embedding array<double>")
+    found = vectors.nearest(frame, frame.where("vec_id in (2, 299)"), count=5).collect()
+    answers = {q: [r["vec_id"] for r in sorted(found, key=lambda r: r["rank"]) if r["query_id"] == q] for q in (2, 299)}
+    assert answers == {2: [0, 1, 3, 4, 5], 299: [0, 1, 2, 3, 4]}
+
+
 def test_captures_come_back_through_the_index(spark, monkeypatch):
     monkeypatch.setattr(captures, "BLOCK_CAPTURES", 3)
     page = "<p>" + "x" * 1500
