@@ -182,19 +182,10 @@ class AttentionModel:
         """Adam on random batches of segments; no segments leave the model as it is."""
         if not len(inputs):
             return self
-        rng = np.random.default_rng(11)
-        mean = {name: np.zeros_like(x) for name, x in self.weights.items()}
-        square = {name: np.zeros_like(x) for name, x in self.weights.items()}
+        rng, adam = np.random.default_rng(11), Adam(self)
         for step in range(1, steps + 1):
             rows = rng.integers(0, len(inputs), size)
-            target = targets[rows]
-            gradients = self.gradients(inputs[rows], vocabulary.classes[np.maximum(target, 0)], target >= 0)
-            now = rate * min(1.0, step / 20) * (1 - 0.95 * step / steps)
-            for name, g in gradients.items():
-                mean[name] += 0.1 * (g - mean[name])
-                square[name] += 0.01 * (g * g - square[name])
-                self.weights[name] -= np.float32(now) * (mean[name] / (1 - 0.9 ** step)) / (
-                    np.sqrt(square[name] / (1 - 0.99 ** step)) + np.float32(1e-7))
+            adam.step(inputs[rows], targets[rows], vocabulary, rate * min(1.0, step / 20) * (1 - 0.95 * step / steps))
         return self
 
     def each(self, ids: np.ndarray, starts: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
@@ -205,3 +196,21 @@ class AttentionModel:
         real = np.maximum(targets, 0)
         each = self.log_probabilities(inputs, vocabulary.classes[real]) + vocabulary.within[real]
         return each[targets >= 0]
+
+
+class Adam:
+    """Adam steps on the weights of a model."""
+
+    def __init__(self, model: AttentionModel):
+        self.model, self.steps = model, 0
+        self.mean = {name: np.zeros_like(x) for name, x in model.weights.items()}
+        self.square = {name: np.zeros_like(x) for name, x in model.weights.items()}
+
+    def step(self, inputs: np.ndarray, targets: np.ndarray, vocabulary: Vocabulary, rate: float) -> None:
+        self.steps += 1
+        gradients = self.model.gradients(inputs, vocabulary.classes[np.maximum(targets, 0)], targets >= 0)
+        for name, g in gradients.items():
+            self.mean[name] += 0.1 * (g - self.mean[name])
+            self.square[name] += 0.01 * (g * g - self.square[name])
+            self.model.weights[name] -= np.float32(rate) * (self.mean[name] / (1 - 0.9 ** self.steps)) / (
+                np.sqrt(self.square[name] / (1 - 0.99 ** self.steps)) + np.float32(1e-7))

@@ -3,8 +3,9 @@
 Words are runs of characters other than space and the controls 9 to 13, with A-Z
 in lower case.  The model mixes two views of each word: how often it occurs in
 all training documents, and what causal self-attention over the subword ids
-before it makes of its own ids.  Counts cover every training document; only the
-attention weights are fitted on a bounded sample.
+before it makes of its own ids.  Both learn from every training document.  The
+attention weights start from a short training on a sample; from there each
+partition goes on through all its texts, and the mean of the results is the model.
 
 Frequent words travel with the tasks: at most ``FREQUENT`` words can occur more
 often than once in ``FREQUENT`` words of the corpus.  The rare ones are joined to
@@ -17,12 +18,13 @@ import functools
 from collections.abc import Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from sheaf.llm.attention import AttentionModel, Vocabulary, segments
+from sheaf.llm.attention import Adam, AttentionModel, Vocabulary, segments
 from sheaf.llm.chunks import codec
 from sheaf.llm.pieces import PieceEncoder, encoder, span_hashes, text_column, windows
 from sheaf.llm.shingles import word_spans
@@ -30,6 +32,8 @@ from sheaf.llm.storage import stored
 
 FREQUENT = 1_000_000
 SAMPLE_TEXTS, SAMPLE_CHARACTERS = 2000, 20_000
+LEARN_SEGMENTS, LEARN_RATE = 256, 0.001
+MERGED = 64
 PENDING = 1 << 22
 EXTRA = 0.1
 ATTENTION_SHARE = 0.7
@@ -90,7 +94,12 @@ def _counted(kind: int, keys: np.ndarray, uses: np.ndarray) -> pa.RecordBatch:
 
 
 def fit(training: DataFrame, texts: int, counts: DataFrame, tokenizer_path: str, text: Column) -> tuple[AttentionModel, Vocabulary]:
-    """Train the attention model on about ``SAMPLE_TEXTS`` texts of at most ``SAMPLE_CHARACTERS`` characters."""
+    """Train the attention model on all texts.
+
+    Partitions can only be averaged when they set out from the same, roughly
+    trained weights.  These come from the first ``SAMPLE_CHARACTERS`` characters
+    of about ``SAMPLE_TEXTS`` texts.
+    """
     known, pieces = encoder(tokenizer_path), codec(tokenizer_path).bytes
     subwords = counts.where(F.col("kind") == SUBWORD).select("key", "uses").toPandas()
     uses = np.zeros(len(pieces), np.float64)
@@ -99,11 +108,52 @@ def fit(training: DataFrame, texts: int, counts: DataFrame, tokenizer_path: str,
     uses[end] += texts
     begins = np.array([(b[:1] == b" ") * 32 + ((b.strip()[:1] or b"\0")[0] & 31) for b in pieces])
     vocabulary = Vocabulary.of(uses, begins, end)
-    short = training.select(text.alias("text")).where(F.length("text") <= SAMPLE_CHARACTERS)
-    sample = short.sample(min(1.0, SAMPLE_TEXTS / max(texts, 1)), seed=3).collect()
+    begun = training.select(F.substring(text, 1, SAMPLE_CHARACTERS).alias("text"))
+    sample = begun.sample(min(1.0, SAMPLE_TEXTS / max(texts, 1)), seed=3).collect()
     ids, starts = known.encode(normalised(text_column([row["text"] for row in sample])))
     inputs, targets, _ = segments(ids, starts, vocabulary) if len(starts) > 1 else ([], [], [])
-    return AttentionModel().train(inputs, targets, vocabulary), vocabulary
+    start = AttentionModel().train(inputs, targets, vocabulary)
+    return learn_everywhere(start, training.select(text.alias("text")), vocabulary, tokenizer_path), vocabulary
+
+
+def learn_everywhere(start: AttentionModel, texts: DataFrame, vocabulary: Vocabulary, tokenizer_path: str) -> AttentionModel:
+    """The mean, by segments seen, of what each partition makes of ``start`` in one pass over all its texts."""
+    shared = texts.sparkSession.sparkContext.broadcast((start, vocabulary))
+    names = list(start.weights)
+
+    def learn(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        begun, vocabulary = shared.value
+        model, known, rng, seen = AttentionModel(), encoder(tokenizer_path), np.random.default_rng(11), 0
+        model.weights = {name: x.copy() for name, x in begun.weights.items()}
+        adam = Adam(model)
+        for batch in batches:
+            column = text_column(batch.column(0))
+            for first, last in windows(column):
+                ids, starts = known.encode(normalised(column.slice(first, last - first)))
+                inputs, targets, _ = segments(ids, starts, vocabulary)
+                order = rng.permutation(len(inputs))
+                for rows in np.array_split(order, -(-len(order) // LEARN_SEGMENTS)):
+                    adam.step(inputs[rows], targets[rows], vocabulary, LEARN_RATE * min(1.0, (adam.steps + 1) / 100))
+                seen += len(inputs)
+        if seen:
+            flat = np.concatenate([model.weights[name].ravel() for name in names]).astype(np.float64) * seen
+            yield pa.RecordBatch.from_arrays([pa.array([TaskContext.get().partitionId()]), pa.array([seen]),
+                                              pa.array([flat.tobytes()], pa.binary())], ["part", "seen", "weights"])
+
+    def add(group: pd.DataFrame) -> pd.DataFrame:
+        total = sum(np.frombuffer(data) for data in group["weights"])
+        return pd.DataFrame({"seen": [group["seen"].sum()], "weights": [total.tobytes()]})
+
+    # Sums are made in groups of MERGED partitions, so the driver receives few of them.
+    learnt = texts.mapInArrow(learn, "part long, seen long, weights binary")
+    sums = learnt.groupBy(F.floor(F.col("part") / MERGED)).applyInPandas(add, "seen long, weights binary").collect()
+    if not sums:
+        return start
+    flat = sum(np.frombuffer(row["weights"]) for row in sums) / sum(row["seen"] for row in sums)
+    ends = np.cumsum([start.weights[name].size for name in names])
+    start.weights = {name: part.reshape(start.weights[name].shape).astype(np.float32)
+                     for name, part in zip(names, np.split(flat, ends[:-1]))}
+    return start
 
 
 SCORED = "row long, doc_id long, tokens long, known long, base double, score double, word long, attention double"

@@ -18,6 +18,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from sheaf.llm import captures, chunks, exact, language, near, packing, scoring, sharding, token_files, vectors
+from sheaf.llm.attention import AttentionModel, Vocabulary
 from sheaf.llm.components import connected_components
 from sheaf.llm.pieces import PieceEncoder
 from sheaf.llm.storage import file_reader
@@ -304,6 +305,27 @@ def test_language_model_counts_and_scores(docs, nothing):
     assert scoring.score(nothing, nothing["doc_id"] > 0, BYTES).count() == 0
 
 
+def test_attention_learns_from_every_text(spark):
+    """Of texts with the same words, the one in the order of the long training texts is likelier."""
+    made = [(k, "stone river house bank " * 6000) for k in range(4)]
+    made += [(8, "stone river house bank " * 20), (9, "bank house river stone " * 20)]
+    frame = spark.createDataFrame(made, "doc_id long, text string")
+    found = rows(scoring.score(frame, frame["doc_id"] < 8, BYTES))
+    assert math.isclose(found[8]["base_score"], found[9]["base_score"])
+    assert found[8]["score"] > found[9]["score"] + 10
+
+
+def test_attention_goes_on_through_all_partitions(spark):
+    text = " stone river house bank" * 6000
+    ids, starts = PieceEncoder(BYTES).encode(pa.array([text[:2000]], pa.large_string()))
+    end = PieceEncoder(BYTES).tokenizer.get_vocab_size() - 1
+    vocabulary = Vocabulary.of(np.bincount(ids, minlength=end + 1), np.zeros(end + 1, np.int64), end)
+    before = AttentionModel().each(ids, starts, vocabulary).mean()
+    frame = spark.createDataFrame([(text,)] * 40, "text string").repartition(2)
+    learnt = scoring.learn_everywhere(AttentionModel(), frame, vocabulary, BYTES)
+    assert learnt.each(ids, starts, vocabulary).mean() > before + 0.1
+
+
 def test_pipeline_keeps_one_of_each_group(spark, docs):
     kept = docs
     for name, stage in corpus_pipeline.STAGES[:-1]:
