@@ -12,7 +12,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sheaf.llm import captures, chunks, exact, language, near, packing, scoring, sharding, token_files, vectors
+from sheaf.llm import (captures, chunks, contamination, divergence, exact, frames, language, near, packing, scoring, sharding,
+                       token_files, vectors)
 from sheaf.llm.storage import text_batches
 from sheaf.sources.tables import read_table
 
@@ -94,3 +95,21 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     held_out = language.held_out(parts=10)
     found = scoring.score(docs, ~held_out, tokenizer(BYTE_BPE))
     return found.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def source_wording(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their terms, and the terms that mark each source."""
+    return divergence.source_divergence(texts(spark, tables_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document repeat 10-word passages of the benchmark, and of which items."""
+    found = contamination.benchmark_passages(texts(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+    hits = F.aggregate("spans", F.lit(0).cast("long"), lambda total, span: total + span["words"])
+    return found.select("doc_id", "n_words", hits.alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (hits > 0).alias("contaminated"))
+
+
+def fill_in_middle_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Form, cuts and digests of each document's fill-in-the-middle text, and of the text restored from it."""
+    return frames.arrangement_digests(frames.store_frames(texts(spark, tables_dir, "documents")))
