@@ -25,20 +25,17 @@ ENTITIES = [("&lt;", "<"), ("&gt;", ">"), ("&quot;", '"'), ("&#39;", "'"), ("&am
 TITLE_TOKEN = r"(?:Mrs|Mr|Ms|Dr)\."
 NUMBER_TOKEN = r"[0-9]+(?:[.,][0-9]+)+"
 WORD_TOKEN = r"[\p{L}\p{Nd}]+(?:'[\p{L}\p{Nd}]+)*"
-TOKEN_PATTERN = f"{TITLE_TOKEN}|{NUMBER_TOKEN}|{WORD_TOKEN}|\\S"
+# White space is that of Unicode, the no-break space included.
+SPACE = r"\s\x{85}\p{Z}"
+TOKEN_PATTERN = f"{TITLE_TOKEN}|{NUMBER_TOKEN}|{WORD_TOKEN}|[^{SPACE}]"
 
 NUMBER_PATTERN = r"^[0-9]+(?:[.,][0-9]+)*$"
 
 # Sentence ends: '.', '!' or '?' with any directly following closing quotes,
-# followed by white space or the end of the text.
-SENTENCE_END = "([.!?][\"'”’]*)(?=\\s|$)"
-# A period that ends one of these titles does not end a sentence.
-TITLE_PERIOD = r"(?<![\p{L}\p{Nd}])(Mrs|Mr|Ms|Dr)\."
-LINE_BREAK = r"\r\n|\r|\n"
-
-# Private-use characters used as in-row markers while splitting.
-_BREAK = "\ue001"
-_KEPT_PERIOD = "\ue000"
+# followed by white space or the end of the text.  The period of a title is none.
+TITLE_BEFORE = r"(?<!(?<![\p{L}\p{Nd}])(?:Mrs|Mr|Ms|Dr))"
+SENTENCE_END = f"((?:[!?]|{TITLE_BEFORE}\\.)[\"'”’]*)(?=[{SPACE}]|$)"
+LINE_BREAK = r"\r\n?"
 
 
 def strip_markup(text: Column) -> Column:
@@ -50,8 +47,8 @@ def strip_markup(text: Column) -> Column:
 
 
 def trim_space(text: Column) -> Column:
-    """Trim surrounding white space (spaces, tabs and line breaks)."""
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    """Trim surrounding white space."""
+    return F.regexp_replace(text, f"^[{SPACE}]+|[{SPACE}]+$", "")
 
 
 def sentences(text: Column) -> Column:
@@ -61,22 +58,25 @@ def sentences(text: Column) -> Column:
     white space or the end, except the period of Mr, Mrs, Ms or Dr; a line
     break always ends one.  Null or blank text gives an empty array.
     """
-    marked = F.regexp_replace(text, TITLE_PERIOD, f"$1{_KEPT_PERIOD}")
-    marked = F.regexp_replace(marked, SENTENCE_END, f"$1{_BREAK}")
-    marked = F.regexp_replace(marked, LINE_BREAK, _BREAK)
-    marked = F.replace(marked, F.lit(_KEPT_PERIOD), F.lit("."))
+    # A line break ends a sentence anyway, so it also marks the ends found here.
+    marked = F.regexp_replace(F.regexp_replace(text, LINE_BREAK, "\n"), SENTENCE_END, "$1\n")
     # Splitting on a break together with the white space around it, after
     # trimming the whole text, leaves every piece trimmed; empty pieces are
     # removed without a per-element function.
-    parts = F.split(trim_space(marked), f"\\s*{_BREAK}\\s*")
+    parts = F.split(trim_space(marked), f"[{SPACE}]*\n[{SPACE}]*")
     return F.coalesce(F.array_remove(parts, ""), F.array().cast("array<string>"))
 
 
+def has_text(text: Column) -> Column:
+    """True when the text is neither null nor blank."""
+    return F.coalesce(text.rlike(f"[^{SPACE}]"), F.lit(False))
+
+
 def has_sentences(text: Column) -> Column:
     """True when the text yields at least one sentence: something other than
     white space remains once markup is removed (decoded entities are never
     white space).  Much cheaper than splitting."""
-    return F.coalesce(F.regexp_replace(text, MARKUP_SPAN, "").rlike(r"\S"), F.lit(False))
+    return has_text(F.regexp_replace(text, MARKUP_SPAN, ""))
 
 
 def tokens(sentence: Column) -> Column:

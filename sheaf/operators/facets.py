@@ -50,6 +50,19 @@ class Reducer:
     columns: str
 
 
+def entries_per_dimension(rows: DataFrame, dims: Mapping[str, Column], selection: Selection, key_text: Mapping[str, Callable],
+                          keep: list[str], keys: Mapping[str, Column] | None = None) -> DataFrame:
+    """For each row one (``dimension``, ``key``, ``passes``) entry per dimension, with the columns ``keep``.
+
+    ``passes`` tells whether the row passes every filter but the dimension's own.  ``key_text`` may write
+    a dimension's keys in its own way; ``keys`` are all dimensions that ``selection`` may filter.
+    """
+    entries = F.array(*[F.struct(
+        F.lit(name).alias("dimension"), key_text.get(name, lambda c: c.cast("string"))(key).alias("key"),
+        selection.predicate(keys or dims, exclude=name).alias("passes")) for name, key in dims.items()])
+    return rows.select(*keep, F.inline(entries))
+
+
 class CrossFilter:
     """A base table with named dimensions.
 
@@ -174,20 +187,10 @@ class CrossFilter:
         Keys are rendered as text (``key_text`` may give a per-dimension
         formatter; default cast to string) so that facets share one column.
         """
-        dims = dims or self.names
-        key_text = key_text or {}
-        entries = []
-        for d in dims:
-            k = self._keys[d]
-            fmt = key_text.get(d, lambda c: c.cast("string"))
-            fields = [F.lit(d).alias("dimension"), fmt(k).alias("key"),
-                      self.selected_except(selection, d).alias("passes")]
-            entries.append(F.struct(*fields))
-        projected = self.base.select(
-            *([value.alias("__value")] if value is not None else []),
-            *([F.col(self.weight)] if self.weight is not None else []),
-            F.inline(F.array(*entries)),
-        )
+        keep = ([] if value is None else ["__value"]) + ([] if self.weight is None else [self.weight])
+        base = self.base if value is None else self.base.withColumn("__value", value)
+        projected = entries_per_dimension(base, {d: self._keys[d] for d in dims or self.names}, selection, key_text or {}, keep,
+                                          self._keys)
         aggs = [self._count(F.col("passes")).alias("count")]
         if value is not None:
             aggs.append(F.coalesce(F.sum(F.when(F.col("passes"), F.col("__value"))),

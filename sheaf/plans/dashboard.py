@@ -50,7 +50,8 @@ def _rows(cf: CrossFilter, predicate: Column) -> DataFrame:
     return cf.base.where(predicate).select(*ROW_COLUMNS)
 
 
-def _key_text() -> dict:
+def key_text() -> dict:
+    """How keys of the dimensions are written where all share one text column."""
     return {"month": lambda c: F.date_format(c, "yyyy-MM-dd"),
             "year": lambda c: c.cast("string")}
 
@@ -60,7 +61,7 @@ def _key_text() -> dict:
 def facet_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every facet under the dashboard selection, each ignoring its own filter; one scan."""
     cf = dashboard(spark, tables_dir)
-    return cf.facets(DASHBOARD_SELECTION, list(DIMENSIONS), key_text=_key_text())
+    return cf.facets(DASHBOARD_SELECTION, list(DIMENSIONS), key_text=key_text())
 
 
 def _group(spark, tables_dir, dim: str, name: str, key=None, key_name=None) -> DataFrame:
@@ -136,8 +137,12 @@ def group_cardinality(spark: SparkSession, tables_dir: str) -> DataFrame:
 def cube_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Base rows counted per (month, company, product, issue, year): every dashboard
     dimension is a key, so any selection's facets follow from these counts."""
-    return (watchlist_rows(spark, tables_dir)
-            .groupBy(received_month().alias("month"), "company", "product", "issue", "year")
+    return count_cube(watchlist_rows(spark, tables_dir))
+
+
+def count_cube(rows: DataFrame) -> DataFrame:
+    """Monthly rows counted per combination of the dashboard dimensions."""
+    return (rows.groupBy(received_month().alias("month"), "company", "product", "issue", "year")
             .agg(F.count(F.lit(1)).alias("complaints")))
 
 

@@ -9,14 +9,14 @@ large complaint is spread over range partitions (``operators.sequences``).
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sheaf.sources.messages import (decode_utf8, json_object, usable_status_messages,
                                     with_documents)
 from sheaf.operators.sequences import consecutive_pairs, largest_group
 from sheaf.sources.documents import string_field
-from sheaf.functions.dates import parse_iso_instant
+from sheaf.functions.dates import parse_iso_instant, utc_date
 from sheaf.sources.tables import read_raw_complaints, read_table
 
 
@@ -33,9 +33,7 @@ def json_to_document(spark: SparkSession, tables_dir: str) -> DataFrame:
 def parse_iso_timestamp(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The change time of every message, as text and as a UTC timestamp."""
     keep = ["topic", "partition", "offset"]
-    parsed = broker_messages(spark, tables_dir).select(
-        *keep, json_object(decode_utf8(F.col("value"))).alias("__obj"))
-    texts = parsed.select(*keep, string_field(F.col("__obj"), "changed_at").alias("changed_at_text"))
+    texts = json_to_document(spark, tables_dir).select(*keep, F.col("doc.changed_at").alias("changed_at_text"))
     return texts.select(*keep, "changed_at_text",
                         parse_iso_instant(F.col("changed_at_text")).alias("changed_at"))
 
@@ -62,14 +60,20 @@ def latest_status(spark: SparkSession, tables_dir: str) -> DataFrame:
                     F.col("a.product").alias("product"), F.col("a.company").alias("company")))
 
 
-def status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """(from_status, to_status) for each consecutive pair of a complaint's messages."""
-    raw = broker_messages(spark, tables_dir)
-    msgs = usable_status_messages(raw)
+MESSAGE_ORDER = ["changed_at", "partition", "offset", "topic"]
+
+
+def message_pairs(raw: DataFrame, value: str | Column) -> DataFrame:
+    """``previous`` and ``current`` value for each consecutive pair of a complaint's usable messages."""
     # The broker key carries the complaint id, so the largest complaint is
     # sized from the raw keys without parsing any message.
-    pairs = consecutive_pairs(msgs, "complaint_id", ["changed_at", "partition", "offset", "topic"],
-                              "status", largest=largest_group(raw, "key"))
+    msgs = usable_status_messages(raw).withColumn("__value", F.col(value) if isinstance(value, str) else value)
+    return consecutive_pairs(msgs, "complaint_id", MESSAGE_ORDER, "__value", largest=largest_group(raw, "key"))
+
+
+def status_transitions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """(from_status, to_status) for each consecutive pair of a complaint's messages."""
+    pairs = message_pairs(broker_messages(spark, tables_dir), "status")
     return pairs.select(F.col("previous").alias("from_status"), F.col("current").alias("to_status"))
 
 
@@ -89,3 +93,37 @@ def flow_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
             .select("a", "b", "a_to_b", "b_to_a",
                     F.coalesce("a_out", F.lit(0)).cast("long").alias("a_out"),
                     F.coalesce("b_out", F.lit(0)).cast("long").alias("b_out")))
+
+
+def status_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often and how long each complaint stayed in each status.
+
+    A stay lasts from a message to the complaint's next one; the status that the
+    last message gave is still open and does not count.
+    """
+    stay = F.struct("complaint_id", "status", F.unix_seconds("changed_at").alias("at"))
+    stays = message_pairs(broker_messages(spark, tables_dir), stay)
+    return stays.groupBy(F.col("previous.complaint_id").alias("complaint_id"), F.col("previous.status").alias("status")).agg(
+        F.count(F.lit(1)).alias("stays"), F.sum(F.col("current.at") - F.col("previous.at")).alias("seconds"))
+
+
+def status_backlog(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Complaints that entered and left each status per UTC day, and how many then have it.
+
+    A complaint's last message of a day decides its status from that day on, so it has
+    at most one row per day, and a status taken and given up within a day does not
+    show.  The running sums only meet rows that are already counted per day and status.
+    """
+    msgs = usable_status_messages(broker_messages(spark, tables_dir))
+    daily = msgs.groupBy("complaint_id", utc_date(F.col("changed_at")).alias("day")).agg(
+        F.max_by("status", F.struct(*MESSAGE_ORDER)).alias("status"))
+    before = F.lag("status").over(Window.partitionBy("complaint_id").orderBy("day"))
+    moves = daily.select("day", "status", before.alias("before")).where(~F.col("status").eqNullSafe(F.col("before")))
+    events = moves.select("day", F.inline(F.array(
+        F.struct("status", F.lit(1).alias("entered"), F.lit(0).alias("departed")),
+        F.struct(F.col("before").alias("status"), F.lit(0).alias("entered"), F.lit(1).alias("departed")))))
+    counted = events.where(F.col("status").isNotNull()).groupBy("day", "status").agg(
+        F.sum("entered").alias("entered"), F.sum("departed").alias("departed"))
+    so_far = Window.partitionBy("status").orderBy("day").rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return counted.select("day", "status", "entered", "departed",
+                          F.sum(F.col("entered") - F.col("departed")).over(so_far).alias("waiting"))

@@ -21,8 +21,7 @@ from sheaf.operators.models import WordTagger, annotate_with_tagger
 from sheaf.operators.ranking import top_k
 from sheaf.session import fresh_path
 from sheaf.sources import files
-from sheaf.plans.etl import MONTHLY_ROWS_CTE
-from sheaf.sources.tables import read_raw_complaints, read_table, semi_join_on_lookup, spread
+from sheaf.sources.tables import read_raw_complaints, read_table, spread
 
 ANNOTATION_FIELDS = ("words", "POS", "NER", "LEMMA", "sentiment")
 
@@ -171,35 +170,6 @@ def narrative_annotation(spark: SparkSession, tables_dir: str) -> DataFrame:
                                load_lexicon(spark, tables_dir))
 
 
-def narrative_sentiment_by_company(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Sentence counts and mean sentiment per watchlist company and year.
-
-    Only the narratives of complaints that belong to a watchlist company are
-    annotated (a semi join on their ids; all rows of such an id count).
-    Records are reduced per complaint before they meet the (complaint,
-    company, year) combinations.
-    """
-    from sheaf.operators.complaints import monthly_complaints
-    watchlist = read_table(spark, tables_dir, "watchlist")
-    raw = read_raw_complaints(spark, tables_dir)
-    listed = semi_join_on_lookup(raw, "company", watchlist, "company")
-    with_text = listed.where(X.has_sentences(F.col("consumer_complaint_narrative")))
-    combos = monthly_complaints(with_text).select("complaint_id", "company", "year").distinct()
-    ids = combos.select(F.col("complaint_id").alias("__id")).distinct()
-    relevant = raw.join(ids, F.col("complaint_id") == F.col("__id"), "left_semi")
-    per_complaint = (annotate_narratives(relevant, load_lexicon(spark, tables_dir))
-                     .groupBy("complaint_id").agg(
-                         F.count(F.lit(1)).alias("sentences"),
-                         F.sum("sentiment").alias("sentiment_sum"),
-                         F.count_if(F.col("sentiment") <= 1).alias("negative")))
-    joined = combos.join(per_complaint, "complaint_id", "inner")
-    return joined.groupBy("company", "year").agg(
-        F.count(F.lit(1)).alias("complaints"),
-        F.sum("sentences").alias("sentences"),
-        (F.sum("sentiment_sum") / F.sum("sentences")).alias("mean_sentiment"),
-        F.sum("negative").alias("negative"))
-
-
 def narrative_top_entities(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The k (word, entity) pairs found in the most narrative sentences."""
     records = narrative_annotation(spark, tables_dir)
@@ -372,23 +342,3 @@ counted AS (SELECT p.word AS word, p.ner AS ner, count(*) AS sentences,
 SELECT CAST(row_number() OVER (ORDER BY sentences DESC, complaints DESC, word, ner) AS INTEGER) AS rank,
        word, ner, sentences, complaints
 FROM counted ORDER BY sentences DESC, complaints DESC, word, ner LIMIT 20"""
-
-NARRATIVE_SENTIMENT_BY_COMPANY_SQL = f"""
-WITH {NARRATIVE_SENTENCES_CTE},
-{MONTHLY_ROWS_CTE},
-combos AS (
-  SELECT DISTINCT complaint_id, company, CAST(year(d) AS INTEGER) AS year
-  FROM dated
-  WHERE company IN (SELECT company FROM watchlist WHERE company IS NOT NULL)
-    AND regexp_matches(regexp_replace(consumer_complaint_narrative, '<[^>]*>', '', 'g'),
-                       '[^ \t\n\x0B\f\r]')
-),
-per_complaint AS (
-  SELECT line_id AS complaint_id, count(*) AS sentences, sum(sentiment) AS sentiment_sum,
-         count(*) FILTER (WHERE sentiment <= 1) AS negative
-  FROM records GROUP BY 1
-)
-SELECT c.company, c.year, count(*) AS complaints, CAST(sum(p.sentences) AS BIGINT) AS sentences,
-       sum(p.sentiment_sum) / sum(p.sentences) AS mean_sentiment, CAST(sum(p.negative) AS BIGINT) AS negative
-FROM combos c JOIN per_complaint p ON c.complaint_id = p.complaint_id
-GROUP BY c.company, c.year"""

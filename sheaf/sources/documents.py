@@ -16,6 +16,15 @@ NUMBER_TYPES = ("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 PLAIN_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
+def accept_repeated_keys(df: DataFrame) -> DataFrame:
+    """Let the session of ``df`` read JSON objects that repeat a key; the last value counts.
+
+    By default such an object cannot be read at all, and all of its fields would be lost.
+    """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return df
+
+
 def json_type(doc: Column, field: str) -> Column:
     """JSON type name of a top-level field (STRING, BIGINT, DECIMAL(p,s), ...); null if absent."""
     return F.schema_of_variant(F.try_variant_get(doc, f"$.{field}", "variant"))
@@ -43,7 +52,7 @@ def scan_documents(df: DataFrame, id_column: str, doc_column: str,
                    order: list[str] | None = None) -> DataFrame:
     """One row per document with the chosen fields; absent fields are null."""
     doc = F.try_parse_json(F.col(doc_column))
-    parsed = df.select(F.col(id_column), doc.alias("__doc"))
+    parsed = accept_repeated_keys(df).select(F.col(id_column), doc.alias("__doc"))
     cols = {f: string_field(F.col("__doc"), f) for f in text_fields}
     cols.update({f: number_field(F.col("__doc"), f) for f in number_fields})
     names = order or [*text_fields, *number_fields]

@@ -6,6 +6,8 @@ and the target only ever holds committed output.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,7 +16,6 @@ from sheaf.session import fresh_path
 # ISO-8601 instant with milliseconds, as the dashboard reads it.
 ISO_MILLIS_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSS'Z'"
 DELIMITED_TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
-EMPTY_SENTINEL = "\ue002"
 
 
 def _hadoop_path(spark: SparkSession, path: str):
@@ -35,6 +36,18 @@ def any_path(spark: SparkSession, pattern: str) -> bool:
     return bool(fs.globStatus(p))
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """All files and folders that match ``pattern``."""
+    p, fs = _hadoop_path(spark, pattern)
+    return [str(found.getPath().toString()) for found in fs.globStatus(p) or []]
+
+
+def remove_tree(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller itself made in this run."""
+    p, fs = _hadoop_path(spark, path)
+    fs.delete(p, True)
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     p, fs = _hadoop_path(spark, path)
     return str(fs.makeQualified(p).toString()).rstrip("/")
@@ -139,7 +152,9 @@ def read_delimited_by_name(spark: SparkSession, path: str, schema, sep: str = ",
     opts = delimited_options(sep)
     # A quoted empty field reads as a sentinel, so that it stays distinct from
     # an unquoted empty field (null); the sentinel is turned back into "".
-    opts["emptyValue"] = EMPTY_SENTINEL
+    # It is new for each read, so no field can hold it.
+    empty = uuid.uuid4().hex
+    opts["emptyValue"] = empty
     raw = (spark.read.options(**opts)
            .option("multiLine", "true" if multiline else "false")
            .option("inferSchema", "false")
@@ -150,7 +165,7 @@ def read_delimited_by_name(spark: SparkSession, path: str, schema, sep: str = ",
     for field in schema.fields:
         if field.name in present:
             c = F.col(f"`{field.name}`")
-            c = F.when(c == F.lit(EMPTY_SENTINEL), F.lit("")).otherwise(c)
+            c = F.when(c == F.lit(empty), F.lit("")).otherwise(c)
             if field.dataType.typeName() == "timestamp":
                 # Written in UTC, so read in UTC, whatever the session's time zone.
                 c = F.try_to_timestamp(F.concat(c, F.lit(" +00:00")),

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from sheaf.functions.dates import parse_iso_instant
 from sheaf.functions.rows import keep_where
-from sheaf.sources.documents import string_field
+from sheaf.sources.documents import accept_repeated_keys, string_field
 
 STATUS_FIELDS = ("complaint_id", "status", "changed_at", "note")
 END_MARK = "end of text"
@@ -57,7 +57,7 @@ def document_fields(obj: Column) -> Column:
 def with_documents(messages: DataFrame, keep: list[str]) -> DataFrame:
     """``keep`` columns plus ``doc``; each value is decoded and parsed once, in its own
     projection, before the members are taken from it."""
-    parsed = messages.select(*keep, json_object(valid_text(F.col("value"))).alias("__obj"))
+    parsed = accept_repeated_keys(messages).select(*keep, json_object(valid_text(F.col("value"))).alias("__obj"))
     return parsed.select(*keep, document_fields(F.col("__obj")).alias("doc"))
 
 

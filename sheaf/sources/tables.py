@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from sheaf import schemas
 from sheaf.session import table_path
 
-# Lookup tables are broadcast only below this many rows; above it they are
-# joined with a shuffle.  The check costs one bounded scan.
-BROADCAST_ROW_LIMIT = 100_000
+# Up to this many lookup values become a filter in the scan; more are joined, since
+# planning slows down with every value in a list.  The check costs one bounded scan.
+PUSHED_VALUES = 1_000
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str, schema=None) -> DataFrame:
@@ -45,7 +45,7 @@ def has_at_most(df: DataFrame, rows: int) -> bool:
     return df.limit(rows + 1).count() <= rows
 
 
-def bounded_values(df: DataFrame, column: str, limit: int = BROADCAST_ROW_LIMIT) -> list | None:
+def bounded_values(df: DataFrame, column: str, limit: int = PUSHED_VALUES) -> list | None:
     """Distinct values of a lookup column when there are at most ``limit`` of them.
 
     Returns None when the lookup is larger; callers then fall back to a join.
@@ -58,7 +58,7 @@ def bounded_values(df: DataFrame, column: str, limit: int = BROADCAST_ROW_LIMIT)
 
 
 def semi_join_on_lookup(df: DataFrame, column: str, lookup: DataFrame, lookup_column: str,
-                        limit: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+                        limit: int = PUSHED_VALUES) -> DataFrame:
     """Rows of ``df`` whose ``column`` exactly equals a value of the lookup column.
 
     Null never matches.  A lookup of checked small size is pushed down as an

@@ -97,8 +97,8 @@ def test_cube_gives_the_same_facets(spark, folder):
     raw = D.dashboard(spark, path)
     cube = D.dashboard_from_cube(D.dashboard_cube(spark, path))
     sel = D.DASHBOARD_SELECTION
-    assert sorted_rows(cube.facets(sel, list(D.DIMENSIONS), key_text=D._key_text()).collect()) == \
-        sorted_rows(raw.facets(sel, list(D.DIMENSIONS), key_text=D._key_text()).collect())
+    assert sorted_rows(cube.facets(sel, list(D.DIMENSIONS), key_text=D.key_text()).collect()) == \
+        sorted_rows(raw.facets(sel, list(D.DIMENSIONS), key_text=D.key_text()).collect())
     assert sorted_rows(cube.group("month", sel).collect()) == sorted_rows(raw.group("month", sel).collect())
     assert cube.selected_of_total(sel).collect() == raw.selected_of_total(sel).collect()
     assert sorted_rows(cube.total_excluding(sel, sel.dimensions()).collect()) == \

@@ -123,3 +123,62 @@ def test_stitched_pairs_equal_window_pairs(spark):
     got = consecutive_pairs(hot, "g", ["t"], "v", group_limit=0, partitions=9).collect()
     assert len(got) == 2999
     assert sorted(map(tuple, got)) == sorted((str(i % 5), str((i + 1) % 5)) for i in range(2999))
+
+
+def _message(key, status, at, partition=0, offset=0, topic="t"):
+    value = json.dumps({"complaint_id": key, "status": status, "changed_at": at}).encode()
+    return (key.encode(), value, topic, partition, offset, None, 0)
+
+
+def _broker_table(spark, tmp_path, rows):
+    from sheaf import schemas
+    spark.createDataFrame(rows, schemas.BROKER_MESSAGE).write.parquet(f"{tmp_path}/broker_messages.parquet")
+    return str(tmp_path)
+
+
+def test_unreadable_bytes_and_repeated_keys(spark, tmp_path):
+    at = "2014-01-01T00:00:00Z"
+    bad = b'{"complaint_id":"1","status":"Open","changed_at":"2014-01-01T00:00:00Z","note":"\xff"}'
+    twice = b'{"complaint_id":"2","status":"Open","changed_at":"2014-01-01T00:00:00Z","note":"a","note":"b"}'
+    path = _broker_table(spark, tmp_path, [(b"1", bad, "t", 0, 0, None, 0), (b"2", twice, "t", 0, 1, None, 0)])
+    docs = {r["offset"]: r["doc"] for r in M.json_to_document(spark, path).collect()}
+    assert docs[0] is None and tuple(docs[1]) == ("2", "Open", at, "b")
+    times = {r["offset"]: r["changed_at_text"] for r in M.parse_iso_timestamp(spark, path).collect()}
+    assert times == {0: None, 1: at}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_durations_and_backlog_equal_a_plain_reading(spark, folder):
+    path, rows = _rows(spark, folder)
+    by = _usable(rows)
+    stays, moves = {}, {}
+    for cid, msgs in by.items():
+        for x, y in zip(msgs, msgs[1:]):
+            n, seconds = stays.get((cid, x[4]), (0, 0))
+            stays[cid, x[4]] = n + 1, seconds + int((y[0] - x[0]).total_seconds())
+        before = None
+        for day, status in {m[0].date(): m[4] for m in msgs}.items():
+            if status != before:
+                moves.setdefault((status, day), [0, 0])[0] += 1
+                if before is not None:
+                    moves.setdefault((before, day), [0, 0])[1] += 1
+            before = status
+    got = {(r["complaint_id"], r["status"]): (r["stays"], r["seconds"]) for r in M.status_durations(spark, path).collect()}
+    assert got == stays
+    waiting, want = {}, set()
+    for (status, day), (entered, departed) in sorted(moves.items()):
+        waiting[status] = waiting.get(status, 0) + entered - departed
+        want.add((day, status, entered, departed, waiting[status]))
+    got = M.status_backlog(spark, path).collect()
+    assert len(got) == len(want) and set(map(tuple, got)) == want
+    assert sum(r["entered"] - r["departed"] for r in got) == len(by)
+
+
+def test_a_status_given_up_within_the_day_does_not_show(spark, tmp_path):
+    rows = [_message("1", "Open", "2014-01-01T08:00:00Z", offset=3), _message("1", "Brief", "2014-01-02T01:00:00Z", offset=2),
+            _message("1", "Open", "2014-01-02T02:00:00Z", offset=1), _message("1", "Closed", "2014-01-05T00:00:00Z", offset=0),
+            _message("2", "Open", "2014-01-05T23:59:59Z", offset=4)]
+    path = _broker_table(spark, tmp_path, rows + rows[:2])
+    day = datetime.date
+    assert sorted(map(tuple, M.status_backlog(spark, path).collect())) == [
+        (day(2014, 1, 1), "Open", 1, 0, 1), (day(2014, 1, 5), "Closed", 1, 0, 1), (day(2014, 1, 5), "Open", 1, 1, 1)]

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from conftest import tables_dir
 from sheaf.plans import dashboard as D
 from sheaf.plans import messages as M
 from sheaf.plans import projects as P
 from sheaf.plans import text as TX
+from sheaf.sources.tables import semi_join_on_lookup
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "MapInPandas", "FlatMapGroupsInPandas",
                 "AggregateInPandas", "PythonMapInArrow")
@@ -41,3 +43,15 @@ def test_annotation_does_not_shuffle(spark):
 def test_no_python_workers(spark, job):
     plan = _plan(job(spark, tables_dir("sf0.01")))
     assert not any(node in plan for node in PYTHON_NODES)
+
+
+def test_histogram_parses_each_document_once(spark):
+    assert _plan(P.histogram(spark, tables_dir("sf0.01"))).lower().count("parse_json") <= 1
+
+
+def test_a_long_watchlist_is_joined(spark):
+    rows = D.complaint_rows(spark, tables_dir("sf0.01"))
+    names = spark.range(50_000).select(F.concat(F.lit("Company "), F.col("id").cast("string")).alias("company"))
+    listed = semi_join_on_lookup(rows, "company", names.unionByName(rows.select("company").limit(1)), "company")
+    assert "LeftSemi" in _plan(listed) and " IN (" not in _plan(listed)
+    assert listed.count() > 0

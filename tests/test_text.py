@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 import text_rules as R
 from conftest import norm, tables_dir
+from sheaf.functions import text as X
 from sheaf.operators.models import WordTagger
 from sheaf.plans import text as TX
 
@@ -183,3 +184,11 @@ def test_has_sentences_agrees_with_splitting(spark):
     mismatches = raw.where(
         X.has_sentences(F.col("t")) != (F.size(X.sentences(X.strip_markup(F.col("t")))) > 0)).count()
     assert mismatches == 0
+
+
+def test_private_characters_stay_and_any_white_space_parts_tokens(spark):
+    text = "Mr. A\ue000b \ue001 c.\u00a0Next\u2003one! \u3000 \rlast\u00a0"
+    row = spark.createDataFrame([(text,)], "t string").select(X.sentences(F.col("t")).alias("s")).select(
+        "s", F.transform("s", X.tokens).alias("w")).first()
+    assert row["s"] == ["Mr. A\ue000b \ue001 c.", "Next\u2003one!", "last"]
+    assert row["w"] == [["Mr.", "A", "\ue000", "b", "\ue001", "c", "."], ["Next", "one", "!"], ["last"]]

@@ -21,8 +21,6 @@ CASES = [
     ("annotate_sentences", TX.annotate_sentences, TX.ANNOTATE_SENTENCES_SQL),
     ("narrative_annotation", TX.narrative_annotation, TX.NARRATIVE_ANNOTATION_SQL),
     ("narrative_top_entities", TX.narrative_top_entities, TX.NARRATIVE_TOP_ENTITIES_SQL),
-    ("narrative_sentiment_by_company", TX.narrative_sentiment_by_company,
-     TX.NARRATIVE_SENTIMENT_BY_COMPANY_SQL),
 ]
 
 
