@@ -224,8 +224,9 @@ def histogram(df: DataFrame, value: str, bins: int | None = None,
         idx = F.least(F.greatest(guess, F.lit(0)), F.lit(k - 1))
     else:
         idx = F.lit(0)
-    # Other values get no bin.  A filter would be pushed below the columns of df and compute them twice.
-    idx = F.when(v.isNotNull() if span is None else v.between(float(lo), float(hi)), idx)
+    # Other values go to a bin of their own, which the join leaves out.  A filter, or a bin that may be
+    # null, would be tested below the columns of df and compute them twice.
+    idx = F.when(v.isNotNull() if span is None else v.between(float(lo), float(hi)), idx).otherwise(-1)
     counts = (df.groupBy(idx.alias("bin"))
               .agg(F.count(F.lit(1)).alias("count")))
     edges = spark.range(k).select(

@@ -46,7 +46,7 @@ def test_no_python_workers(spark, job):
 
 
 def test_histogram_parses_each_document_once(spark):
-    assert _plan(P.histogram(spark, tables_dir("sf0.01"))).lower().count("parse_json") <= 1
+    assert _plan(P.histogram(spark, tables_dir("sf0.01"))).count("parseJson(") == 1
 
 
 def test_a_long_watchlist_is_joined(spark):
