@@ -48,7 +48,7 @@ class ChunkCodec:
         for token, k in pieces.tokenizer.get_vocab(with_added_tokens=True).items():
             self.bytes[k] = bytes(alphabet[c] for c in token) if all(c in alphabet for c in token) else token.encode()
         self.sizes = np.array([len(b) for b in self.bytes], np.int64)
-        self.cache: dict[int, np.ndarray] = {}
+        self.cache: dict[int, tuple[bytes, np.ndarray]] = {}
         self.cached = 0
 
     def encode(self, texts) -> list[np.ndarray]:
@@ -88,9 +88,14 @@ class ChunkCodec:
         new = [h for h in spans if h not in self.cache]
         ids, starts = self.pieces.encode([whole[slice(*spans[h])].decode() for h in new])
         for h, a, b in zip(new, starts[:-1], starts[1:]):
-            self.cache[h] = ids[a:b].copy()
+            self.cache[h] = whole[slice(*spans[h])], ids[a:b].copy()
         self.cached += len(ids)
-        return [self.cache[h] for h in hashes]
+        out = []
+        for h, a, b in zip(hashes, cuts[:-1].tolist(), cuts[1:].tolist()):
+            chunk, known = self.cache[h]
+            # Another chunk may have the same hash; this one is then encoded by itself.
+            out.append(known if chunk == whole[a:b] else self.pieces.encode_one(whole[a:b].decode()))
+        return out
 
     def _joined(self, edges, cuts, chunks, repairs) -> list[np.ndarray]:
         """Chunk ids outside the repaired stretches and new ids inside them, text by text."""

@@ -10,9 +10,8 @@ Two piece rules are known: byte-level BPE with its usual split pattern, and
 lower-cased word BPE that drops white space.  Texts that hold special-token
 strings or characters whose treatment depends on their neighbours are encoded
 by the tokenizer as a whole, and so is everything when a file has another rule.
-Pieces are recognised by a 64-bit hash; two of a thousand million distinct
-pieces share one with a chance of about 3 percent, and of ten million with
-about 3 in a million.
+A hash finds a piece in the cache, and its characters are then compared: texts
+in which a piece only shares its hash with another go to the tokenizer as well.
 """
 
 from __future__ import annotations
@@ -30,6 +29,7 @@ from tokenizers import Tokenizer
 
 WINDOW_BYTES = 1 << 19
 CODES = 0x20000
+NO_CHARACTER = 0xFFFFFFFF
 LETTER, NUMBER, OTHER, SPACE = 0, 1, 2, 3
 BYTE_LEVEL, WORDS = "byte-level", "words"
 SPLIT_WORDS = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
@@ -145,7 +145,9 @@ class PieceEncoder:
         self.at = np.zeros(slots, np.int32)
         self.count = np.zeros(slots, np.int32)
         self.pool = np.zeros(1 << 20, np.uint32)
-        self.used = self.filled = 0
+        self.spelt_at = np.zeros(slots, np.int64)
+        self.spelt = np.zeros(1 << 20, np.uint32)
+        self.used = self.filled = self.written = 0
 
     def encode(self, texts) -> tuple[np.ndarray, np.ndarray]:
         """All ids in a row (uint32) and the first position of each text, plus the end."""
@@ -181,7 +183,7 @@ class PieceEncoder:
         odd = self._needs_library(strings, whole, codes, sizes)
         if odd.any():
             return self._mixed(strings, odd)
-        return self._pieces(whole, codes, sizes)
+        return self._pieces(strings, whole, codes, sizes)
 
     def _needs_library(self, strings, whole, codes, sizes) -> np.ndarray:
         odd = np.zeros(len(strings), bool)
@@ -200,7 +202,7 @@ class PieceEncoder:
         rest = (ids[a:b] for a, b in zip(starts[:-1], starts[1:]))
         return _joined([next(by_library) if o else next(rest) for o in odd])
 
-    def _pieces(self, whole: str, codes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def _pieces(self, strings: list[str], whole: str, codes: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         if not len(codes):
             return np.zeros(0, np.uint32), np.zeros(len(sizes), np.int64)
         firsts = np.cumsum(sizes) - sizes
@@ -214,6 +216,11 @@ class PieceEncoder:
             solid = kinds[begins] != SPACE
             begins, ends = begins[solid], ends[solid]
         slots = self._slots(whole, codes, kinds, begins, ends)
+        foreign = self._foreign(codes, begins, ends, slots)
+        if len(foreign):
+            odd = np.zeros(len(strings), bool)
+            odd[np.searchsorted(np.cumsum(sizes), begins[foreign], "right")] = True
+            return self._mixed(strings, odd)
         counts = self.count[slots].astype(np.int64)
         after = np.cumsum(counts)
         total = int(after[-1]) if len(after) else 0
@@ -221,6 +228,16 @@ class PieceEncoder:
         edges = np.append(0, after)[np.searchsorted(begins, np.append(firsts, len(codes)))]
         return self.pool[take], np.diff(edges)
 
+    def _foreign(self, codes, begins, ends, slots) -> np.ndarray:
+        """The pieces whose slot holds another piece of the same hash."""
+        lengths = ends - begins
+        after = np.cumsum(lengths)
+        own = np.arange(after[-1] if len(after) else 0) - np.repeat(after - lengths, lengths)
+        cached = self.spelt.take(np.repeat(self.spelt_at[slots], lengths) + own, mode="clip")
+        differs = np.flatnonzero(codes[np.repeat(begins, lengths) + own] != cached)
+        longer = np.flatnonzero(self.spelt.take(self.spelt_at[slots] + lengths, mode="clip") != NO_CHARACTER)
+        return np.unique(np.append(np.searchsorted(after, differs, "right"), longer))
+
     def _words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Ids and counts of pieces of letters: one call for all, with a mark between them, is quicker."""
         if not words:
@@ -245,10 +262,11 @@ class PieceEncoder:
                     self._clear()
             where = missing[where]
             begins, ends = begins[where], ends[where]
+            spelt_at = self._spell(codes, begins, ends)
             text = [whole[a:b] for a, b in zip(begins.tolist(), ends.tolist())]
             word = (kinds[ends - 1] == LETTER) & (codes[begins] != 39)
-            self._store(new[word], *self._words(text if word.all() else [t for t, w in zip(text, word) if w]))
-            self._store(new[~word], *_joined(self._library([t for t, w in zip(text, word) if not w])))
+            self._store(new[word], spelt_at[word], *self._words(text if word.all() else [t for t, w in zip(text, word) if w]))
+            self._store(new[~word], spelt_at[~word], *_joined(self._library([t for t, w in zip(text, word) if not w])))
             slots[missing], left = self._find(hashes[missing])
             assert not len(left)
         return slots
@@ -267,7 +285,21 @@ class PieceEncoder:
             left, found = left[wrong], found[wrong]
         return slots, np.concatenate(missing)
 
-    def _store(self, hashes: np.ndarray, flat: np.ndarray, counts: np.ndarray) -> None:
+    def _spell(self, codes, begins, ends) -> np.ndarray:
+        """Keep the characters of new pieces, each closed by a mark that no text has; returns where they start."""
+        lengths = ends - begins + 1
+        after = np.cumsum(lengths)
+        while self.written + after[-1] > len(self.spelt):
+            self.spelt = np.concatenate([self.spelt, np.zeros_like(self.spelt)])
+        at = after - lengths
+        take = np.minimum(np.arange(after[-1]) - np.repeat(at - begins, lengths), len(codes) - 1)
+        new = codes[take]
+        new[after - 1] = NO_CHARACTER
+        self.spelt[self.written:self.written + len(new)] = new
+        self.written += len(new)
+        return self.written - len(new) + at
+
+    def _store(self, hashes: np.ndarray, spelt_at: np.ndarray, flat: np.ndarray, counts: np.ndarray) -> None:
         while self.used + len(flat) > len(self.pool):
             self.pool = np.concatenate([self.pool, np.zeros_like(self.pool)])
         self.pool[self.used:self.used + len(flat)] = flat
@@ -281,6 +313,7 @@ class PieceEncoder:
             put = np.flatnonzero(free)[one]
             self.keys[slots[put]] = hashes[left[put]]
             self.at[slots[put]], self.count[slots[put]] = at[left[put]], counts[left[put]]
+            self.spelt_at[slots[put]] = spelt_at[left[put]]
             stay = np.ones(len(left), bool)
             stay[put] = False
             left, slots = left[stay], (slots[stay] + 1) & int(self.mask)

@@ -359,3 +359,27 @@ def test_language_is_learnt_from_long_texts(spark):
 def test_crc_split_matches_zlib(spark):
     held = spark.range(200).withColumnRenamed("id", "doc_id").select("doc_id", language.held_out().alias("out")).collect()
     assert all(r["out"] == (zlib.crc32(str(r["doc_id"]).encode()) % 5 == 0) for r in held)
+
+
+def alternating(steps: int) -> tuple[str, str]:
+    """Two different made-up words, each the other with a and b swapped, that polynomial hashes modulo 2**64 confuse."""
+    word, swap = "a", str.maketrans("ab", "ba")
+    for _ in range(steps):
+        word += word.translate(swap)
+    return word, word.translate(swap)
+
+
+@pytest.mark.parametrize("path", [BYTES, LOWER])
+def test_pieces_with_equal_hashes_keep_their_own_ids(path):
+    one, two = alternating(11)
+    texts = [one, f"before {two} after", f"{one} {two}", "plain text", two]
+    library = Tokenizer.from_file(path)
+    want = [library.encode(t, add_special_tokens=False).ids for t in texts]
+    known = PieceEncoder(path)
+    ids, starts = known.encode(texts)
+    assert [ids[a:b].tolist() for a, b in zip(starts[:-1], starts[1:])] == want
+    assert [known.encode_one(t).tolist() for t in texts] == want
+    if path == BYTES:
+        codec = chunks.ChunkCodec(PieceEncoder(path))
+        assert [i.tolist() for i in codec.encode(texts)] == want
+        assert [codec.encode([t])[0].tolist() for t in texts] == want
