@@ -1,12 +1,17 @@
-"""Complaints compared across imports and across companies."""
+"""Complaints compared across imports, companies, months and circumstances."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from sheaf import schemas
 from sheaf.functions.dates import parse_us_date
+from sheaf.operators.complaints import received_month
+from sheaf.operators.nesting import nest
+from sheaf.plans.etl import MONTHLY_ROWS_CTE, complaint_rows
+from sheaf.session import fresh_path
+from sheaf.sources import files
 from sheaf.sources.tables import read_raw_complaints
 
 SURROUNDING_SPACE = " \t\r\n"
@@ -61,6 +66,78 @@ def company_scorecard(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scores.join(names, same).select("company", "complaints", "late_share", "disputed_share", "median_days")
 
 
+def case_files(rows: DataFrame) -> DataFrame:
+    """Monthly rows as one file per company and month, nested by product and issue in order of receipt."""
+    dated = rows.withColumn("received_month", received_month())
+    nested = nest(dated, ["company", "received_month"], [("product", "products"), ("issue", "issues")],
+                  ["complaint_id", "received_date", "state"], ["received_date", "complaint_id", "state"])
+    held = F.aggregate("products", F.lit(0), lambda n, product: n + F.aggregate(
+        product["issues"], F.lit(0), lambda m, issue: m + F.size(issue["entries"])))
+    return nested.select("company", F.col("received_month").alias("month"), held.cast("long").alias("complaints"), "products")
+
+
+def company_case_files(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write every company's monthly files as JSON, one object each, and read them back."""
+    target = fresh_path(spark, "case-files")
+    found = case_files(complaint_rows(spark, tables_dir))
+    files.write_json_lines(found, target)
+    return files.read_json_lines(spark, target, found.schema)
+
+
+def complaint_surges(spark: SparkSession, tables_dir: str, months: int = 12, least: int = 12) -> DataFrame:
+    """Rate each month of a company's complaints about a product against the ``months`` before.
+
+    A month surges when it exceeds the mean of these months by more than three times that mean's square
+    root and they had ``least`` complaints in all.  With their sum s, complaints c and n months this is
+    ``(n*c - s)**2 > 9*n*s``, which needs no rounding.
+    """
+    rows = complaint_rows(spark, tables_dir).where("received_date is not null")
+    counts = rows.groupBy("company", "product", received_month().alias("month"), (F.col("year") * 12 + F.col("month")).alias("at")).agg(
+        F.count_distinct("complaint_id").alias("complaints"))
+    series = Window.partitionBy("company", "product")
+    before = F.coalesce(F.sum("complaints").over(series.orderBy("at").rangeBetween(-months, -1)), F.lit(0))
+    rated = counts.select("*", before.alias("before"), F.min("at").over(series).alias("first")).where(F.col("at") >= F.col("first") + months)
+    above = (F.col("complaints") * months - F.col("before")).cast("decimal(19,0)")
+    return rated.select("company", "product", "month", "complaints", (F.col("before") / months).alias("expected"),
+                        ((F.col("before") >= least) & (above > 0) & (above * above > F.col("before") * (9 * months))).alias("surge"))
+
+
+CIRCUMSTANCES = ("company", "company_response_to_consumer", "issue", "product", "state", "submitted_via")
+
+
+def dispute_drivers(spark: SparkSession, tables_dir: str, least_percent: int = 1) -> DataFrame:
+    """Combinations of circumstances under which complaints are disputed more often than under any part of them.
+
+    Cases are counted once per combination of all circumstances.  Values that are too rare by
+    themselves are in no frequent combination, so they are dropped before all subsets of
+    the circumstances are counted; what is left has at most ``100 / least_percent`` rows per subset.
+    """
+    cases = read_raw_complaints(spark, tables_dir).select("complaint_id", "consumer_disputed", *CIRCUMSTANCES).distinct()
+    counts = files.stored(cases.groupBy(*CIRCUMSTANCES).agg(
+        F.count(F.lit(1)).alias("n"), F.count_if(F.col("consumer_disputed") == "Yes").alias("d")), "circumstances")
+    total = counts.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
+    values = counts.select("n", F.posexplode(F.array(*CIRCUMSTANCES)).alias("at", "value")).groupBy("at", "value").agg(
+        F.sum("n").alias("n")).where((F.col("n") * 100 >= total * least_percent) & F.col("value").isNotNull()).collect()
+    common = {name: [r["value"] for r in values if r["at"] == k] for k, name in enumerate(CIRCUMSTANCES)}
+    held = counts.select("n", "d", *[F.when(F.col(f).isin(common[f]), F.col(f)).alias(f) for f in CIRCUMSTANCES])
+    given = F.filter(F.array(*[F.struct(F.lit(f).alias("field"), F.col(f).alias("value")) for f in CIRCUMSTANCES]),
+                     lambda c: c["value"].isNotNull())
+    # In a row of the cube a null is a circumstance left out, unless the cube counts that one.
+    patterns = held.cube(*CIRCUMSTANCES).agg(F.sum("n").alias("cases"), F.sum("d").alias("disputed"), F.grouping_id().alias("left_out")).select(
+        given.alias("conditions"), "cases", "disputed", "left_out").where(
+        (F.size("conditions") + F.bit_count("left_out") == len(CIRCUMSTANCES)) & (F.col("cases") * 100 >= total * least_percent))
+    patterns = files.stored(patterns.drop("left_out"), "patterns")
+    parts = F.transform(F.sequence(F.lit(0), F.call_function("shiftleft", F.lit(1), F.size("conditions")) - 2), lambda mask: F.filter(
+        "conditions", lambda _, k: F.getbit(mask, k) == 1))
+    smaller = patterns.select(F.col("conditions").alias("part"), F.col("cases").alias("part_cases"), F.col("disputed").alias("part_disputed"))
+    exceeds = F.col("disputed").cast("decimal(19,0)") * F.col("part_cases") > F.col("part_disputed").cast("decimal(19,0)") * F.col("cases")
+    usual = F.max(F.when(F.size("part") == 0, F.col("part_disputed") / F.col("part_cases")))
+    found = patterns.where(F.size("conditions") > 0).withColumn("part", F.explode(parts)).join(smaller, "part").groupBy(
+        "conditions", "cases", "disputed").agg(F.bool_and(exceeds).alias("leads"), usual.alias("usual")).where("leads")
+    share = F.col("disputed") / F.col("cases")
+    return found.select("conditions", "cases", "disputed", share.alias("share"), (share / F.col("usual")).alias("lift"))
+
+
 # -- SQL statements of the results (DuckDB) ---------------------------------------------------
 
 IMPORT_CONFLICTS_SQL = """
@@ -101,3 +178,17 @@ names AS (
 SELECT n.company, count(*) AS complaints, avg(CAST(late AS INTEGER)) AS late_share,
        avg(CAST(disputed AS INTEGER)) AS disputed_share, CAST(median(days) AS DOUBLE) AS median_days
 FROM cases c JOIN names n ON c.key IS NOT DISTINCT FROM n.key AND n.place = 1 GROUP BY n.key, n.company"""
+
+COMPLAINT_SURGES_SQL = f"""
+WITH {MONTHLY_ROWS_CTE},
+counts AS (SELECT company, product, CAST(date_trunc('month', received_date) AS DATE) AS month, count(DISTINCT complaint_id) AS c
+           FROM monthly WHERE received_date IS NOT NULL GROUP BY 1, 2, 3),
+rated AS (
+  SELECT *, min(month) OVER (PARTITION BY company, product) AS first,
+         coalesce(sum(c) OVER (PARTITION BY company, product ORDER BY month
+                               RANGE BETWEEN INTERVAL 12 MONTH PRECEDING AND INTERVAL 1 MONTH PRECEDING), 0) AS s
+  FROM counts
+)
+SELECT company, product, month, c AS complaints, s / 12 AS expected,
+       s >= 12 AND 12 * c > s AND (12 * c - s) * (12 * c - s) > 108 * s AS surge
+FROM rated WHERE month >= first + INTERVAL 12 MONTH"""
