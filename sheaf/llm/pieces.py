@@ -127,7 +127,7 @@ def windows(texts: pa.Array, limit: int = WINDOW_BYTES):
 class PieceEncoder:
     """Encode batches of texts exactly as the tokenizer does, each distinct piece once."""
 
-    def __init__(self, path: str, slots: int = 1 << 21):
+    def __init__(self, path: str, slots: int = 1 << 20):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
