@@ -2,22 +2,26 @@
 
 An id belongs to a class: the most frequent ids have one each, the rest share
 classes by their first letters.  Attention over the ids before predicts the next
-class, and corpus counts give the id within its class, so the probabilities of
-all ids sum to one.  Texts are cut into segments of ``STEP`` ids, each with the
+class in two steps, first its group of classes and then the member of that group.
+Corpus counts give the id within its class, so the probabilities of all ids sum
+to one.  Texts are cut into segments of ``STEP`` ids, each with the
 ``STEP`` ids before it as context: windows overlap, and every id is scored once.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
-STEP = 16
-HEADS, WIDTH, HIDDEN = 2, 32, 32
+STEP = 8
+WIDTH, HIDDEN = 16, 32
 OWN_CLASS, SHARED = 224, 32
+GROUPS, MEMBERS = 16, 16
 INPUTS = 2048
-BATCH = 64
+BATCH = 256
+LARGEST = np.float32(60)
 
 
 @dataclass
@@ -64,121 +68,99 @@ def segments(ids: np.ndarray, starts: np.ndarray, vocabulary: Vocabulary) -> tup
 
 
 class AttentionModel:
-    """One layer of masked attention with learned distances, a hidden layer, and class logits."""
+    """Masked attention with learned distances, a hidden layer, and outputs for groups and their members."""
 
     def __init__(self, seed: int = 5):
         rng = np.random.default_rng(seed)
-        classes = OWN_CLASS + SHARED
 
         def start(*shape: int) -> np.ndarray:
-            return (rng.standard_normal(shape) / np.sqrt(shape[0])).astype(np.float32)
+            return (rng.standard_normal(shape) / np.sqrt(shape[-2])).astype(np.float32)
 
         self.weights = {
-            "embed": (rng.standard_normal((INPUTS + classes + 1, WIDTH)) * 0.3).astype(np.float32),
-            "query": start(WIDTH, WIDTH), "key": start(WIDTH, WIDTH), "value": start(WIDTH, WIDTH),
-            "distance": np.zeros((HEADS, 2 * STEP), np.float32),
-            "hidden": start(2 * WIDTH, HIDDEN), "hidden_bias": np.zeros(HIDDEN, np.float32),
-            "out": start(HIDDEN, classes), "out_bias": np.zeros(classes, np.float32)}
-        # Attending to nearby ids is a good start.
-        for head in range(HEADS):
-            self.weights["distance"][head] = -0.5 * np.abs(np.arange(2 * STEP) - head)
+            "embed": (rng.standard_normal((INPUTS + OWN_CLASS + SHARED + 1, WIDTH)) * 0.3).astype(np.float32),
+            # What an id contributes as one of the ids before (key, value), and as the latest one (query, hidden layer).
+            "before": start(WIDTH, 2 * WIDTH), "latest": start(WIDTH, WIDTH + HIDDEN),
+            # Attending to nearby ids is a good start.
+            "distance": (-0.5 * np.arange(2 * STEP)).astype(np.float32),
+            "hidden": start(WIDTH, HIDDEN), "hidden_bias": np.zeros(HIDDEN, np.float32),
+            "group": start(HIDDEN, GROUPS), "group_bias": np.zeros(GROUPS, np.float32),
+            "member": start(GROUPS, HIDDEN, MEMBERS), "member_bias": np.zeros((GROUPS, MEMBERS), np.float32)}
         self.apart = np.arange(STEP)[:, None] + STEP - np.arange(2 * STEP)[None, :]
 
-    def _heads(self, x: np.ndarray) -> np.ndarray:
-        return x.reshape(len(x), -1, HEADS, WIDTH // HEADS).transpose(0, 2, 1, 3)
+    def products(self) -> tuple[np.ndarray, np.ndarray]:
+        """What each input contributes as an id before, and as the latest one."""
+        return self.weights["embed"] @ self.weights["before"], self.weights["embed"] @ self.weights["latest"]
 
-    def forward(self, inputs: np.ndarray) -> dict[str, np.ndarray]:
+    def forward(self, inputs: np.ndarray, products: tuple[np.ndarray, np.ndarray]) -> dict[str, np.ndarray]:
+        """The hidden layer at each target place, and what led to it.
+
+        Exponents stop at ``LARGEST``, so that none overflows.
+        """
         w = self.weights
-        mask = np.where(self.apart >= 0, w["distance"][:, np.maximum(self.apart, 0)], np.float32(-1e9))
-        e = w["embed"][inputs]
-        now = e[:, STEP:]
-        q, k, v = self._heads(now @ w["query"]), self._heads(e @ w["key"]), self._heads(e @ w["value"])
-        a = q @ k.transpose(0, 1, 3, 2)
-        a *= np.float32((WIDTH // HEADS) ** -0.5)
-        a += mask
-        a -= a.max(axis=-1, keepdims=True)
-        np.exp(a, out=a)
-        a /= a.sum(axis=-1, keepdims=True)
-        mixed = (a @ v).transpose(0, 2, 1, 3).reshape(len(inputs), STEP, WIDTH)
-        joined = np.concatenate([now, mixed], axis=-1).reshape(-1, 2 * WIDTH)
-        h = np.maximum(joined @ w["hidden"] + w["hidden_bias"], 0)
-        logits = h @ w["out"] + w["out_bias"]
-        logits -= logits.max(axis=-1, keepdims=True)
-        return {"e": e, "q": q, "k": k, "v": v, "a": a, "joined": joined, "h": h, "logits": logits}
+        before, latest = products[0][inputs], products[1][inputs[:, STEP:]]
+        key, value, query = before[..., :WIDTH], before[..., WIDTH:], latest[..., :WIDTH] * np.float32(WIDTH ** -0.5)
+        a = query @ key.transpose(0, 2, 1)
+        np.exp(np.minimum(a, LARGEST, out=a), out=a)
+        a *= np.where(self.apart >= 0, np.exp(w["distance"])[np.maximum(self.apart, 0)], np.float32(0))
+        a /= a @ np.ones((2 * STEP, 1), np.float32)
+        mixed = (a @ value).reshape(-1, WIDTH)
+        h = mixed @ w["hidden"]
+        h += latest[..., WIDTH:].reshape(-1, HIDDEN)
+        h += w["hidden_bias"]
+        return {"key": key, "value": value, "query": query, "a": a, "mixed": mixed, "h": np.maximum(h, 0, out=h)}
 
     def log_probabilities(self, inputs: np.ndarray, classes: np.ndarray) -> np.ndarray:
-        """log10 probability of the class at each target place.
-
-        The same sums as ``forward``, from products with the embeddings that are
-        made once.  Exponents are not shifted; should one overflow, its batch
-        goes through ``forward``.
-        """
-        w, out = self.weights, np.empty(classes.shape, np.float64)
-        query = w["embed"] @ w["query"] * np.float32((WIDTH // HEADS) ** -0.5)
-        both = np.concatenate([w["embed"] @ w["key"], w["embed"] @ w["value"]], axis=1)
-        now = w["embed"] @ w["hidden"][:WIDTH] + w["hidden_bias"]
-        past, last_layer = w["hidden"][WIDTH:], np.vstack([w["out"], w["out_bias"]])
-        near = np.where(self.apart >= 0, np.exp(w["distance"])[:, np.maximum(self.apart, 0)], np.float32(0))
-        ones = np.ones(len(w["out_bias"]), last_layer.dtype)
+        """log10 probability of the class at each target place."""
+        w, products = self.weights, self.products()
+        h = np.empty((classes.size, HIDDEN), np.float32)
         for first in range(0, len(inputs), BATCH):
-            part = inputs[first:first + BATCH]
-            targets, last = classes[first:first + BATCH], part[:, STEP:]
-            with np.errstate(over="ignore", invalid="ignore"):
-                seen = both[part]
-                a = self._heads(query[last]) @ self._heads(seen[..., :WIDTH]).transpose(0, 1, 3, 2)
-                np.exp(a, out=a)
-                a *= near
-                mixed = a @ self._heads(seen[..., WIDTH:])
-                mixed /= a.sum(axis=-1, keepdims=True)
-                h = np.ones((targets.size, HIDDEN + 1), last_layer.dtype)
-                hidden = mixed.transpose(0, 2, 1, 3).reshape(-1, WIDTH) @ past
-                hidden += now[last.ravel()]
-                np.maximum(hidden, 0, out=h[:, :HIDDEN])
-                logits = h @ last_layer
-                chosen = logits[np.arange(len(logits)), targets.ravel()]
-                result = chosen - np.log(np.exp(logits, out=logits) @ ones)
-            if not np.isfinite(result).all():
-                logits = self.forward(part)["logits"]
-                result = logits[np.arange(len(logits)), targets.ravel()] - np.log(np.exp(logits).sum(axis=-1))
-            out[first:first + BATCH] = result.reshape(targets.shape)
-        return out / np.log(10)
+            part = self.forward(inputs[first:first + BATCH], products)["h"]
+            h[first * STEP:first * STEP + len(part)] = part
+        group, member = np.divmod(classes.ravel(), MEMBERS)
+        found = _choices(h, w["group"], w["group_bias"], group)[0]
+        for g, rows in _by_group(group):
+            found[rows] += _choices(h[rows], w["member"][g], w["member_bias"][g], member[rows])[0]
+        return found.reshape(classes.shape).astype(np.float64) / np.log(10)
 
     def gradients(self, inputs: np.ndarray, classes: np.ndarray, use: np.ndarray) -> dict[str, np.ndarray]:
         """Gradients of the mean cross-entropy over the places in ``use``."""
-        w, s = self.weights, self.forward(inputs)
-        d = np.exp(s["logits"])
-        d /= d.sum(axis=-1, keepdims=True)
-        d[np.arange(len(d)), classes.ravel()] -= 1
-        d *= (use.ravel() / max(1, use.sum()))[:, None].astype(np.float32)
-        g = {"out": s["h"].T @ d, "out_bias": d.sum(axis=0)}
-        dh = (d @ w["out"].T) * (s["h"] > 0)
-        g |= {"hidden": s["joined"].T @ dh, "hidden_bias": dh.sum(axis=0)}
-        dj = (dh @ w["hidden"].T).reshape(len(inputs), STEP, 2 * WIDTH)
-        dm = self._heads(np.ascontiguousarray(dj[..., WIDTH:]))
-        da = dm @ s["v"].transpose(0, 1, 3, 2)
-        da = s["a"] * (da - (da * s["a"]).sum(axis=-1, keepdims=True))
+        w, s = self.weights, self.forward(inputs, self.products())
+        group, member = np.divmod(classes.ravel(), MEMBERS)
+        weight = (use.ravel() / max(1, use.sum())).astype(np.float32)
+        d = _slopes(s["h"], w["group"], w["group_bias"], group, weight)
+        g = {"group": s["h"].T @ d, "group_bias": _sum(d)}
+        dh = d @ w["group"].T
+        g |= {name: np.zeros_like(w[name]) for name in ("member", "member_bias")}
+        for k, rows in _by_group(group):
+            h = s["h"][rows]
+            d = _slopes(h, w["member"][k], w["member_bias"][k], member[rows], weight[rows])
+            g["member"][k], g["member_bias"][k] = h.T @ d, _sum(d)
+            dh[rows] += d @ w["member"][k].T
+        dh *= s["h"] > 0
+        g |= {"hidden": s["mixed"].T @ dh, "hidden_bias": _sum(dh)}
+        dm = (dh @ w["hidden"].T).reshape(-1, STEP, WIDTH)
+        da = dm @ s["value"].transpose(0, 2, 1)
+        da *= s["a"]
+        da -= s["a"] * (da @ np.ones((2 * STEP, 1), np.float32))
         seen = self.apart >= 0
-        g["distance"] = np.stack([np.bincount(self.apart[seen], x[seen], 2 * STEP) for x in da.sum(axis=0)]).astype(np.float32)
-        da *= np.float32((WIDTH // HEADS) ** -0.5)
-
-        def flat(x: np.ndarray) -> np.ndarray:
-            return x.transpose(0, 2, 1, 3).reshape(-1, WIDTH)
-
-        dq, dk = flat(da @ s["k"]), flat(da.transpose(0, 1, 3, 2) @ s["q"])
-        dv = flat(s["a"].transpose(0, 1, 3, 2) @ dm)
-        e = s["e"].reshape(-1, WIDTH)
-        now = s["e"][:, STEP:].reshape(-1, WIDTH)
-        g |= {"query": now.T @ dq, "key": e.T @ dk, "value": e.T @ dv}
-        de = (dk @ w["key"].T + dv @ w["value"].T).reshape(s["e"].shape)
-        de[:, STEP:] += (dq @ w["query"].T).reshape(len(inputs), STEP, WIDTH) + dj[..., :WIDTH]
-        order = np.argsort(inputs.ravel(), kind="stable")
-        rows, starts = np.unique(inputs.ravel()[order], return_index=True)
+        g["distance"] = np.bincount(self.apart[seen], _sum(da.reshape(len(da), -1)).reshape(seen.shape)[seen],
+                                    2 * STEP).astype(np.float32)
+        before = np.concatenate([da.transpose(0, 2, 1) @ s["query"], s["a"].transpose(0, 2, 1) @ dm], axis=-1)
+        latest = np.concatenate([(da @ s["key"]).reshape(-1, WIDTH) * np.float32(WIDTH ** -0.5), dh], axis=-1)
+        embedded = w["embed"][inputs]
+        g["before"] = embedded.reshape(-1, WIDTH).T @ before.reshape(-1, 2 * WIDTH)
+        g["latest"] = embedded[:, STEP:].reshape(-1, WIDTH).T @ latest
+        de = (before.reshape(-1, 2 * WIDTH) @ w["before"].T).reshape(embedded.shape)
+        de[:, STEP:] += (latest @ w["latest"].T).reshape(-1, STEP, WIDTH)
+        order = np.argsort(inputs.ravel().astype(np.int16), kind="stable")
+        ordered = inputs.ravel()[order]
+        starts = np.flatnonzero(np.diff(ordered, prepend=-1))
         g["embed"] = np.zeros_like(w["embed"])
-        g["embed"][rows] = np.add.reduceat(de.reshape(-1, WIDTH)[order], starts)
+        g["embed"][ordered[starts]] = np.add.reduceat(de.reshape(-1, WIDTH)[order], starts)
         return g
 
     def train(self, inputs: np.ndarray, targets: np.ndarray, vocabulary: Vocabulary, steps: int = 1000,
-              size: int = 128, rate: float = 0.01) -> AttentionModel:
+              size: int = 256, rate: float = 0.01) -> AttentionModel:
         """Adam on random batches of segments; no segments leave the model as it is."""
         if not len(inputs):
             return self
@@ -198,19 +180,58 @@ class AttentionModel:
         return each[targets >= 0]
 
 
+def _sum(x: np.ndarray) -> np.ndarray:
+    return np.ones(len(x), x.dtype) @ x
+
+
+def _choices(h: np.ndarray, weights: np.ndarray, bias: np.ndarray, chosen: np.ndarray) -> tuple[np.ndarray, ...]:
+    """ln probability of the chosen output in each row, all outputs' exponentials and their sums, and the chosen places."""
+    x = h @ weights
+    x += bias
+    np.minimum(x, LARGEST, out=x)
+    at = np.arange(0, x.size, x.shape[1]) + chosen
+    picked = x.ravel()[at]
+    total = np.exp(x, out=x) @ np.ones(x.shape[1], np.float32) + np.float32(1e-30)
+    return picked - np.log(total), x, total, at
+
+
+def _slopes(h: np.ndarray, weights: np.ndarray, bias: np.ndarray, chosen: np.ndarray, weight: np.ndarray) -> np.ndarray:
+    """Gradient of the weighted cross-entropy by the outputs."""
+    _, x, total, at = _choices(h, weights, bias, chosen)
+    x *= (weight / total)[:, None]
+    x.ravel()[at] -= weight
+    return x
+
+
+def _by_group(group: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each group that occurs, and its places."""
+    order = np.argsort(group.astype(np.int8), kind="stable")
+    ends = np.cumsum(np.bincount(group, minlength=GROUPS))
+    for k, rows in enumerate(np.split(order, ends[:-1])):
+        if len(rows):
+            yield k, rows
+
+
 class Adam:
     """Adam steps on the weights of a model."""
 
     def __init__(self, model: AttentionModel):
         self.model, self.steps = model, 0
-        self.mean = {name: np.zeros_like(x) for name, x in model.weights.items()}
-        self.square = {name: np.zeros_like(x) for name, x in model.weights.items()}
+        self.mean, self.square, self.change = ({name: np.zeros_like(x) for name, x in model.weights.items()} for _ in range(3))
 
     def step(self, inputs: np.ndarray, targets: np.ndarray, vocabulary: Vocabulary, rate: float) -> None:
         self.steps += 1
+        rate *= (1 - 0.99 ** self.steps) ** 0.5 / (1 - 0.9 ** self.steps)
         gradients = self.model.gradients(inputs, vocabulary.classes[np.maximum(targets, 0)], targets >= 0)
         for name, g in gradients.items():
-            self.mean[name] += 0.1 * (g - self.mean[name])
-            self.square[name] += 0.01 * (g * g - self.square[name])
-            self.model.weights[name] -= np.float32(rate) * (self.mean[name] / (1 - 0.9 ** self.steps)) / (
-                np.sqrt(self.square[name] / (1 - 0.99 ** self.steps)) + np.float32(1e-7))
+            mean, square, change = self.mean[name], self.square[name], self.change[name]
+            # In place: new arrays of this size would cost more than the sums.
+            mean *= np.float32(0.9)
+            mean += np.multiply(g, np.float32(0.1), out=change)
+            square *= np.float32(0.99)
+            square += np.multiply(np.multiply(g, g, out=change), np.float32(0.01), out=change)
+            np.sqrt(square, out=change)
+            change += np.float32(1e-7)
+            np.divide(mean, change, out=change)
+            change *= np.float32(rate)
+            self.model.weights[name] -= change

@@ -32,7 +32,7 @@ from sheaf.llm.storage import stored
 
 FREQUENT = 1_000_000
 SAMPLE_TEXTS, SAMPLE_CHARACTERS = 2000, 20_000
-LEARN_SEGMENTS, LEARN_RATE = 256, 0.001
+LEARN_SEGMENTS, LEARN_RATE = 512, 0.001
 MERGED = 64
 PENDING = 1 << 22
 EXTRA = 0.1

@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from sheaf.llm import captures, chunks, exact, language, near, packing, scoring, sharding, token_files, vectors
-from sheaf.llm.attention import AttentionModel, Vocabulary
+from sheaf.llm.attention import MEMBERS, STEP, WIDTH, AttentionModel, Vocabulary
 from sheaf.llm.components import connected_components
 from sheaf.llm.pieces import PieceEncoder
 from sheaf.llm.storage import file_reader
@@ -315,6 +315,39 @@ def test_attention_learns_from_every_text(spark):
     assert found[8]["score"] > found[9]["score"] + 10
 
 
+def plain_attention(model: AttentionModel, vocabulary: Vocabulary, ids: list[int]) -> list[float]:
+    """log10 probability of each id and of the end, one place at a time."""
+    w = {name: x.astype(float) for name, x in model.weights.items()}
+    inputs, filler, found = [vocabulary.inputs[k] for k in [vocabulary.end, *ids]], len(w["embed"]) - 1, []
+
+    def log_softmax(x: np.ndarray) -> np.ndarray:
+        return x - np.log(np.exp(x).sum())
+
+    for place, target in enumerate([*ids, vocabulary.end]):
+        first = place // STEP * STEP - STEP
+        seen = w["embed"][[inputs[k] if k >= 0 else filler for k in range(first, place + 1)]]
+        keys, values = np.split(seen @ w["before"], [WIDTH], axis=1)
+        query, own = np.split(seen[-1] @ w["latest"], [WIDTH])
+        attention = np.exp(log_softmax(keys @ query / WIDTH ** 0.5 + w["distance"][place - first::-1]))
+        hidden = np.maximum(attention @ values @ w["hidden"] + own + w["hidden_bias"], 0)
+        group, member = divmod(int(vocabulary.classes[target]), MEMBERS)
+        chance = log_softmax(hidden @ w["group"] + w["group_bias"])[group]
+        chance += log_softmax(hidden @ w["member"][group] + w["member_bias"][group])[member]
+        found.append(chance / math.log(10) + vocabulary.within[target])
+    return found
+
+
+def test_attention_scores_equal_a_plain_pass():
+    rng = np.random.default_rng(4)
+    uses = rng.integers(0, 50, 3000).astype(float)
+    vocabulary = Vocabulary.of(uses, np.arange(3000), 2999)
+    texts = [rng.integers(0, 2999, n).tolist() for n in (0, 1, STEP - 1, STEP, 3 * STEP + 2, 700)]
+    ids, starts = np.array(sum(texts, [])), np.cumsum([0, *map(len, texts)])
+    model = AttentionModel()
+    expected = [x for text in texts for x in plain_attention(model, vocabulary, text)]
+    assert np.allclose(model.each(ids, starts, vocabulary), expected, atol=1e-4)
+
+
 def test_attention_goes_on_through_all_partitions(spark):
     text = " stone river house bank" * 6000
     ids, starts = PieceEncoder(BYTES).encode(pa.array([text[:2000]], pa.large_string()))
