@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import random
+import re
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -75,3 +77,63 @@ def test_a_classifier_without_a_choice(spark, examples, want):
     model = TextClassifier().fit(spark.createDataFrame(examples, "text string, label string"))
     new = spark.createDataFrame([("1", "a b c"), ("1", "x"), ("2", "")], "id string, text string")
     assert sorted(map(tuple, model.propose(new, "id").collect())) == [("1", want), ("2", want)]
+
+
+def plain_mentions(rows) -> dict:
+    """Complaints per (company, other company named in a narrative), by trying every name on every narrative."""
+    rows = [(r["complaint_id"], (r["company"] or "").strip(" \t\r\n").lower(), r["consumer_complaint_narrative"]) for r in rows]
+    names, found = {name for _, name, _ in rows if name}, defaultdict(set)
+
+    def edge(text: str, at: int) -> bool:
+        return not (0 <= at < len(text) and re.match(r"[^\W_]", text[at]))
+
+    for complaint, company, text in rows:
+        text = (text or "").lower()
+        for name in (n for n in names if company and n != company and n in text):
+            if any(edge(text, m.start() - 1) and edge(text, m.start() + len(name)) for m in re.finditer(f"(?={re.escape(name)})", text)):
+                found[company, name].add(complaint)
+    return {pair: len(ids) for pair, ids in found.items()}
+
+
+def mentions(spark, folder) -> dict:
+    return {(r["company"], r["mentioned"]): r["complaints"] for r in narratives.company_mentions(spark, folder).collect()}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_mentions_equal_a_plain_search(spark, folder):
+    path = tables_dir(folder)
+    rows = spark.read.parquet(f"{path}/complaints_raw.parquet").select("complaint_id", "company", "consumer_complaint_narrative").collect()
+    assert mentions(spark, path) == plain_mentions(rows)
+
+
+def test_mentions_of_odd_names(spark, tmp_path):
+    texts = ["I left ACME bank for Bank of X, not for acmes.", "paid a\\E+ and (x)", "**** 漢字bank 漢字", "acme bank", None, " "]
+    names = ["Acme", " acme BANK\n", "bank", "a\\e+", "(X)", "***", "漢字", "of x", None, " \t", "acme"]
+    rows = [told(f"{i}-{k}", None, None, text) | {"company": name} for i, name in enumerate(names) for k, text in enumerate(texts)]
+    got = mentions(spark, complaints(spark, tmp_path, rows + rows[:9]))
+    assert got == plain_mentions(rows)
+    assert got["bank", "acme"] == 2 and got["bank", "***"] == 1 and got["acme", "a\\e+"] == 2
+
+
+@pytest.mark.parametrize("groups", [2, 10])
+def test_topics_find_groups_by_their_words(spark, tmp_path, groups):
+    rng, rows = random.Random(3), []
+    for group in range(groups):
+        for k in range(50 + 100 * (group == 0)):
+            text = " ".join(rng.sample([f"w{group}x{n}" for n in range(30)], 10))
+            rows.append(told(f"{group}-{k}", "P", None, text))
+    rows += [told("twin", "Q", None, rows[0]["consumer_complaint_narrative"]), told("blank", "P", None, " ")]
+    terms = f"{tmp_path}/terms"
+    topics = dict(map(tuple, narratives.narrative_topics(spark, complaints(spark, tmp_path, rows), terms).collect()))
+    assert topics.keys() == {r["complaint_id"] for r in rows[:-1]} and set(topics.values()) <= set(range(1, 21))
+    assert topics["twin"] == topics["0-0"]
+    inside = defaultdict(Counter)
+    for complaint, topic in topics.items():
+        inside[topic][complaint.split("-")[0]] += 1
+    assert sum(max(c.values()) for c in inside.values()) >= 0.9 * len(topics)
+    assert {r["topic"] for r in spark.read.parquet(terms).collect()} == set(topics.values())
+
+
+def test_topics_of_few_texts(spark, tmp_path):
+    one = complaints(spark, tmp_path, [told("1", "P", None, "only one")])
+    assert list(map(tuple, narratives.narrative_topics(spark, one).collect())) == [("1", 1)]
