@@ -32,9 +32,10 @@ TOKEN_PATTERN = f"{TITLE_TOKEN}|{NUMBER_TOKEN}|{WORD_TOKEN}|[^{SPACE}]"
 NUMBER_PATTERN = r"^[0-9]+(?:[.,][0-9]+)*$"
 
 # Sentence ends: '.', '!' or '?' with any directly following closing quotes,
-# followed by white space or the end of the text.  The period of a title is none.
-TITLE_BEFORE = r"(?<!(?<![\p{L}\p{Nd}])(?:Mrs|Mr|Ms|Dr))"
-SENTENCE_END = f"((?:[!?]|{TITLE_BEFORE}\\.)[\"'”’]*)(?=[{SPACE}]|$)"
+# followed by white space or the end of the text.  The period of a title is none;
+# looking back from the period spares the look at every other character.
+PERIOD = r"\.(?<!(?<![\p{L}\p{Nd}])(?:Mrs|Mr|Ms|Dr)\.)"
+SENTENCE_END = f"((?:[!?]|{PERIOD})[\"'”’]*)(?=[{SPACE}]|$)"
 LINE_BREAK = r"\r\n?"
 
 
@@ -84,10 +85,6 @@ def tokens(sentence: Column) -> Column:
     return F.regexp_extract_all(sentence, F.lit(TOKEN_PATTERN), 0)
 
 
-def is_number(token: Column) -> Column:
-    return token.rlike(NUMBER_PATTERN)
-
-
 def word_set(toks: Column) -> Column:
     """Distinct tokens, case-sensitive, sorted by binary text order."""
     return F.sort_array(F.array_distinct(toks))

@@ -6,39 +6,43 @@ it lacks.  These are baselines with the output shape of a trained annotator,
 not trained models; ``sheaf.operators.models`` trains a tagger and annotates with it.
 
 The lexicon is collapsed to one entry per lower-case word and, when it has a
-checked bounded size, shipped to every task as a literal map column: each
-sentence is annotated inside its own row with array functions, so batch and
-stream annotation need no shuffle and no state.  A lexicon above the bound
-is joined to the exploded tokens instead.
+checked bounded size, shipped to every task as a small table: each sentence is
+annotated inside its own row, so batch and stream annotation need no shuffle
+and no state.  A lexicon above the bound is joined to the words of the
+sentences instead.  Either way the tokens of a batch of sentences are tagged
+together: each distinct token once, then all sentences by array operations.
 """
 
 from __future__ import annotations
 
-import json
+import re
+import unicodedata
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from sheaf.functions import text as X
 
-# Lexicons up to this many distinct words travel as a constant lookup column.
-LEXICON_MAP_LIMIT = 50_000
-# Average words per hash bucket of the constant lookup.
-WORDS_PER_BUCKET = 4
+# Lexicons up to this many distinct words travel to the tasks whole (some 15 MB).
+LEXICON_MAP_LIMIT = 250_000
 
 # Tokens that negate the polarity of the token after them.
 NEGATIONS = ("not", "never", "no")
-# The same test as one case-insensitive pattern (cheaper than lower-casing each token).
-NEGATION_PATTERN = "(?iu)^(?:" + "|".join(NEGATIONS) + ")$"
+NUMBER = re.compile(X.NUMBER_PATTERN)
 
-ENTRY = T.StructType([
-    T.StructField("pos", T.ArrayType(T.StringType())),
-    T.StructField("lemmas", T.ArrayType(T.StringType())),
-    T.StructField("entity", T.StringType()),
-    T.StructField("polarity", T.IntegerType()),
-])
+# The annotation of a sentence, by field.
+FIELD_TYPES = {
+    "words": "array<string>",
+    "POS": "array<struct<word:string,pos:string>>",
+    "NER": "array<struct<word:string,ner:string>>",
+    "LEMMA": "array<struct<word:string,lemma:string>>",
+    "score": "int",
+}
+ENTRY_FIELDS = ("word", "pos", "lemmas", "entity", "polarity")
 
 
 def lexicon_entries(lexicon: DataFrame) -> DataFrame:
@@ -55,103 +59,97 @@ def lexicon_entries(lexicon: DataFrame) -> DataFrame:
 
 @dataclass
 class Lexicon:
-    """A lexicon as a constant lookup column (when small) or as a table to join.
-
-    The constant form is an array of small maps: a word's entry lives in the
-    map at position ``pmod(xxhash64(word), buckets)``, so a lookup indexes the
-    array directly and compares only the few words of one bucket (a plain map
-    literal would compare every key for every token).
-    """
+    """A lexicon as a table in memory (when small) or as a table to join."""
     entries: DataFrame
-    as_map: Column | None
-    buckets: int | None = None
+    as_map: pa.Table | None
 
     @classmethod
     def from_table(cls, lexicon: DataFrame, limit: int = LEXICON_MAP_LIMIT) -> "Lexicon":
-        entries = lexicon_entries(lexicon)
-        rows = (entries.select("*", F.xxhash64("word").alias("__hash"))
-                .limit(limit + 1).collect())
-        if len(rows) > limit:
-            return cls(entries, None)
-        buckets = max(1, len(rows) // WORDS_PER_BUCKET)
-        table = [{} for _ in range(buckets)]
-        for r in rows:
-            # Python's % of a positive modulus matches Spark's pmod.
-            table[r["__hash"] % buckets][r["word"]] = {
-                "pos": list(r["pos"]), "lemmas": list(r["lemmas"]),
-                "entity": r["entity"], "polarity": r["polarity"]}
-        # One JSON literal parsed by from_json: the optimizer folds it into a
-        # constant, built once per query rather than per row.
-        as_map = F.from_json(F.lit(json.dumps(table)),
-                             T.ArrayType(T.MapType(T.StringType(), ENTRY)))
-        return cls(entries, as_map, buckets)
-
-    def lookup(self, word: Column) -> Column:
-        """The entry of ``word`` (lower case), or null."""
-        if self.buckets is None:
-            return F.try_element_at(self.as_map, word)
-        bucket = F.pmod(F.xxhash64(word), F.lit(self.buckets)) + 1
-        return F.try_element_at(F.try_element_at(self.as_map, bucket.cast("int")), word)
-
-
-def _fallback_pos(tok: Column) -> Column:
-    return (F.when(X.is_number(tok), "CD")
-            .when(tok.rlike(r"^\p{Lu}"), "NNP")
-            .when(~tok.rlike(r"[\p{L}\p{Nd}]"), "SYM")
-            .otherwise("NN"))
-
-
-def _pair(word: Column, name: str, value: Column) -> Column:
-    return F.struct(word.alias("word"), value.alias(name))
-
-
-def _sorted_pairs(pairs: Column) -> Column:
-    return F.sort_array(F.array_distinct(pairs))
-
-
-def annotation_stages(df: DataFrame, sentence: str, lexicon: Lexicon, keep: list[str]) -> DataFrame:
-    """Add the annotation of ``sentence`` as columns.
-
-    Each token is zipped with the token before it and its lexicon entry, and
-    one pass over that array builds every per-token tag, so lambdas only see
-    their own element and every step is linear in the sentence length.
+        return cls.from_entries(lexicon_entries(lexicon), limit)
+
+    @classmethod
+    def from_entries(cls, entries: DataFrame, limit: int = LEXICON_MAP_LIMIT) -> "Lexicon":
+        """A lexicon of ``entries``, one per lower-case word."""
+        rows = entries.select(*ENTRY_FIELDS).limit(limit + 1).toArrow()
+        return cls(entries, rows if rows.num_rows <= limit else None)
+
+
+def _fallback_pos(token: str, number: bool) -> str:
+    if number:
+        return "CD"
+    if unicodedata.category(token[0]) == "Lu":
+        return "NNP"
+    return "NN" if any(c.isalpha() or c.isdecimal() for c in token) else "SYM"
+
+
+def _lists(rows: np.ndarray, count: int, values: pa.Array) -> pa.Array:
+    """``values`` as one list per row; ``rows`` has the row of each value, ascending."""
+    ends = np.concatenate(([0], np.cumsum(np.bincount(rows, minlength=count))))
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), values)
+
+
+def _pairs(words: pa.Array, name: str, values: pa.Array) -> pa.Array:
+    return pa.StructArray.from_arrays([words, values], ["word", name])
+
+
+def tag_tokens(tokens: pa.Array, lexicon: pa.Table, fields: tuple) -> pa.Array:
+    """The annotation of sentences given as lists of tokens, as one struct of ``fields`` each.
+
     words: distinct tokens; POS, LEMMA, NER: sorted distinct (word, tag)
-    pairs; score: summed, negation-aware polarity; sentiment: five classes.
+    pairs; score: summed, negation-aware polarity.
     """
-    toks = X.tokens(F.col(sentence))
-    staged = df.select(*keep, toks.alias("__toks"))
-    toks = F.col("__toks")
-    previous = F.slice(F.concat(F.array(F.lit(None).cast("string")), toks), 1, F.size(toks))
-    infos = F.transform(toks, lambda t: lexicon.lookup(F.lower(t)))
-    items = F.arrays_zip(toks.alias("t"), previous.alias("p"), infos.alias("i"))
-
-    def tag(x):
-        t, prev, info = x["t"], x["p"], x["i"]
-        known = info.isNotNull()
-        pos = F.when(known, F.transform(info["pos"], lambda p: _pair(t, "pos", p))
-                     ).otherwise(F.array(_pair(t, "pos", _fallback_pos(t))))
-        lemma = F.when(known, F.transform(info["lemmas"], lambda m: _pair(t, "lemma", m))
-                       ).otherwise(F.array(_pair(t, "lemma", F.lower(t))))
-        number = X.is_number(t)
-        ner = (F.when(number & (prev == F.lit("$")), F.lit("MONEY"))
-               .when(number, F.lit("NUMBER"))
-               .otherwise(F.coalesce(info["entity"], F.lit("O"))))
-        sign = F.when(prev.rlike(NEGATION_PATTERN), F.lit(-1)).otherwise(F.lit(1))
-        polarity = F.coalesce(info["polarity"], F.lit(0)) * sign
-        return F.struct(pos.alias("pos"), lemma.alias("lemma"),
-                        _pair(t, "ner", ner).alias("ner"), polarity.alias("polarity"))
-
-    staged = staged.select(*keep, "__toks", F.transform(items, tag).alias("__tags"))
-    # Fields of the per-token structs are read as whole arrays (no lambda).
-    score = F.aggregate(F.col("__tags.polarity"), F.lit(0), lambda acc, x: acc + x)
-    staged = staged.select(
-        *keep, toks.alias("tokens"),
-        X.word_set(toks).alias("words"),
-        _sorted_pairs(F.flatten(F.col("__tags.pos"))).alias("POS"),
-        _sorted_pairs(F.col("__tags.ner")).alias("NER"),
-        _sorted_pairs(F.flatten(F.col("__tags.lemma"))).alias("LEMMA"),
-        score.cast("int").alias("score"))
-    return staged.select("*", sentiment_class(F.col("score")).alias("sentiment"))
+    count = len(tokens)
+    rows = np.repeat(np.arange(count), pc.fill_null(pc.list_value_length(tokens), 0).to_numpy(zero_copy_only=False))
+    coded = tokens.flatten().dictionary_encode()
+    # Distinct tokens in binary order, so that the order of their numbers is that of the tokens.
+    order = pc.sort_indices(coded.dictionary).to_numpy()
+    place = np.empty(len(order), np.int64)
+    place[order] = np.arange(len(order))
+    ids = place[coded.indices.to_numpy()]
+    words = coded.dictionary.take(pa.array(order))
+    spelt = words.to_pylist()
+    lower = [w.lower() for w in spelt]
+    known = lexicon.take(pc.index_in(pa.array(lower, pa.string()), value_set=lexicon["word"].combine_chunks())).to_pydict()
+    number = np.array([NUMBER.match(w) is not None for w in spelt], bool)
+    previous = np.concatenate(([-1], ids[:-1]))[:len(ids)]
+    previous[np.concatenate(([True], rows[1:] != rows[:-1]))[:len(ids)]] = -1
+    # One number per (sentence, distinct token), in the order of both.
+    size = max(1, len(spelt))
+    of_row, of_word = np.divmod(np.unique(rows * size + ids), size)
+
+    def tagged(name: str, tags: list) -> pa.Array:
+        """The pairs of each distinct token with each of its tags."""
+        sizes = np.array([len(t) for t in tags], np.int64)
+        starts = np.cumsum(sizes) - sizes
+        each = sizes[of_word]
+        within = np.arange(each.sum()) - np.repeat(np.cumsum(each) - each, each)
+        values = pa.array([t for found in tags for t in found], pa.string())
+        return _lists(np.repeat(of_row, each), count, _pairs(
+            words.take(pa.array(np.repeat(of_word, each))), name,
+            values.take(pa.array(np.repeat(starts[of_word], each) + within))))
+
+    def entities() -> pa.Array:
+        """A number directly after ``$`` is money, so a number may have two tags."""
+        after_sign = np.array([w == "$" for w in spelt] + [False], bool)[previous]
+        row, tag = np.divmod(np.unique((rows * size + ids) * 2 + (number[ids] & ~after_sign)), size * 2)
+        names = [n for e, is_number in zip(known["entity"], number)
+                 for n in ("MONEY" if is_number else e or "O", "NUMBER")]
+        return _lists(row, count, _pairs(words.take(pa.array(tag // 2)), "ner", pa.array(names, pa.string()).take(pa.array(tag))))
+
+    def score() -> pa.Array:
+        polarity = np.array([p or 0 for p in known["polarity"]], np.int64)
+        sign = np.where(np.array([w in NEGATIONS for w in lower] + [False], bool)[previous], -1, 1)
+        return pa.array(np.bincount(rows, polarity[ids] * sign, count).astype(np.int32))
+
+    build = {
+        "words": lambda: _lists(of_row, count, words.take(pa.array(of_word))),
+        "POS": lambda: tagged("pos", [found if found is not None else [_fallback_pos(w, n)]
+                                      for found, w, n in zip(known["pos"], spelt, number)]),
+        "LEMMA": lambda: tagged("lemma", [found if found is not None else [w] for found, w in zip(known["lemmas"], lower)]),
+        "NER": entities,
+        "score": score,
+    }
+    return pa.StructArray.from_arrays([build[f]() for f in fields], list(fields), mask=tokens.is_null())
 
 
 def sentiment_class(score: Column) -> Column:
@@ -160,34 +158,56 @@ def sentiment_class(score: Column) -> Column:
             .when(score == 1, 3).otherwise(4)).cast("int")
 
 
+def _with_fields(df: DataFrame, keys: list[str], sentence: str, tags: Column, fields) -> DataFrame:
+    """``keys``, the sentence and ``fields``, taken from the struct ``tags``."""
+    found = df.select(*keys, sentence, tags.alias("__tags"))
+    return found.select(*keys, sentence, *[
+        (sentiment_class(F.col("__tags.score")) if f == "sentiment" else F.col(f"__tags.{f}")).alias(f) for f in fields])
+
+
 def annotate(df: DataFrame, keys: list[str], sentence: str, lexicon: Lexicon,
              fields=("words", "POS", "NER", "LEMMA", "sentiment")) -> DataFrame:
     """Annotate a table of sentences; keeps ``keys`` and ``sentence``."""
     if lexicon.as_map is None:
         return annotate_by_join(df, keys, sentence, lexicon, fields)
-    out = annotation_stages(df, sentence, lexicon, [*keys, sentence])
-    return out.select(*keys, sentence, *fields)
+    entries, made = lexicon.as_map, _made_fields(fields)
+
+    @F.arrow_udf(_struct_type(made))
+    def tags(tokens: pa.Array) -> pa.Array:
+        return tag_tokens(tokens, entries, made)
+
+    return _with_fields(df, keys, sentence, tags(X.tokens(F.col(sentence))), fields)
+
+
+def _made_fields(fields) -> tuple:
+    """The fields to make for ``fields``: a sentiment is told from the score."""
+    return tuple(dict.fromkeys("score" if f == "sentiment" else f for f in fields))
+
+
+def _struct_type(fields: tuple) -> str:
+    return "struct<" + ",".join(f"{f}:{FIELD_TYPES[f]}" for f in fields) + ">"
 
 
 def annotate_by_join(df: DataFrame, keys: list[str], sentence: str, lexicon: Lexicon,
                      fields=("words", "POS", "NER", "LEMMA", "sentiment")) -> DataFrame:
-    """Annotation for lexicons too large to ship as a map.
+    """Annotation for lexicons too large to travel whole.
 
     ``keys`` plus the sentence must identify a row.  Distinct lower-case
     words of each sentence are joined to the lexicon entries and regrouped per
-    sentence into a small per-row map of that sentence's known words (at most
-    one entry per distinct word of the sentence); the sentence is then
-    annotated with the same expressions as the map form.
+    sentence (at most one entry per distinct word of the sentence); a batch of
+    sentences is then annotated like in the other form, by the entries of its words.
     """
     ident = [*keys, sentence]
     words = (df.select(*ident, F.explode(F.array_distinct(
         F.transform(X.tokens(F.col(sentence)), F.lower))).alias("word")))
     known = words.join(lexicon.entries, "word", "inner")
-    per_sentence = known.groupBy(*ident).agg(
-        F.map_from_entries(F.collect_set(F.struct(
-            "word", F.struct("pos", "lemmas", "entity", "polarity")))).alias("__lex"))
+    per_sentence = known.groupBy(*ident).agg(F.collect_list(F.struct(*ENTRY_FIELDS)).alias("__lex"))
     joined = df.select(*ident).join(per_sentence, ident, "left")
-    empty = F.create_map().cast(T.MapType(T.StringType(), ENTRY))
-    row_lexicon = Lexicon(lexicon.entries, F.coalesce(F.col("__lex"), empty))
-    out = annotation_stages(joined, sentence, row_lexicon, [*keys, sentence, "__lex"])
-    return out.select(*keys, sentence, *fields)
+    made = _made_fields(fields)
+
+    @F.arrow_udf(_struct_type(made))
+    def tags(tokens: pa.Array, found: pa.Array) -> pa.Array:
+        entries = pa.Table.from_struct_array(found.flatten())
+        return tag_tokens(tokens, entries, made)
+
+    return _with_fields(joined, keys, sentence, tags(X.tokens(F.col(sentence)), F.col("__lex")), fields)

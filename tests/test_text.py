@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import json
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import text_rules as R
 from conftest import norm, tables_dir
 from sheaf.functions import text as X
+from sheaf.operators.annotate import tag_tokens
 from sheaf.operators.models import WordTagger
 from sheaf.plans import text as TX
 
@@ -164,7 +166,7 @@ def test_custom_annotator_tags_the_same_sentences(spark):
 
 def test_join_form_for_large_lexicons_equals_map_form(spark):
     """Lexicons above the map bound are joined to the tokens; results are the same."""
-    from sheaf.operators.annotate import Lexicon
+    from sheaf.operators.annotate import Lexicon, tag_tokens
     path = tables_dir("odd")
     lex_table = spark.read.parquet(f"{path}/lexicon.parquet")
     as_map = Lexicon.from_table(lex_table)
@@ -192,3 +194,17 @@ def test_private_characters_stay_and_any_white_space_parts_tokens(spark):
         "s", F.transform("s", X.tokens).alias("w")).first()
     assert row["s"] == ["Mr. A\ue000b \ue001 c.", "Next\u2003one!", "last"]
     assert row["w"] == [["Mr.", "A", "\ue000", "b", "\ue001", "c", "."], ["Next", "one", "!"], ["last"]]
+
+
+def test_tokens_of_many_sentences_are_tagged_together():
+    lexicon = pa.table({"word": ["good", "may"], "pos": [["JJ"], ["MD", "NNP"]], "lemmas": [["good"], ["may"]],
+                        "entity": [None, "DATE"], "polarity": [1, 0]})
+    tokens = pa.array([["$", "5", "not", "good", "5"], None, [], ["May", "é"]], pa.list_(pa.string()))
+    found = tag_tokens(tokens, lexicon, ("words", "POS", "NER", "LEMMA", "score")).to_pylist()
+    assert found[0]["words"] == ["$", "5", "good", "not"] and found[0]["score"] == -1
+    assert [(p["word"], p["ner"]) for p in found[0]["NER"]] == [
+        ("$", "O"), ("5", "MONEY"), ("5", "NUMBER"), ("good", "O"), ("not", "O")]
+    assert found[1] is None
+    assert found[2] == {"words": [], "POS": [], "NER": [], "LEMMA": [], "score": 0}
+    assert [(p["word"], p["pos"]) for p in found[3]["POS"]] == [("May", "MD"), ("May", "NNP"), ("é", "NN")]
+    assert [(p["word"], p["lemma"]) for p in found[3]["LEMMA"]] == [("May", "may"), ("é", "é")]
