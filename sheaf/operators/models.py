@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from sheaf.functions import text as X
 from sheaf.operators.annotate import Lexicon, annotate
+from sheaf.sources.files import stored
 
 
 def endings(word: Column) -> Column:
@@ -95,11 +96,12 @@ class WordTagger:
 def annotate_with_tagger(sentences: DataFrame, keys: list[str], sentence: str, tagger: WordTagger) -> DataFrame:
     """Annotate sentences by a trained tagger; numbers and symbols follow fixed rules.
 
-    ``keys`` and the sentence identify a row.
+    ``keys`` and the sentence identify a row.  Tags are stored once per distinct word
+    and then looked up like a lexicon.
     """
     words = sentences.select(F.explode(F.transform(X.tokens(F.col(sentence)), F.lower)).alias("word"))
     spelt = words.where(F.col("word").rlike(r"\p{L}")).distinct()
     entries = tagger.entries(spelt) if tagger.models else spelt.where("false").select(
         "word", F.array("word").alias("pos"), F.array("word").alias("lemmas"),
         F.col("word").alias("entity"), F.lit(0).alias("polarity"))
-    return annotate(sentences, keys, sentence, Lexicon(entries, None))
+    return annotate(sentences, keys, sentence, Lexicon.from_entries(stored(entries, "word-tags")))

@@ -166,7 +166,7 @@ def test_custom_annotator_tags_the_same_sentences(spark):
 
 def test_join_form_for_large_lexicons_equals_map_form(spark):
     """Lexicons above the map bound are joined to the tokens; results are the same."""
-    from sheaf.operators.annotate import Lexicon, tag_tokens
+    from sheaf.operators.annotate import Lexicon
     path = tables_dir("odd")
     lex_table = spark.read.parquet(f"{path}/lexicon.parquet")
     as_map = Lexicon.from_table(lex_table)
@@ -208,3 +208,8 @@ def test_tokens_of_many_sentences_are_tagged_together():
     assert found[2] == {"words": [], "POS": [], "NER": [], "LEMMA": [], "score": 0}
     assert [(p["word"], p["pos"]) for p in found[3]["POS"]] == [("May", "MD"), ("May", "NNP"), ("é", "NN")]
     assert [(p["word"], p["lemma"]) for p in found[3]["LEMMA"]] == [("May", "may"), ("é", "é")]
+
+
+def test_custom_annotator_looks_words_up_without_a_join(spark, capsys):
+    TX.custom_annotator(spark, tables_dir("sf0.001")).explain()
+    assert "Join" not in capsys.readouterr().out
