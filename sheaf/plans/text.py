@@ -3,9 +3,8 @@
 A line is one document.  Markup is stripped, the line is split into
 sentences (a sentence never spans lines), and each sentence is tokenised and
 annotated with word sets, part of speech, entities, lemmas and a five-class
-sentiment.  All of it runs row by row with built-in expressions; only the
-narrative jobs shuffle, to drop repeated (complaint, sentence) records and to
-aggregate.
+sentiment.  No sentence needs another one; only the narrative jobs shuffle, to
+drop repeated (complaint, sentence) records and to aggregate.
 """
 
 from __future__ import annotations
@@ -153,7 +152,7 @@ def annotation_store(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # -- complaint narratives ------------------------------------------------------------
 
-def annotate_narratives(raw: DataFrame, lexicon: Lexicon) -> DataFrame:
+def annotate_narratives(raw: DataFrame, lexicon: Lexicon, fields: tuple = ANNOTATION_FIELDS) -> DataFrame:
     """One record per complaint id and distinct sentence of its narratives.
 
     Repeated (complaint, sentence) pairs are dropped before annotating, in one
@@ -161,21 +160,19 @@ def annotate_narratives(raw: DataFrame, lexicon: Lexicon) -> DataFrame:
     """
     rows = raw.select("complaint_id", F.col("consumer_complaint_narrative").alias("value"))
     pairs = distinct_sentences(rows, "complaint_id").dropDuplicates(["complaint_id", "sentence"])
-    return annotate(pairs, ["complaint_id"], "sentence", lexicon, fields=ANNOTATION_FIELDS)
+    return annotate(pairs, ["complaint_id"], "sentence", lexicon, fields=fields)
 
 
-def narrative_annotation(spark: SparkSession, tables_dir: str) -> DataFrame:
+def narrative_annotation(spark: SparkSession, tables_dir: str, fields: tuple = ANNOTATION_FIELDS) -> DataFrame:
     """One record per complaint id and distinct sentence of its narratives."""
     return annotate_narratives(spread(read_raw_complaints(spark, tables_dir)),
-                               load_lexicon(spark, tables_dir))
+                               load_lexicon(spark, tables_dir), fields)
 
 
 def narrative_top_entities(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The k (word, entity) pairs found in the most narrative sentences."""
-    records = narrative_annotation(spark, tables_dir)
-    pairs = (records.select("complaint_id", F.explode("NER").alias("pair"))
-             .where(F.col("pair.ner") != "O")
-             .select("complaint_id", F.col("pair.word").alias("word"), F.col("pair.ner").alias("ner")))
+    records = narrative_annotation(spark, tables_dir, fields=("NER",))
+    pairs = records.select("complaint_id", F.inline("NER")).where("ner <> 'O'")
     counted = pairs.groupBy("word", "ner").agg(
         F.count(F.lit(1)).alias("sentences"),
         F.count_distinct("complaint_id").alias("complaints"))

@@ -213,3 +213,8 @@ def test_tokens_of_many_sentences_are_tagged_together():
 def test_custom_annotator_looks_words_up_without_a_join(spark, capsys):
     TX.custom_annotator(spark, tables_dir("sf0.001")).explain()
     assert "Join" not in capsys.readouterr().out
+
+
+def test_narratives_are_annotated_with_the_asked_fields_only(spark):
+    found = TX.narrative_annotation(spark, tables_dir("sf0.001"), fields=("NER",))
+    assert found.columns == ["complaint_id", "sentence", "NER"] and found.where("size(NER) > 0").count() == found.count()
