@@ -160,3 +160,11 @@ def test_command_line_runs_a_job(spark):
     assert written.columns == ["company", "complaints"] and written.count() > 0
     with pytest.raises(SystemExit):
         resolve("nowhere.job")
+
+
+def test_delimited_files_stay_small_however_many_rows(spark, tmp_path):
+    rows = spark.range(0, 120_000, 1, 1).select(F.col("id").cast("string").alias("a"), F.lit("x\ny").alias("b"))
+    path = str(tmp_path / "rows")
+    files.write_delimited(rows, path)
+    assert len(list((tmp_path / "rows").glob("*.csv"))) == 3
+    assert files.read_delimited_by_name(spark, path, rows.schema).distinct().count() == 120_000
