@@ -137,3 +137,11 @@ def test_topics_find_groups_by_their_words(spark, tmp_path, groups):
 def test_topics_of_few_texts(spark, tmp_path):
     one = complaints(spark, tmp_path, [told("1", "P", None, "only one")])
     assert list(map(tuple, narratives.narrative_topics(spark, one).collect())) == [("1", 1)]
+
+
+def test_term_lists_are_shuffled_once_by_key(spark, capsys):
+    lists = spark.createDataFrame([("a", ["x", "y"]), ("a", ["y", "z"]), ("b", [])], "key string, terms array<string>")
+    found = narratives.distinct_terms(lists, "key", "terms")
+    found.explain()
+    assert capsys.readouterr().out.count("Exchange hashpartitioning") == 1
+    assert sorted(map(tuple, found.collect())) == [("a", "x"), ("a", "y"), ("a", "z")]
