@@ -6,10 +6,13 @@ import random
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
+from pyspark.ml.linalg import Vectors
 
 from conftest import assert_same_rows, duck, tables_dir
 from sheaf.operators.classify import TextClassifier
+from sheaf.operators.topics import main_directions
 from sheaf.plans import narratives
 from test_companies import complaints
 
@@ -139,6 +142,22 @@ def test_topics_of_few_texts(spark, tmp_path):
     assert list(map(tuple, narratives.narrative_topics(spark, one).collect())) == [("1", 1)]
 
 
+def test_directions_are_learnt_from_filled_places(spark):
+    rng = np.random.default_rng(4)
+    rows = rng.random((200, 30)) * (rng.random((200, 30)) < 0.2) * np.arange(1, 31)
+    vectors = spark.createDataFrame([(Vectors.sparse(30, [(int(i), float(r[i])) for i in np.flatnonzero(r)]),) for r in rows], ["v"])
+    found = main_directions(vectors, "v", 3, "d").pc.toArray()
+    want = np.linalg.svd(rows - rows.mean(0))[2][:3].T
+    assert np.allclose(np.abs(found.T @ want), np.eye(3), atol=1e-6)
+
+
+def test_topic_terms_count_a_complaint_once(spark):
+    texts = spark.createDataFrame([("1", ["late", "fee"]), ("1", ["fee", "again"]), ("2", ["fee"])], "complaint_id string, words array<string>")
+    topics = spark.createDataFrame([("1", 4, 2), ("2", 4, 1)], "complaint_id string, topic int, texts long")
+    found = Counter(map(tuple, narratives.topic_terms(texts, topics).collect()))
+    assert found == {(4, "late"): 1, (4, "again"): 1, (4, "fee"): 2}
+
+
 def test_term_lists_are_shuffled_once_by_key(spark, capsys):
     lists = spark.createDataFrame([("a", ["x", "y"]), ("a", ["y", "z"]), ("b", [])], "key string, terms array<string>")
     found = narratives.distinct_terms(lists, "key", "terms")
