@@ -94,14 +94,37 @@ def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.n
     up, down = _powers(1 << max(20, int(len(codes)).bit_length()))
     sums = np.zeros(len(codes) + 1, np.uint64)
     np.cumsum(_character_values()[codes & np.uint32(CODES - 1)] * up[:len(codes)], out=sums[1:])
-    h = (sums[ends] - sums[starts]) * down[starts]
-    h += (ends - starts).astype(np.uint64) * _MIX
+    return _stirred((sums[ends] - sums[starts]) * down[starts], ends - starts)
+
+
+def _stirred(h: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    h += lengths.astype(np.uint64) * _MIX
     h ^= h >> np.uint64(32)
     h *= _ODD
     h ^= h >> np.uint64(29)
     return np.maximum(h, np.uint64(1))
 
 
+def part_sums(parts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """For ``joined_hashes``: the sum that each part adds to a hash, and its length."""
+    lengths = np.fromiter(map(len, parts), np.int64, len(parts))
+    ends = np.cumsum(lengths)
+    up, down = _powers(1 << max(20, int(ends[-1]).bit_length()))
+    sums = np.zeros(ends[-1] + 1, np.uint64)
+    np.cumsum(_character_values()[np.frombuffer(b"".join(parts), np.uint8)] * up[:ends[-1]], out=sums[1:])
+    return (sums[ends] - sums[ends - lengths]) * down[ends - lengths], lengths
+
+
+def joined_hashes(ids: np.ndarray, firsts: np.ndarray, sums: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """``span_hashes`` of the bytes that runs of parts spell; a run starts at each of ``firsts``, the first at 0."""
+    if not len(ids):
+        return np.zeros(0, np.uint64)
+    ends = np.append(0, np.cumsum(lengths[ids]))
+    up, down = _powers(1 << max(20, int(ends[-1]).bit_length()))
+    edges = ends[np.append(firsts, len(ids))]
+    return _stirred(np.add.reduceat(sums[ids] * up[ends[:-1]], firsts) * down[edges[:-1]], np.diff(edges))
+
+
 def text_column(texts) -> pa.Array:
     """One contiguous string array, nulls as empty texts."""
     if isinstance(texts, pa.ChunkedArray):

@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 import corpus_pipeline
 from sheaf.llm import captures, chunks, exact, language, near, packing, scoring, sharding, token_files, vectors
-from sheaf.llm.attention import MEMBERS, STEP, WIDTH, AttentionModel, Vocabulary
+from sheaf.llm.attention import MEMBERS, STEP, WIDTH, AttentionModel, Vocabulary, runs, segments
 from sheaf.llm.components import connected_components
 from sheaf.llm.pieces import PieceEncoder
 from sheaf.llm.storage import file_reader
@@ -305,6 +305,29 @@ def test_language_model_counts_and_scores(docs, nothing):
     assert scoring.score(nothing, nothing["doc_id"] > 0, BYTES).count() == 0
 
 
+def test_language_model_counts_no_break_spaces_as_words(spark):
+    """The tokenizer has one id for several no-break spaces with blanks between them."""
+    made = [(k, text) for k, text in enumerate(["one \u00a0 \u00a0 \u00a0 \u00a0 two", "\u00a0 \u00a0", "one\u00a0 \u00a0two \u3000 \u00a0"])]
+    frame = spark.createDataFrame(made, "doc_id long, text string")
+    found = rows(scoring.score(frame, frame["doc_id"] >= 0, BYTES))
+    seen = Counter(w for _, text in made for w in [*words_of(text), None])
+    mass = sum(seen.values()) + 0.1 * (len(seen) + 1)
+    for k, text in made:
+        tokens = [*words_of(text), None]
+        assert (found[k]["n_tokens"], found[k]["n_known"]) == (len(tokens), len(tokens))
+        assert math.isclose(found[k]["base_score"], sum(math.log10((seen[w] + 0.1) / mass) for w in tokens), rel_tol=1e-9)
+
+
+def test_language_model_encodes_texts_once(docs, monkeypatch):
+    """Counting, learning and scoring all work on the ids that were stored."""
+    given, kept = [], scoring.encoded
+    monkeypatch.setattr(scoring, "encoded", lambda *a: given.append(1) or kept(*a))
+    seen, whole = [], scoring.learn_everywhere
+    monkeypatch.setattr(scoring, "learn_everywhere", lambda start, ids, *a: seen.append(ids.dtypes) or whole(start, ids, *a))
+    assert scoring.score(docs, docs["doc_id"] % 4 != 0, BYTES).count() == len(TEXTS)
+    assert (given, seen) == ([1], [[("ids", "binary")]])
+
+
 def test_attention_learns_from_every_text(spark):
     """Of texts with the same words, the one in the order of the long training texts is likelier."""
     made = [(k, "stone river house bank " * 6000) for k in range(4)]
@@ -348,6 +371,28 @@ def test_attention_scores_equal_a_plain_pass():
     assert np.allclose(model.each(ids, starts, vocabulary), expected, atol=1e-4)
 
 
+def test_attention_gradients_equal_differences():
+    rng = np.random.default_rng(6)
+    vocabulary = Vocabulary.of(rng.integers(0, 50, 3000).astype(float), np.arange(3000), 2999)
+    ids, starts = rng.integers(0, 2999, 500), np.array([0, 3, 3, 320, 500])
+    inputs, targets = runs(*segments(ids, starts, vocabulary))
+    model, start = AttentionModel(), AttentionModel()
+    found = model.gradients(inputs, vocabulary.classes_of(targets))
+
+    def loss() -> float:
+        classes = vocabulary.classes[np.insert(ids, starts[1:], vocabulary.end)]
+        return -(model.each(ids, starts, vocabulary) - vocabulary.within[np.insert(ids, starts[1:], vocabulary.end)]).sum() * (
+            math.log(10) / len(classes))
+
+    for name, slopes in found.items():
+        values = []
+        for step in (0.03, -0.03):
+            model.weights[name] = start.weights[name] + np.float32(step) * slopes / np.float32(np.linalg.norm(slopes))
+            values.append(loss())
+        model.weights[name] = start.weights[name]
+        assert math.isclose((values[0] - values[1]) / 0.06, np.linalg.norm(slopes), rel_tol=0.01, abs_tol=3e-4), name
+
+
 def test_attention_goes_on_through_all_partitions(spark):
     text = " stone river house bank" * 6000
     ids, starts = PieceEncoder(BYTES).encode(pa.array([text[:2000]], pa.large_string()))
