narrative_annotation: find sentences in fewer, cheaper searches

Symptom: narrative_annotation spent much of its CPU time on splitting narratives into sentences.
Evidence: On 1,230,000 complaints (0.06 GB) the stage that reads and splits took 29 task seconds in both runs of the old code. In a profile most of it went to the patterns for sentence ends, trimming and splitting.
Fix: The search for sentence ends starts with one set of characters, and one search takes out what lies between breaks, in place of passes for line breaks, trimming, splitting and empty pieces.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2160 -> 1460 s, shuffle 1.11 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 104 -> 95 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 10730 -> 7256 s, shuffle 6.98 -> 6.98 GB, spill 0.00 -> 0.00 GB, read 2.66 -> 2.66 GB, longest task 67 -> 47 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1922 -> 1527 s, shuffle 1.11 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 106 -> 90 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -32,11 +32,12 @@ TOKEN_PATTERN = f"{TITLE_TOKEN}|{NUMBER_TOKEN}|{WORD_TOKEN}|[^{SPACE}]"
 NUMBER_PATTERN = r"^[0-9]+(?:[.,][0-9]+)*$"
 
 # Sentence ends: '.', '!' or '?' with any directly following closing quotes,
-# followed by white space or the end of the text.  The period of a title is none;
-# looking back from the period spares the look at every other character.
-PERIOD = r"\.(?<!(?<![\p{L}\p{Nd}])(?:Mrs|Mr|Ms|Dr)\.)"
-SENTENCE_END = f"((?:[!?]|{PERIOD})[\"'”’]*)(?=[{SPACE}]|$)"
-LINE_BREAK = r"\r\n?"
+# followed by white space or the end of the text.  The period of a title is none.
+# Starting with one set of characters lets the search skip all others quickly.
+SENTENCE_END = (r"[.!?](?<!(?<![\p{L}\p{Nd}])(?:Mrs|Mr|Ms|Dr)\.)"
+                f"[\"'”’]*(?=[{SPACE}]|$)")
+# What a line holds between the white space around it; blank lines hold nothing.
+LINE_CONTENT = rf"[^{SPACE}](?:[^\r\n]*[^{SPACE}])?"
 
 
 def strip_markup(text: Column) -> Column:
@@ -47,11 +48,6 @@ def strip_markup(text: Column) -> Column:
     return out
 
 
-def trim_space(text: Column) -> Column:
-    """Trim surrounding white space."""
-    return F.regexp_replace(text, f"^[{SPACE}]+|[{SPACE}]+$", "")
-
-
 def sentences(text: Column) -> Column:
     """Sentences of a text as ``array<string>``, in order, trimmed, empty ones dropped.
 
@@ -60,12 +56,9 @@ def sentences(text: Column) -> Column:
     break always ends one.  Null or blank text gives an empty array.
     """
     # A line break ends a sentence anyway, so it also marks the ends found here.
-    marked = F.regexp_replace(F.regexp_replace(text, LINE_BREAK, "\n"), SENTENCE_END, "$1\n")
-    # Splitting on a break together with the white space around it, after
-    # trimming the whole text, leaves every piece trimmed; empty pieces are
-    # removed without a per-element function.
-    parts = F.split(trim_space(marked), f"[{SPACE}]*\n[{SPACE}]*")
-    return F.coalesce(F.array_remove(parts, ""), F.array().cast("array<string>"))
+    marked = F.regexp_replace(text, SENTENCE_END, "$0\n")
+    found = F.regexp_extract_all(marked, F.lit(LINE_CONTENT), 0)
+    return F.coalesce(found, F.array().cast("array<string>"))
 
 
 def has_text(text: Column) -> Column:

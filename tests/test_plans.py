@@ -35,6 +35,12 @@ def test_annotation_does_not_shuffle(spark):
     assert "Exchange" not in plan
 
 
+def test_sentences_are_found_by_three_searches(spark):
+    """Markup, sentence ends and what lies between them; no further pass trims or splits."""
+    plan = _plan(TX.split_sentences(spark, tables_dir("sf0.01")))
+    assert plan.count("regexp_") == 3 and "split(" not in plan
+
+
 @pytest.mark.parametrize("job", [
     D.count_by_month, D.top_rows, D.share_of_total, D.calendar_spine, D.hierarchy_totals,
     P.quantiles, P.box_summary, M.latest_status, M.flow_matrix,

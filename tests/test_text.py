@@ -196,6 +196,18 @@ def test_private_characters_stay_and_any_white_space_parts_tokens(spark):
     assert row["w"] == [["Mr.", "A", "\ue000", "b", "\ue001", "c", "."], ["Next", "one", "!"], ["last"]]
 
 
+def test_sentences_end_at_marks_and_breaks_and_are_trimmed(spark):
+    # made-up texts for the test
+    want = {
+        "One.  Two!\r\n\r\nThree \t\n four": ["One.", "Two!", "Three", "four"],
+        "\u2003\"Why?\u201d' he said... Mrs. Ox, xMr. Ox\r.": ["\"Why?\u201d'", "he said...", "Mrs. Ox, xMr.", "Ox", "."],
+        "a.b 3.5 c!d\u2028e.\u2028f": ["a.b 3.5 c!d\u2028e.", "f"],
+        "x": ["x"], "\U0001f600 y.": ["\U0001f600 y."], "": [], " \r\n\u00a0": [], None: [],
+    }
+    rows = spark.createDataFrame([(t,) for t in want], "t string").select("t", X.sentences(F.col("t")).alias("s"))
+    assert {r["t"]: r["s"] for r in rows.collect()} == want
+
+
 def test_tokens_of_many_sentences_are_tagged_together():
     lexicon = pa.table({"word": ["good", "may"], "pos": [["JJ"], ["MD", "NNP"]], "lemmas": [["good"], ["may"]],
                         "entity": [None, "DATE"], "polarity": [1, 0]})
