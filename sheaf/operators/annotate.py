narrative_annotation: sort numbers and read known words only when tagging

Symptom: The Python workers of narrative_annotation used more CPU time than tagging needs.
Evidence: Of 124 ms of CPU time for a batch of 10,000 sentences, np.unique took about 45 ms to hash each number, and turning the lexicon's entries of all distinct tokens into Python values about 20 ms, mostly for tokens that the lexicon lacks.
Fix: Distinct numbers are found by sorting, and only the asked fields of words that are in the lexicon become Python values.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2160 -> 1460 s, shuffle 1.11 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 104 -> 95 s, peak JVM execution memory of a task 403 -> 403 MB; at 6 GB of input CPU 10730 -> 7256 s, shuffle 6.98 -> 6.98 GB, spill 0.00 -> 0.00 GB, read 2.66 -> 2.66 GB, longest task 67 -> 47 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 1 GB of input CPU 1922 -> 1527 s, shuffle 1.11 -> 1.11 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 106 -> 90 s, peak JVM execution memory of a task 403 -> 403 MB.

@@ -82,6 +82,12 @@ def _fallback_pos(token: str, number: bool) -> str:
     return "NN" if any(c.isalpha() or c.isdecimal() for c in token) else "SYM"
 
 
+def _distinct(numbers: np.ndarray) -> np.ndarray:
+    """The distinct numbers in ascending order, by sorting: ``np.unique`` hashes each one first."""
+    ordered = np.sort(numbers)
+    return ordered[np.concatenate(([True], ordered[1:] != ordered[:-1]))[:len(ordered)]]
+
+
 def _lists(rows: np.ndarray, count: int, values: pa.Array) -> pa.Array:
     """``values`` as one list per row; ``rows`` has the row of each value, ascending."""
     ends = np.concatenate(([0], np.cumsum(np.bincount(rows, minlength=count))))
@@ -107,15 +113,23 @@ def tag_tokens(tokens: pa.Array, lexicon: pa.Table, fields: tuple) -> pa.Array:
     place[order] = np.arange(len(order))
     ids = place[coded.indices.to_numpy()]
     words = coded.dictionary.take(pa.array(order))
-    spelt = words.to_pylist()
+    spelt = words.to_numpy(zero_copy_only=False).tolist()
     lower = [w.lower() for w in spelt]
-    known = lexicon.take(pc.index_in(pa.array(lower, pa.string()), value_set=lexicon["word"].combine_chunks())).to_pydict()
+    entry = pc.index_in(pa.array(lower, pa.string()), value_set=lexicon["word"].combine_chunks())
+    known = np.flatnonzero(entry.is_valid())
     number = np.array([NUMBER.match(w) is not None for w in spelt], bool)
     previous = np.concatenate(([-1], ids[:-1]))[:len(ids)]
     previous[np.concatenate(([True], rows[1:] != rows[:-1]))[:len(ids)]] = -1
     # One number per (sentence, distinct token), in the order of both.
     size = max(1, len(spelt))
-    of_row, of_word = np.divmod(np.unique(rows * size + ids), size)
+    of_row, of_word = np.divmod(_distinct(rows * size + ids), size)
+
+    def looked_up(field: str) -> list:
+        """The lexicon's ``field`` of each distinct token, null for a token it lacks."""
+        values = [None] * len(spelt)
+        for i, value in zip(known, lexicon[field].take(entry.drop_null()).to_pylist()):
+            values[i] = value
+        return values
 
     def tagged(name: str, tags: list) -> pa.Array:
         """The pairs of each distinct token with each of its tags."""
@@ -131,21 +145,21 @@ def tag_tokens(tokens: pa.Array, lexicon: pa.Table, fields: tuple) -> pa.Array:
     def entities() -> pa.Array:
         """A number directly after ``$`` is money, so a number may have two tags."""
         after_sign = np.array([w == "$" for w in spelt] + [False], bool)[previous]
-        row, tag = np.divmod(np.unique((rows * size + ids) * 2 + (number[ids] & ~after_sign)), size * 2)
-        names = [n for e, is_number in zip(known["entity"], number)
+        row, tag = np.divmod(_distinct((rows * size + ids) * 2 + (number[ids] & ~after_sign)), size * 2)
+        names = [n for e, is_number in zip(looked_up("entity"), number)
                  for n in ("MONEY" if is_number else e or "O", "NUMBER")]
         return _lists(row, count, _pairs(words.take(pa.array(tag // 2)), "ner", pa.array(names, pa.string()).take(pa.array(tag))))
 
     def score() -> pa.Array:
-        polarity = np.array([p or 0 for p in known["polarity"]], np.int64)
+        polarity = np.array([p or 0 for p in looked_up("polarity")], np.int64)
         sign = np.where(np.array([w in NEGATIONS for w in lower] + [False], bool)[previous], -1, 1)
         return pa.array(np.bincount(rows, polarity[ids] * sign, count).astype(np.int32))
 
     build = {
         "words": lambda: _lists(of_row, count, words.take(pa.array(of_word))),
         "POS": lambda: tagged("pos", [found if found is not None else [_fallback_pos(w, n)]
-                                      for found, w, n in zip(known["pos"], spelt, number)]),
-        "LEMMA": lambda: tagged("lemma", [found if found is not None else [w] for found, w in zip(known["lemmas"], lower)]),
+                                      for found, w, n in zip(looked_up("pos"), spelt, number)]),
+        "LEMMA": lambda: tagged("lemma", [found if found is not None else [w] for found, w in zip(looked_up("lemmas"), lower)]),
         "NER": entities,
         "score": score,
     }

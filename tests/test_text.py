@@ -222,6 +222,24 @@ def test_tokens_of_many_sentences_are_tagged_together():
     assert [(p["word"], p["lemma"]) for p in found[3]["LEMMA"]] == [("May", "may"), ("é", "é")]
 
 
+def test_tagging_of_odd_batches():
+    """Nothing to tag, no word known, and lexicon entries with nothing in them."""
+    lexicon = pa.table({"word": ["bare"], "pos": pa.array([[]], pa.list_(pa.string())),
+                        "lemmas": pa.array([[]], pa.list_(pa.string())), "entity": pa.array([None], pa.string()),
+                        "polarity": pa.array([None], pa.int32())})
+    fields = ("words", "POS", "NER", "LEMMA", "score")
+
+    def tags(*sentences):
+        return tag_tokens(pa.array(sentences, pa.list_(pa.string())), lexicon, fields).to_pylist()
+
+    nothing = {"words": [], "POS": [], "NER": [], "LEMMA": [], "score": 0}
+    assert tags() == [] and tags(None, []) == [None, nothing]
+    assert tags(["Bare"]) == [nothing | {"words": ["Bare"], "NER": [{"word": "Bare", "ner": "O"}]}]
+    assert tags(["b", "a", "b"], ["b"]) == [
+        {"words": words, "POS": [{"word": w, "pos": "NN"} for w in words], "NER": [{"word": w, "ner": "O"} for w in words],
+         "LEMMA": [{"word": w, "lemma": w} for w in words], "score": 0} for words in (["a", "b"], ["b"])]
+
+
 def test_custom_annotator_looks_words_up_without_a_join(spark, capsys):
     TX.custom_annotator(spark, tables_dir("sf0.001")).explain()
     assert "Join" not in capsys.readouterr().out
