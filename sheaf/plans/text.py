narrative_top_entities: shuffle only sentences that hold an entity

Symptom: narrative_top_entities wrote and read more than twice as many MB of shuffle data as it read from its input.
Evidence: On 1,230,000 complaints (0.06 GB) it shuffled 144 MB; 110 MB of that were all 2,960,309 sentences, sent to drop repeated ones, though 62 % of the distinct ones have no entity to count.
Fix: Sentences without an entity are left out first; the plan applies this test before the shuffle, so a sentence is tagged there and only those kept are tagged again afterwards (all were tagged twice before).
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1697 -> 889 s, shuffle 1.50 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 86 -> 53 s, peak JVM execution memory of a task 403 -> 336 MB; at 6 GB of input CPU 9615 -> 4704 s, shuffle 9.56 -> 5.25 GB, spill 0.00 -> 0.00 GB, read 2.66 -> 2.66 GB, longest task 211 -> 82 s, peak JVM execution memory of a task 570 -> 503 MB; with hot keys, at 1 GB of input CPU 1907 -> 760 s, shuffle 1.50 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.44 -> 0.44 GB, longest task 92 -> 48 s, peak JVM execution memory of a task 403 -> 336 MB.

@@ -172,6 +172,8 @@ def narrative_annotation(spark: SparkSession, tables_dir: str, fields: tuple = A
 def narrative_top_entities(spark: SparkSession, tables_dir: str, k: int = 20) -> DataFrame:
     """The k (word, entity) pairs found in the most narrative sentences."""
     records = narrative_annotation(spark, tables_dir, fields=("NER",))
+    # The test moves before the shuffle of the sentences, so most of them are not sent.
+    records = records.where(F.size(F.array_remove("NER.ner", "O")) > 0)
     pairs = records.select("complaint_id", F.inline("NER")).where("ner <> 'O'")
     counted = pairs.groupBy("word", "ner").agg(
         F.count(F.lit(1)).alias("sentences"),

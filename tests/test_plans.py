@@ -35,6 +35,12 @@ def test_annotation_does_not_shuffle(spark):
     assert "Exchange" not in plan
 
 
+def test_sentences_without_entities_are_not_shuffled(spark):
+    plan = _plan(TX.narrative_top_entities(spark, tables_dir("sf0.01")))
+    sent = plan.index("sentence", plan.index("Exchange hashpartitioning(complaint_id"))
+    assert plan.find("size(array_remove(", sent) > sent
+
+
 def test_sentences_are_found_by_three_searches(spark):
     """Markup, sentence ends and what lies between them; no further pass trims or splits."""
     plan = _plan(TX.split_sentences(spark, tables_dir("sf0.01")))

@@ -248,3 +248,15 @@ def test_custom_annotator_looks_words_up_without_a_join(spark, capsys):
 def test_narratives_are_annotated_with_the_asked_fields_only(spark):
     found = TX.narrative_annotation(spark, tables_dir("sf0.001"), fields=("NER",))
     assert found.columns == ["complaint_id", "sentence", "NER"] and found.where("size(NER) > 0").count() == found.count()
+
+
+def test_top_entities_count_each_sentence_of_a_complaint_once(spark, tmp_path):
+    # made-up complaints for the test
+    rows = [("1", "Paid on Monday. Nothing else."), ("1", "Paid on Monday. Monday again."), ("1", None), ("2", "Paid $5 on Monday."),
+            ("3", "Nothing else."), ("4", ""), (None, "Monday. Monday."), (None, "Monday.")]
+    spark.createDataFrame(rows, "complaint_id string, consumer_complaint_narrative string").write.parquet(
+        str(tmp_path / "complaints_raw.parquet"))
+    _labelled(spark, [("monday", "NNP", "monday", "DATE", 0), ("paid", "VBD", "pay", "O", 0)]).write.parquet(
+        str(tmp_path / "lexicon.parquet"))
+    found = [tuple(r) for r in TX.narrative_top_entities(spark, str(tmp_path)).collect()]
+    assert found == [(1, "Monday", "DATE", 4, 2), (2, "5", "MONEY", 1, 1)]
